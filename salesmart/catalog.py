@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans import customers as C
+from salesmart.plans import products as P
 from salesmart.plans import sales as S
 from salesmart.sources.star import read_star
 
@@ -83,3 +85,114 @@ def store_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
     return S.sales_clean(star.sale_facts, star.products)
+
+
+# Customers ------------------------------------------------------------------
+
+def rfm_customers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.rfm_customers(read_star(spark, base_dir).sale_facts, as_of)
+
+
+def rfm_segment_counts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.rfm_segment_counts(rfm_customers(spark, base_dir, as_of))
+
+
+def segment_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.segment_summary(rfm_customers(spark, base_dir, as_of))
+
+
+def approx_rfm_scores(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.approx_rfm_scores(read_star(spark, base_dir).sale_facts, as_of)
+
+
+def rfm_standardize(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return C.rfm_standardize(read_star(spark, base_dir).sale_facts, as_of)
+
+
+def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return C.active_customers(star.sale_facts, star.customers)
+
+
+def new_customers(spark: SparkSession, base_dir: str, as_of=dt.date(2024, 12, 31)) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return C.new_customers(star.sale_facts, star.customers, as_of)
+
+
+def retention_monthly(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return C.retention_monthly(star.sale_facts, star.calendar_days, as_of)
+
+
+def first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.first_purchase(read_star(spark, base_dir).sale_facts)
+
+
+def cohort_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.cohort_matrix(read_star(spark, base_dir).sale_facts)
+
+
+def customer_ltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.customer_ltv(read_star(spark, base_dir).sale_facts)
+
+
+def customer_360(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return C.customer_360(star.sale_facts, star.customers, as_of)
+
+
+def repeat_buyer_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.repeat_buyer_share(read_star(spark, base_dir).sale_facts)
+
+
+def approx_monthly_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.approx_monthly_buyers(read_star(spark, base_dir).sale_facts)
+
+
+# Products -------------------------------------------------------------------
+
+
+def top_products(spark: SparkSession, base_dir: str, limit: int = 10, category: str | None = None) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.top_products(star.sale_facts, star.products, limit, category)
+
+
+def categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.categories(read_star(spark, base_dir).products)
+
+
+def abc_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.abc_products(read_star(spark, base_dir).sale_facts)
+
+
+def abc_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.abc_class_counts(abc_products(spark, base_dir))
+
+
+def abc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.abc_curve(read_star(spark, base_dir).sale_facts)
+
+
+def product_name_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.product_name_rank(star.sale_facts, star.products)
+
+
+def top_ten_or_other(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.top_ten_or_other(star.sale_facts, star.products)
+
+
+def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.revenue_by_category(star.sale_facts, star.products)
+
+
+def category_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.category_growth(star.sale_facts, star.products, star.calendar_days)
+
+
+def product_scorecard(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.product_scorecard(star.sale_facts, star.products, star.stock_snapshots, as_of)

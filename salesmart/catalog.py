@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import customers as C
+from salesmart.plans import measures as M
+from salesmart.plans import periods as T
 from salesmart.plans import products as P
+from salesmart.plans import quality as Q
 from salesmart.plans import sales as S
 from salesmart.sources.star import read_star
 
@@ -196,3 +199,86 @@ def category_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_scorecard(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     star = read_star(spark, base_dir)
     return P.product_scorecard(star.sale_facts, star.products, star.stock_snapshots, as_of)
+
+
+# Time intelligence and measures ---------------------------------------------
+
+
+def month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return T.month_over_month(star.sale_facts, star.calendar_days)
+
+
+def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return T.year_over_year(star.sale_facts, star.calendar_days)
+
+
+def revenue_ytd_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return T.revenue_ytd_cumulative(star.sale_facts, star.calendar_days)
+
+
+def run_rate_30d(spark: SparkSession, base_dir: str, as_of=dt.date(2024, 12, 31)) -> DataFrame:
+    return T.run_rate_30d(read_star(spark, base_dir).sale_facts, as_of)
+
+
+def linear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return T.linear_trend(star.sale_facts, star.calendar_days)
+
+
+def seasonality_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.seasonality_index(read_star(spark, base_dir).sale_facts)
+
+
+def region_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return T.region_month_growth(star.sale_facts, star.stores, star.calendar_days)
+
+
+def revenue_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return M.revenue_measures(star.sale_facts, star.stores)
+
+
+def measures_by(spark: SparkSession, base_dir: str, measures=None, by=None, where=None) -> DataFrame:
+    star = read_star(spark, base_dir)
+    kwargs = {}
+    if measures is not None:
+        kwargs["measures"] = measures
+    if by is not None:
+        kwargs["by"] = by
+    return M.measures_by(star, where=where, **kwargs)
+
+
+def revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return M.revenue_by_region(star.sale_facts, star.stores)
+
+
+def seller_target_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return M.seller_target_attainment(star.sale_facts, star.sellers)
+
+
+def target_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.target_status_summary(seller_target_attainment(spark, base_dir))
+
+
+def seller_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return M.seller_leaderboard(star.sale_facts, star.sellers)
+
+
+def inventory_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return M.inventory_turnover(star.sale_facts, star.stock_snapshots, star.stores)
+
+
+def data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.data_quality(read_star(spark, base_dir))
+
+
+def star_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.star_load(spark, base_dir)

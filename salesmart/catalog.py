@@ -9,21 +9,31 @@ and returns the lazy result. Keyword arguments override the defaults.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import customers as C
+from salesmart.operators.materialize import shared_dir
 from salesmart.plans import measures as M
+from salesmart.plans import models as Mo
 from salesmart.plans import periods as T
 from salesmart.plans import products as P
 from salesmart.plans import quality as Q
 from salesmart.plans import sales as S
+from salesmart.plans import series as Se
 from salesmart.sources.star import read_star
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for this run's outputs under the session's shared folder."""
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def _latest_sale_date(star) -> dt.date:
     return star.sale_facts.agg(F.max("sale_date")).first()[0]
 
@@ -282,3 +292,81 @@ def data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.star_load(spark, base_dir)
+
+
+# Daily series and models -----------------------------------------------------
+
+
+def daily_revenue_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Se.daily_revenue_series(read_star(spark, base_dir).sale_facts)
+
+
+def holiday_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return Se.holiday_features(Se.daily_revenue_series(star.sale_facts), star.holidays)
+
+
+def daily_anomaly_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Se.daily_anomaly_features(read_star(spark, base_dir).sale_facts)
+
+
+def anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Mo.anomaly_scores(read_star(spark, base_dir).sale_facts)
+
+
+def top_anomalies(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
+    return Mo.top_anomalies(anomaly_scores(spark, base_dir), limit)
+
+
+def anomaly_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return Mo.anomaly_overlay(star.sale_facts, Mo.anomaly_scores(star.sale_facts))
+
+
+def store_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Mo.store_anomaly_scores(read_star(spark, base_dir).sale_facts)
+
+
+def kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10) -> DataFrame:
+    assigned, _ = Mo.kmeans_segments(read_star(spark, base_dir).sale_facts, k, n_starts=n_starts)
+    return assigned
+
+
+def cluster_profiles(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10) -> DataFrame:
+    return Mo.cluster_profiles(kmeans_segments(spark, base_dir, k, n_starts))
+
+
+def kmeans_elbow(spark: SparkSession, base_dir: str, n_starts: int = 3) -> DataFrame:
+    """Elbow curve for k = 2..10; three starts per k keep the 9 fits affordable."""
+    return Mo.kmeans_elbow(read_star(spark, base_dir).sale_facts, n_starts=n_starts)
+
+
+def segment_model_roundtrip(spark: SparkSession, base_dir: str, n_starts: int = 10) -> DataFrame:
+    path = run_dir(spark, "segment-model")
+    return Mo.segment_model_roundtrip(read_star(spark, base_dir).sale_facts, path, n_starts=n_starts)
+
+
+def forecast_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return Mo.forecast_fit(star.sale_facts, star.holidays)
+
+
+def revenue_forecast(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return Mo.revenue_forecast(star.sale_facts, star.holidays, horizon)
+
+
+def category_forecast(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return Mo.category_forecast(star.sale_facts, star.products, star.holidays, horizon)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return Mo.forecast_backtest(star.sale_facts, star.holidays, horizon)
+
+
+def forecast_model_roundtrip(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+    star = read_star(spark, base_dir)
+    path = run_dir(spark, "forecast-model")
+    return Mo.forecast_model_roundtrip(star.sale_facts, star.holidays, path, horizon)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans import customers as C
+from salesmart.plans import jobs as J
 from salesmart.operators.materialize import shared_dir
 from salesmart.plans import measures as M
 from salesmart.plans import models as Mo
@@ -370,3 +371,47 @@ def forecast_model_roundtrip(spark: SparkSession, base_dir: str, horizon: int =
     star = read_star(spark, base_dir)
     path = run_dir(spark, "forecast-model")
     return Mo.forecast_model_roundtrip(star.sale_facts, star.holidays, path, horizon)
+
+
+# Jobs -----------------------------------------------------------------------
+
+
+def etl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole batch ETL, written to ``out_dir`` (a fresh folder by default)."""
+    return J.etl_job(spark, base_dir, out_dir or run_dir(spark, "etl"))
+
+
+def mart_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the marts twice to the same place, showing the second replaces the first."""
+    out = out_dir or run_dir(spark, "export")
+    sales = read_star(spark, base_dir).sale_facts
+    J.mart_export(spark, sales, out)
+    return J.mart_export(spark, sales, out)
+
+
+def load_time_cutoffs(sales: DataFrame, runs: int = 3) -> list[dt.datetime]:
+    """``runs`` ascending load times splitting the fact's arrivals, the last at the latest arrival."""
+    probs = [i / runs for i in range(1, runs)]
+    row = sales.agg(
+        F.percentile_approx(F.unix_micros("recorded_at"), probs, 10_000).alias("q"),
+        F.max(F.unix_micros("recorded_at")).alias("hi"),
+    ).first()
+    points = sorted(set(list(row["q"] or []) + [row["hi"]]))
+    return [dt.datetime.fromtimestamp(p / 1_000_000, tz=dt.timezone.utc) for p in points if p is not None]
+
+
+def monthly_sales_incremental(spark: SparkSession, base_dir: str, state_dir: str | None = None, cutoffs=None) -> DataFrame:
+    """Three incremental runs over the fact's arrivals, the last one repeated to show it changes nothing."""
+    sales = read_star(spark, base_dir).sale_facts
+    state = state_dir or run_dir(spark, "monthly-incremental")
+    cuts = list(cutoffs) if cutoffs is not None else load_time_cutoffs(sales)
+    J.monthly_sales_incremental(spark, sales, state, cuts)
+    return J.monthly_sales_incremental(spark, sales, state, cuts)
+
+
+def model_training_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.model_training_job(spark, base_dir, out_dir or run_dir(spark, "models"))
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return J.nightly_refresh(spark, base_dir, out_dir or run_dir(spark, "nightly"))

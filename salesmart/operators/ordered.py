@@ -23,6 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.materialize import materialize
+from salesmart.operators.small import checked_broadcast
+
 
 def _ranges(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -40,30 +43,39 @@ def running_totals(
     sums: dict[str, Column] | None = None,
     position: str | None = None,
     partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Adds running sums (inclusive of the row) and a 1-based position in ``order``.
 
-    ``sums`` maps an output column name to the column to accumulate.
+    ``sums`` maps an output column name to the column to accumulate. With
+    ``partition_by``, totals restart for every value of those columns (one
+    range shuffle serves all groups).
     """
     sums = sums or {}
+    groups = list(partition_by)
     n = _ranges(df, partitions)
     value_cols = {f"_v{i}": c for i, c in enumerate(sums.values())}
-    ranged = (
+    # Written once: the range of a row must be the same in the totals and in
+    # the final pass, and a reliable copy also survives a lost executor.
+    ranged = materialize(
         df.withColumns(value_cols)
-        .repartitionByRange(n, *order)
+        .repartitionByRange(n, *[F.col(g) for g in groups], *order)
         .withColumn("_range", F.spark_partition_id())
     )
     range_aggs = [F.sum(name).alias(f"_t{name}") for name in value_cols] + [F.count(F.lit(1)).alias("_rows")]
-    totals = ranged.groupBy("_range").agg(*range_aggs)
-    before = _one_group().orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*groups, "_range").agg(*range_aggs)
+    group_window = Window.partitionBy(*groups) if groups else _one_group()
+    before = group_window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
+        *groups,
         "_range",
         *[F.coalesce(F.sum(f"_t{name}").over(before), F.lit(0)).alias(f"_o{name}") for name in value_cols],
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_orows"),
     )
-    # One row per range: its size is bounded by the partition count.
-    with_offsets = ranged.join(F.broadcast(offsets), "_range")
-    inside = Window.partitionBy("_range").orderBy(*order)
+    # One row per range and group; without groups its size is the partition count.
+    offsets = F.broadcast(offsets) if not groups else checked_broadcast(offsets)
+    with_offsets = ranged.join(offsets, [*groups, "_range"])
+    inside = Window.partitionBy(*groups, "_range").orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out_cols = {
         out: F.col(f"_o{name}") + F.sum(name).over(upto) for out, name in zip(sums.keys(), value_cols)
@@ -75,6 +87,39 @@ def running_totals(
     return result.drop(*helper)
 
 
+def order_statistics_by_column(
+    df: DataFrame, ranks: dict[str, Sequence[int]], partitions: int | None = None
+) -> dict[str, dict[int, float]]:
+    """Exact values at 0-based ascending ranks for several numeric columns in one pass.
+
+    The columns are stacked into (measure, value) rows as doubles, collapsed
+    into one histogram row per distinct value, and counted with one range
+    shuffle; only the requested values reach the driver.
+    """
+    names = list(ranks)
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v")) for i, c in enumerate(names)])
+        ).alias("_p")
+    ).select("_p.m", "_p.v")
+    hist = stacked.where(F.col("v").isNotNull()).groupBy("m", "v").agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_totals(hist, [F.col("v").asc()], {"_upto": F.col("_n")}, partitions=partitions, partition_by=["m"])
+    wanted = {i: sorted(set(int(r) for r in ranks[c])) for i, c in enumerate(names)}
+    conds = None
+    for i, rs in wanted.items():
+        targets = F.array(*[F.lit(r).cast("bigint") for r in rs])
+        c = (F.col("m") == i) & F.exists(targets, lambda r: (r >= F.col("_upto") - F.col("_n")) & (r < F.col("_upto")))
+        conds = c if conds is None else conds | c
+    hits = cum.where(conds).select("m", "v", (F.col("_upto") - F.col("_n")).alias("_from"), "_upto").collect()
+    found: dict[str, dict[int, float]] = {c: {} for c in names}
+    for row in hits:
+        c = names[row["m"]]
+        for r in wanted[row["m"]]:
+            if row["_from"] <= r < row["_upto"]:
+                found[c][r] = row["v"]
+    return found
+
+
 def order_statistics(df: DataFrame, value: str, ranks: Sequence[int], partitions: int | None = None) -> dict[int, object]:
     """Exact values at the given 0-based ranks of ``value`` in ascending order.
 

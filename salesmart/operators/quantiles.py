@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.ordered import order_statistics
+from salesmart.operators.ordered import order_statistics, order_statistics_by_column
 
 QUINTILE_KS = (1, 2, 3, 4)
 
@@ -50,6 +50,15 @@ def approx_edges(df: DataFrame, value: str, n: int, accuracy: int = 10_000) -> l
     return list(row["e"])
 
 
+def approx_edges_by_column(df: DataFrame, values: Sequence[str], n: int, accuracy: int = 10_000) -> dict[str, list]:
+    """Approximate edges of several columns from one aggregate pass of sketches."""
+    probs = [(r + 1) / n for r in quintile_ranks(n)]
+    row = df.agg(
+        *[F.percentile_approx(F.col(v).cast("double"), probs, accuracy).alias(f"e{i}") for i, v in enumerate(values)]
+    ).first()
+    return {v: list(row[f"e{i}"]) for i, v in enumerate(values)}
+
+
 def quintile_scores(
     df: DataFrame,
     measures: dict[str, str],
@@ -65,9 +74,14 @@ def quintile_scores(
     n = df.count()
     if n == 0:
         return df.withColumns({out: F.lit(None).cast("int") for out in measures.values()})
+    if exact:
+        ranks = quintile_ranks(n)
+        found = order_statistics_by_column(df, {value: ranks for value in measures})
+        edges = {value: [found[value][r] for r in ranks] for value in measures}
+    else:
+        edges = approx_edges_by_column(df, list(measures), n, accuracy)
     cols = {}
     for value, out in measures.items():
-        edges = exact_edges(df, value, n) if exact else approx_edges(df, value, n, accuracy)
-        s = score_from_edges(value, edges)
+        s = score_from_edges(F.col(value).cast("double"), edges[value])
         cols[out] = (F.lit(6) - s).cast("int") if value in reversed_measures else s
     return df.withColumns(cols)

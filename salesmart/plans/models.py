@@ -135,12 +135,13 @@ def kmeans_elbow(sales: DataFrame, ks: Sequence[int] = range(2, 11), as_of=DEFAU
                  seed: int = SEED, max_iter: int = 300) -> DataFrame:
     """Within-cluster sum of squares of the standardised RFM values per k (best start)."""
     scaled, _, _ = segment_features(sales, as_of)
-    scaled = materialize(scaled)
+    vec = km.feature_vectors(scaled, Z_FEATURES)
+    try:
+        best = km.best_of_starts(vec, list(ks), n_starts, seed, max_iter)
+    finally:
+        vec.unpersist()
     spark = sales.sparkSession
-    rows = []
-    for k in ks:
-        cost, _ = km.fit_best_start(scaled, Z_FEATURES, int(k), n_starts, seed, max_iter)
-        rows.append((int(k), float(cost)))
+    rows = [(int(k), float(best[int(k)][0])) for k in ks]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 

@@ -54,12 +54,6 @@ def _single_pass_checks(table: str, df: DataFrame, calendar_days: DataFrame | No
     return _rows(table, row, checks)
 
 
-def _beyond_first(df: DataFrame, cols: list[str], check: str, table: str) -> DataFrame:
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    agg = counted.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias(check))
-    return _rows(table, agg, [check])
-
-
 def _orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str, table: str) -> DataFrame:
     keys = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     known = parent.select(F.col(parent_col).alias(col)).distinct()
@@ -68,12 +62,45 @@ def _orphans(child: DataFrame, col: str, parent: DataFrame, parent_col: str, tab
     return _rows(table, missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(check)), [check])
 
 
-def _sale_dates_outside_calendar(sales: DataFrame, calendar_days: DataFrame) -> DataFrame:
-    per_day = sales.where(F.col("sale_date").isNotNull()).groupBy("sale_date").agg(F.count(F.lit(1)).alias("_n"))
-    days = calendar_days.select(F.col("cal_date").alias("sale_date")).distinct()
-    outside = per_day.join(days, "sale_date", "left_anti")
-    check = "out_of_range:sale_date"
-    return _rows("sale_facts", outside.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(check)), [check])
+def _fact_key_checks(sales: DataFrame, dims: dict[str, DataFrame], calendar_days: DataFrame) -> list[DataFrame]:
+    """Orphan and calendar checks of the fact from one scan.
+
+    One grouping-sets aggregate counts lines per value of every reference
+    column (and per sale_date); each set is then anti-joined to its
+    dimension's keys. A key used by millions of lines is one row here.
+    """
+    refs = [(col, parent, parent_col) for child, col, parent, parent_col in REFERENCES if child == "sale_facts"]
+    cols = [c for c, _, _ in refs] + ["sale_date"]
+    counted = sales.groupingSets([[c] for c in cols], *cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")
+    )
+    parts = []
+    full = (1 << len(cols)) - 1
+    for i, col in enumerate(cols):
+        # grouping_id has a 0 bit for the grouped column (first column = highest bit).
+        set_id = full ^ (1 << (len(cols) - 1 - i))
+        keys = counted.where((F.col("_set") == set_id) & F.col(col).isNotNull()).select(col, "_n")
+        if col == "sale_date":
+            known = calendar_days.select(F.col("cal_date").alias(col)).distinct()
+            check = "out_of_range:sale_date"
+        else:
+            parent_col = next(pc for c, _, pc in refs if c == col)
+            parent = next(p for c, p, _ in refs if c == col)
+            known = dims[parent].select(F.col(parent_col).alias(col)).distinct()
+            check = f"orphan:{col}"
+        missing = keys.join(known, col, "left_anti")
+        parts.append(_rows("sale_facts", missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(check)), [check]))
+    return parts
+
+
+def _repeat_checks(table: str, df: DataFrame) -> list[DataFrame]:
+    """duplicate_key and repeated_row from one grouped count of whole rows."""
+    key = KEY_COLUMNS.get(table, [df.columns[0]])
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = rows.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
+    per_key = rows.groupBy(*key).agg(F.sum("_n").alias("_n"))
+    duplicate = per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_key"))
+    return [_rows(table, duplicate, ["duplicate_key"]), _rows(table, repeated, ["repeated_row"])]
 
 
 def data_quality(star) -> DataFrame:
@@ -82,12 +109,12 @@ def data_quality(star) -> DataFrame:
     for table in QUALITY_TABLES:
         df = star.table(table)
         parts.append(_single_pass_checks(table, df, star.calendar_days))
-        key = KEY_COLUMNS.get(table, [df.columns[0]])
-        parts.append(_beyond_first(df, key, "duplicate_key", table))
-        parts.append(_beyond_first(df, df.columns, "repeated_row", table))
+        parts += _repeat_checks(table, df)
+    dims = {name: star.table(name) for name in ("customers", "products", "sellers", "stores")}
+    parts += _fact_key_checks(star.sale_facts, dims, star.calendar_days)
     for child, col, parent, parent_col in REFERENCES:
-        parts.append(_orphans(star.table(child), col, star.table(parent), parent_col, child))
-    parts.append(_sale_dates_outside_calendar(star.sale_facts, star.calendar_days))
+        if child != "sale_facts":
+            parts.append(_orphans(star.table(child), col, star.table(parent), parent_col, child))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -337,6 +337,8 @@ FROM stores st LEFT JOIN s ON st.store_id = s.store_id
 
 
 UNKNOWN_PRODUCT = "unknown_product"
+# Product ids up to this many are broadcast to the deduplicated lines (8 bytes each).
+KNOWN_PRODUCTS_BROADCAST_ROWS = 5_000_000
 ZERO_QUANTITY = "zero_quantity"
 
 
@@ -355,7 +357,7 @@ def validated_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     lines = first.select("sale_id", "line_no", *[F.col(f"_line.{c}").alias(c) for c in payload]).select(*SALE_COLUMNS)
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    tagged = lines.join(known, "product_id", "left")
+    tagged = lines.join(checked_broadcast(known, KNOWN_PRODUCTS_BROADCAST_ROWS), "product_id", "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_PRODUCT))
         .when(F.col("quantity") == 0, F.lit(ZERO_QUANTITY))

@@ -1,14 +1,14 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) as Spark jobs.
 
 Fit:
-  * every row gets a seeded uniform priority per tree from a hash of its
-    key, so the sample does not depend on partitioning or row order;
+  * every draw depends only on the seed and the row keys, never on
+    partitioning or row order;
   * a bounded pool per group (all rows when the group is small, otherwise
-    about ``max_samples x n_trees`` rows chosen by hash) feeds the trees,
-    and each tree keeps the ``min(max_samples, n)`` rows of smallest
-    priority: a uniform draw without replacement;
-  * ``applyInPandas`` builds one tree per (group, tree) from at most
-    ``max_samples`` rows. A tree is stored as one row of arrays.
+    about ``2 x max_samples x n_trees`` rows chosen by a seeded hash)
+    goes to one ``applyInPandas`` call per group, which sorts it by key
+    and draws each tree's ``min(max_samples, n)`` rows without replacement
+    with a generator seeded by (seed, tree, group). A tree is stored as one
+    row of arrays.
 
 Score:
   * rows meet their group's trees in a join (the forest is broadcast when
@@ -25,11 +25,12 @@ quantile of its group's scores (linear interpolation).
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -78,7 +79,10 @@ TREE_SCHEMA = StructType(
 
 
 def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
+    """One isolation tree over the rows of ``x`` (NaN never goes left)."""
     feature, threshold, left, right, leaf_path = [], [], [], [], []
+    x_lo = np.where(np.isnan(x), np.inf, x)
+    x_hi = np.where(np.isnan(x), -np.inf, x)
 
     def new_node():
         feature.append(-1)
@@ -92,19 +96,17 @@ def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     stack = [(root, np.arange(x.shape[0]), 0)]
     while stack:
         node, idx, depth = stack.pop()
-        part = x[idx]
-        candidates = []
+        candidates = None
         if depth < max_depth and idx.size > 1:
-            with np.errstate(all="ignore"):
-                lo = np.nanmin(part, axis=0) if idx.size else None
-                hi = np.nanmax(part, axis=0) if idx.size else None
-            candidates = [j for j in range(x.shape[1]) if np.isfinite(lo[j]) and np.isfinite(hi[j]) and hi[j] > lo[j]]
-        if not candidates:
+            lo = x_lo[idx].min(axis=0)
+            hi = x_hi[idx].max(axis=0)
+            candidates = np.flatnonzero(np.isfinite(lo) & np.isfinite(hi) & (hi > lo))
+        if candidates is None or candidates.size == 0:
             leaf_path[node] = depth + average_path_length(idx.size)
             continue
-        j = candidates[int(rng.integers(len(candidates)))]
+        j = int(candidates[int(rng.integers(candidates.size))])
         t = float(rng.uniform(lo[j], hi[j]))
-        goes_left = part[:, j] < t
+        goes_left = x[idx, j] < t
         feature[node] = j
         threshold[node] = t
         lnode = new_node()
@@ -116,30 +118,29 @@ def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feature, threshold, left, right, leaf_path
 
 
-def _tree_builder(features: Sequence[str], seed: int, max_samples: int):
+def _forest_builder(features: Sequence[str], seed: int, n_trees: int, max_samples: int, block: int):
     cols = list(features)
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_key").reset_index(drop=True)
+        # Sorting by key makes the draw independent of partitioning and row order.
+        pdf = pdf.sort_values("_key", kind="stable").reset_index(drop=True)
         gid = int(pdf[GROUP].iloc[0])
-        tree_id = int(pdf["tree_id"].iloc[0])
-        x = pdf[cols].to_numpy(dtype=float)
-        psi = x.shape[0]
+        first = int(pdf["_block"].iloc[0]) * block
+        x_all = pdf[cols].to_numpy(dtype=float)
+        n = x_all.shape[0]
+        psi = min(max_samples, n)
         max_depth = int(math.ceil(math.log2(max(psi, 2))))
-        rng = np.random.default_rng([seed, tree_id, gid & 0xFFFFFFFF, (gid >> 32) & 0xFFFFFFFF])
-        f, t, lft, rgt, lp = _build_tree(x, rng, max_depth)
-        return pd.DataFrame(
-            {
-                GROUP: [gid],
-                "tree_id": [tree_id],
-                "psi": [psi],
-                "feature": [f],
-                "threshold": [t],
-                "left": [lft],
-                "right": [rgt],
-                "leaf_path": [lp],
-            }
-        )
+        out = {name: [] for name in TREE_SCHEMA.fieldNames()}
+        for tree_id in range(first, min(first + block, n_trees)):
+            rng = np.random.default_rng([seed, tree_id, gid & 0xFFFFFFFF, (gid >> 32) & 0xFFFFFFFF])
+            rows = np.sort(rng.choice(n, size=psi, replace=False))
+            f, t, lft, rgt, lp = _build_tree(x_all[rows], rng, max_depth)
+            for name, value in (
+                (GROUP, gid), ("tree_id", tree_id), ("psi", psi), ("feature", f), ("threshold", t),
+                ("left", lft), ("right", rgt), ("leaf_path", lp),
+            ):
+                out[name].append(value)
+        return pd.DataFrame(out)
 
     return build
 
@@ -157,6 +158,7 @@ def fit_forest(
     n_trees: int = 100,
     max_samples: int = 256,
     seed: int = 42,
+    trees_per_task: int = 10,
 ) -> DataFrame:
     """Trees of an isolation forest per group, one row per (group, tree)."""
     gid = F.xxhash64(*[F.col(g) for g in groups]) if groups else F.lit(0).cast("long")
@@ -166,16 +168,19 @@ def fit_forest(
         *[F.col(f).cast("double").alias(f) for f in features],
     )
     sizes = keyed.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_n"))
+    # A bounded pool per group: every row when the group is small, otherwise a
+    # seeded hash draw of about 2 x max_samples x n_trees rows. Each tree then
+    # draws its min(max_samples, n) rows from the pool without replacement.
     pool_target = float(max_samples * n_trees * 2)
     pool = keyed.join(checked_broadcast(sizes), GROUP).where(
         _unit_hash(F.lit(seed), F.lit(-1), F.col("_key")) < F.least(F.lit(1.0), F.lit(pool_target) / F.col("_n"))
-    )
-    trees = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    trees = trees.withColumn("_u", _unit_hash(F.lit(seed), F.col("tree_id"), F.col("_key")))
-    rank = F.row_number().over(Window.partitionBy(GROUP, "tree_id").orderBy("_u", "_key"))
-    sampled = trees.withColumn("_r", rank).where(F.col("_r") <= max_samples).drop("_r", "_u", "_n")
-    builder = _tree_builder(features, seed, max_samples)
-    return sampled.groupBy(GROUP, "tree_id").applyInPandas(builder, TREE_SCHEMA)
+    ).drop("_n")
+    # Trees are built in blocks so one group's forest spreads over several tasks;
+    # each block receives the whole (bounded) pool.
+    blocks = max(1, math.ceil(n_trees / trees_per_task))
+    spread = pool.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    builder = _forest_builder(features, seed, n_trees, max_samples, trees_per_task)
+    return spread.groupBy(GROUP, "_block").applyInPandas(builder, TREE_SCHEMA)
 
 
 def score_forest(
@@ -193,18 +198,19 @@ def score_forest(
     max_depth = trees.agg(F.max(F.ceil(F.log2(F.greatest(F.col("psi"), F.lit(2)))))).first()[0]
     steps = int(max_depth or 1)
     walked = rows.select(*ids, GROUP, "_x").join(checked_broadcast(trees, max_tree_rows), GROUP)
-    leaf = F.aggregate(
-        F.sequence(F.lit(1), F.lit(steps)),
-        F.lit(0),
-        lambda node, _: F.when(
-            F.get(F.col("left"), node) < 0, node
-        ).otherwise(
+    # The walk is unrolled into one expression per level (at most
+    # ceil(log2(max_samples)) levels), which whole-stage codegen compiles.
+    node = F.lit(0)
+    for level in range(steps):
+        step = F.when(F.get(F.col("left"), node) < 0, node).otherwise(
             F.when(
                 F.get(F.col("_x"), F.get(F.col("feature"), node)) < F.get(F.col("threshold"), node),
                 F.get(F.col("left"), node),
             ).otherwise(F.get(F.col("right"), node))
-        ),
-    )
+        )
+        walked = walked.withColumn(f"_n{level}", step)
+        node = F.col(f"_n{level}")
+    leaf = node
     paths = walked.select(*ids, GROUP, "psi", F.get(F.col("leaf_path"), leaf).alias("_h"))
     mean_h = paths.groupBy(*ids, GROUP).agg(F.avg("_h").alias("_eh"), F.max("psi").alias("_psi"))
     c = average_path_length_col(F.col("_psi").cast("double"))

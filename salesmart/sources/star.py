@@ -12,7 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.sources.schemas import STAR_SCHEMAS
 
@@ -21,9 +21,9 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry the columns and types it declares."""
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of one table under a folder of Parquet tables."""
-    return os.path.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, file_format: str = "parquet") -> str:
+    """Location of one table under a folder of tables (``<name>.parquet`` or ``<name>.csv``)."""
+    return os.path.join(base_dir, f"{name}.{file_format}")
 
 
 def check_schema(name: str, stored: StructType, declared: StructType) -> None:
@@ -42,11 +42,36 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> DataFrame:
-    """Read a Parquet table with its declared schema, failing on drift."""
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, name: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Read a table with its declared schema, failing on drift.
+
+    Parquet: the stored column types must equal the declared ones. CSV (one
+    header row): every declared column must be in the header, and values
+    are parsed with the declared types in FAILFAST mode, so a value that
+    does not parse fails the read instead of becoming null.
+    """
     label = name or path
-    check_schema(label, spark.read.parquet(path).schema, schema)
-    return spark.read.schema(schema).parquet(path)
+    if file_format == "parquet":
+        check_schema(label, spark.read.parquet(path).schema, schema)
+        return spark.read.schema(schema).parquet(path)
+    if file_format == "csv":
+        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        missing = [f.name for f in schema.fields if f.name not in header]
+        if missing:
+            raise SchemaMismatch(f"table {label}: missing column " + ", missing column ".join(missing))
+        ordered = StructType([next(f for f in schema.fields if f.name == c) if c in schema.fieldNames()
+                              else StructField(c, StringType(), True) for c in header])
+        raw = (
+            spark.read.schema(ordered)
+            .option("header", True)
+            .option("mode", "FAILFAST")
+            .option("enforceSchema", False)
+            .csv(path)
+        )
+        return raw.select(*schema.fieldNames())
+    raise ValueError(f"unknown file format {file_format!r}")
 
 
 @dataclass(frozen=True)
@@ -73,15 +98,17 @@ class LazyStar:
     files, which keeps single-table reports cheap.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, file_format: str = "parquet"):
         self._spark = spark
         self._base_dir = base_dir
+        self._format = file_format
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             schema = STAR_SCHEMAS[name]
-            self._cache[name] = read_table(self._spark, table_path(self._base_dir, name), schema, name)
+            path = table_path(self._base_dir, name, self._format)
+            self._cache[name] = read_table(self._spark, path, schema, name, self._format)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -93,6 +120,7 @@ class LazyStar:
         return Star(**{name: self.table(name) for name in STAR_SCHEMAS})
 
 
-def read_star(spark: SparkSession, base_dir: str) -> LazyStar:
-    """The star tables under ``base_dir`` (one ``<table>.parquet`` each)."""
-    return LazyStar(spark, base_dir)
+def read_star(spark: SparkSession, base_dir: str, file_format: str = "parquet") -> LazyStar:
+    """The star tables under ``base_dir``: one ``<table>.parquet`` (or ``<table>.csv``
+    folder with a header row) each."""
+    return LazyStar(spark, base_dir, file_format)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -138,3 +139,29 @@ def test_star_load_rejects_drift(spark, scratch_dir):
     wrong.write.parquet(f"{scratch_dir}/holidays.parquet")
     with pytest.raises(SchemaMismatch):
         read_star(spark, scratch_dir).holidays
+
+
+def test_csv_star_round_trip(spark, sf0001, scratch_dir):
+    from salesmart.sources.schemas import STAR_SCHEMAS
+
+    parquet_star = read_star(spark, sf0001)
+    for name in ("sale_facts", "stores"):
+        parquet_star.table(name).write.option("header", True).csv(os.path.join(scratch_dir, f"{name}.csv"))
+    csv_star = read_star(spark, scratch_dir, file_format="csv")
+    for name in ("sale_facts", "stores"):
+        a, b = csv_star.table(name), parquet_star.table(name)
+        assert a.schema == STAR_SCHEMAS[name]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_star_fails_on_bad_value(spark, scratch_dir):
+    # Made-up rows for the test: a store id that is not a number.
+    rows = [("x1", "Loja", "Cidade", "SP", "Sudeste", "2020-01-01")]
+    spark.createDataFrame(rows, "store_id string, store_name string, city string, state string, region string, "
+                                "opened_on string").write.option("header", True).csv(os.path.join(scratch_dir, "stores.csv"))
+    with pytest.raises(Exception):
+        read_star(spark, scratch_dir, file_format="csv").stores.collect()
+    spark.createDataFrame([("1",)], "store_id string").write.option("header", True).csv(
+        os.path.join(scratch_dir, "sellers.csv"))
+    with pytest.raises(SchemaMismatch):
+        read_star(spark, scratch_dir, file_format="csv").sellers

@@ -415,3 +415,13 @@ def model_training_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return J.nightly_refresh(spark, base_dir, out_dir or run_dir(spark, "nightly"))
+
+
+def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.returns_report(star.sale_facts, star.products)
+
+
+def price_realization(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return P.price_realization(star.sale_facts, star.products)

@@ -100,7 +100,6 @@ def with_merged_category(products, source: str = "category", target: str = "cate
     """
     spellings = products.select(F.col(source).alias("_spelling")).where(F.col("_spelling").isNotNull()).distinct()
     merged = spellings.withColumn("_merged", nfc_trim_lower(F.col("_spelling")))
-    from salesmart.operators.small import checked_broadcast
-
-    joined = products.join(checked_broadcast(merged), products[source] == merged["_spelling"], "left")
+    # One row per spelling: adaptive execution broadcasts it at run time.
+    joined = products.join(merged, products[source] == merged["_spelling"], "left")
     return joined.drop(source, "_spelling").withColumnRenamed("_merged", target)

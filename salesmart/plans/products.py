@@ -328,3 +328,96 @@ LEFT JOIN abc ON p.product_id = abc.product_id
 LEFT JOIN r ON p.product_name = r.product_name
 LEFT JOIN st ON p.product_id = st.product_id
 """
+
+
+def returns_report(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sale month and merged category: return lines (negative quantity),
+    returned units, their stored net revenue and the share of the month's lines."""
+    y = F.year("sale_date").cast("int").alias("year")
+    m = F.month("sale_date").cast("int").alias("month")
+    is_return = F.col("quantity") < 0
+    per_product = sales.groupBy(y, m, "product_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(F.when(is_return, 1)).alias("_return_lines"),
+        F.coalesce(F.sum(F.when(is_return, -F.col("quantity").cast("bigint"))), F.lit(0)).alias("_units"),
+        decimal_sum(F.when(is_return, F.col("net_revenue"))).alias("_value"),
+    )
+    cats = with_merged_category(products.select("product_id", "category"))
+    per_cat = per_product.join(cats, "product_id", "left").groupBy("year", "month", "category").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_return_lines").alias("return_lines"),
+        F.sum("_units").alias("returned_units"),
+        F.sum("_value").alias("_value"),
+    )
+    return per_cat.select(
+        "year",
+        "month",
+        "category",
+        F.col("lines").cast("bigint"),
+        F.col("return_lines").cast("bigint"),
+        F.col("returned_units").cast("bigint"),
+        F.col("_value").cast("double").alias("returned_revenue"),
+        (F.col("return_lines") / F.col("lines")).alias("return_share"),
+    )
+
+
+RETURNS_REPORT_SQL = """
+WITH l AS (
+  SELECT CAST(year(s.sale_date) AS INTEGER) AS year, CAST(month(s.sale_date) AS INTEGER) AS month,
+         lower(trim(nfc_normalize(p.category))) AS category, s.quantity, s.net_revenue
+  FROM sale_facts s LEFT JOIN products p ON s.product_id = p.product_id
+)
+SELECT year, month, category, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE quantity < 0) AS BIGINT) AS return_lines,
+       CAST(COALESCE(SUM(-quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS returned_units,
+       CAST(COALESCE(SUM(net_revenue) FILTER (WHERE quantity < 0), 0) AS DOUBLE) AS returned_revenue,
+       COUNT(*) FILTER (WHERE quantity < 0) / COUNT(*) AS return_share
+FROM l GROUP BY year, month, category
+"""
+
+
+def price_realization(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per merged category and year: lines sold away from the list price, their
+    share, and charged over listed value (quantity-weighted).
+
+    Lines are first reduced to one row per (product, year, unit price), so the
+    join to the catalog sees a few rows per product. Lines of unknown products
+    have no list price and are left out.
+    """
+    y = F.year("sale_date").cast("int").alias("year")
+    per_price = sales.groupBy("product_id", y, "unit_price").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(F.col("quantity").cast("bigint")).alias("_qty")
+    )
+    listed = with_merged_category(products.select("product_id", "category", "list_price"))
+    joined = per_price.join(listed, "product_id", "inner")
+    off = F.col("unit_price") != F.col("list_price")
+    out = joined.groupBy("category", "year").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum(F.when(off, F.col("_lines")).otherwise(F.lit(0))).alias("off_list_lines"),
+        F.sum(F.col("_qty") * F.col("unit_price")).alias("_charged"),
+        F.sum(F.col("_qty") * F.col("list_price")).alias("_listed"),
+    )
+    return out.select(
+        "category",
+        "year",
+        F.col("lines").cast("bigint"),
+        F.col("off_list_lines").cast("bigint"),
+        (F.col("off_list_lines") / F.col("lines")).alias("off_list_share"),
+        safe_div("_charged", "_listed").alias("realised_over_list"),
+    )
+
+
+PRICE_REALIZATION_SQL = """
+WITH l AS (
+  SELECT lower(trim(nfc_normalize(p.category))) AS category, CAST(year(s.sale_date) AS INTEGER) AS year,
+         s.quantity, s.unit_price, p.list_price
+  FROM sale_facts s JOIN products p ON s.product_id = p.product_id
+)
+SELECT category, year, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE unit_price <> list_price) AS BIGINT) AS off_list_lines,
+       COUNT(*) FILTER (WHERE unit_price <> list_price) / COUNT(*) AS off_list_share,
+       CASE WHEN SUM(quantity * list_price) = 0 THEN 0.0
+            ELSE CAST(SUM(quantity * unit_price) AS DOUBLE) / CAST(SUM(quantity * list_price) AS DOUBLE) END
+         AS realised_over_list
+FROM l GROUP BY category, year
+"""

@@ -306,7 +306,8 @@ def store_scorecard(sales: DataFrame, stores: DataFrame, counter_customer_id: in
         F.count(F.when(F.col("customer_id") == F.lit(counter_customer_id), 1)).alias("_counter"),
         F.count(F.lit(1)).alias("_lines"),
     )
-    joined = stores.select("store_id", "region").join(checked_broadcast(per_store), "store_id", "left")
+    # per_store has one row per store; adaptive execution broadcasts it at run time.
+    joined = stores.select("store_id", "region").join(per_store, "store_id", "left")
     return joined.select(
         "store_id",
         "region",

@@ -87,3 +87,8 @@ def test_category_revenue_and_growth(spark, odd):
 
 def test_product_scorecard(spark, odd):
     assert_same(catalog.product_scorecard(spark, odd), odd, P.PRODUCT_SCORECARD_SQL)
+
+
+def test_returns_and_price_realization(spark, odd):
+    assert_same(catalog.returns_report(spark, odd), odd, P.RETURNS_REPORT_SQL)
+    assert_same(catalog.price_realization(spark, odd), odd, P.PRICE_REALIZATION_SQL)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.expr import (
@@ -26,6 +26,7 @@ from salesmart.functions.labels import rfm_segment
 from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import materialize
 from salesmart.operators.quantiles import quintile_scores
+from salesmart.operators.small import checked_broadcast
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 LTV_REPURCHASE_RATE = 0.3
@@ -215,8 +216,13 @@ def new_customers(sales: DataFrame, customers: DataFrame, as_of=dt.date(2024, 12
     day = parse_date(as_of, "as_of", required=True)
     first = day.replace(day=1)
     signed = customers.where(F.col("signup_date").between(F.lit(first), F.lit(day))).select("customer_id")
-    bought = buyers(sales).select("customer_id").distinct()
-    n = signed.join(bought, "customer_id", "left_semi").select("customer_id").distinct()
+    # The month's signups are the small side: lines are filtered against them
+    # (broadcast when the check allows) before any distinct over buyers.
+    n = (
+        buyers(sales).select("customer_id")
+        .join(checked_broadcast(signed), "customer_id", "left_semi")
+        .distinct()
+    )
     return n.agg(F.count(F.lit(1)).alias("new_customers")).select(
         F.lit(day).alias("as_of"), F.col("new_customers").cast("bigint")
     )
@@ -308,8 +314,8 @@ def cohort_matrix(sales: DataFrame) -> DataFrame:
     pairs = buyers(sales).groupBy(month_start("sale_date").alias("month_start"), "customer_id").agg(
         decimal_sum(line_gross()).alias("_gross")
     )
-    cohorts = pairs.groupBy("customer_id").agg(F.min("month_start").alias("cohort_month"))
-    joined = pairs.join(cohorts, "customer_id")
+    # A buyer has at most one row per month, so the window per buyer is small.
+    joined = pairs.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_id")))
     index = (
         (F.year("month_start") - F.year("cohort_month")) * 12 + (F.month("month_start") - F.month("cohort_month"))
     ).cast("int")
@@ -402,8 +408,7 @@ def repeat_buyer_share(sales: DataFrame) -> DataFrame:
     pairs = buyers(sales).groupBy(month_start("sale_date").alias("month_start"), "customer_id").agg(
         decimal_sum("net_revenue").alias("_net")
     )
-    firsts = pairs.groupBy("customer_id").agg(F.min("month_start").alias("_first"))
-    joined = pairs.join(firsts, "customer_id")
+    joined = pairs.withColumn("_first", F.min("month_start").over(Window.partitionBy("customer_id")))
     returning = F.col("_first") < F.col("month_start")
     per_month = joined.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("buyers"),

@@ -181,7 +181,9 @@ def revenue_forecast(sales: DataFrame, holidays: DataFrame, horizon: int = HORIZ
 def category_forecast(sales: DataFrame, products: DataFrame, holidays: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """A forecast per merged product category, for the days after its last sale."""
     cats = with_merged_category(products.select("product_id", "category"))
-    lines = sales.join(cats, "product_id", "left")
+    # Lines are reduced to one row per product and day before meeting the catalog.
+    per_product_day = sales.groupBy("product_id", "sale_date").agg(F.sum("net_revenue").alias("net_revenue"))
+    lines = per_product_day.join(cats, "product_id", "left")
     params = materialize(forecast_fit(lines, holidays, keys=["category"]))
     return fc.forecast(params, horizon, keys=["category"], holidays=holiday_table(holidays))
 

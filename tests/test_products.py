@@ -92,3 +92,17 @@ def test_product_scorecard(spark, odd):
 def test_returns_and_price_realization(spark, odd):
     assert_same(catalog.returns_report(spark, odd), odd, P.RETURNS_REPORT_SQL)
     assert_same(catalog.price_realization(spark, odd), odd, P.PRICE_REALIZATION_SQL)
+
+
+def test_running_totals_with_a_third_of_rows_tied(spark):
+    # A third of the rows share one value; the ordering still finishes per range.
+    df = spark.range(0, 30000).select(
+        F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id") % 997).alias("v")
+    )
+    got = running_totals(df, [F.col("v").desc(), F.col("id").asc()], {"cum": F.col("v")}, position="pos", partitions=9)
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.col("v").desc(), F.col("id").asc())
+    want = df.select("id", "v", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+                     F.row_number().over(w).cast("bigint").alias("pos"))
+    assert got.select("id", "v", "cum", "pos").exceptAll(want).count() == 0

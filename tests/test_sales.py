@@ -135,3 +135,20 @@ def test_sales_clean(spark, odd):
     q = S.sales_quarantine(spark.read.parquet(f"{odd}/sale_facts.parquet"), star_products)
     pairs = duck(odd).execute("SELECT COUNT(*) FROM (SELECT DISTINCT sale_id, line_no FROM sale_facts)").fetchone()[0]
     assert got.count() + q.count() == pairs
+
+
+def test_sales_clean_with_one_line_copied_many_times(spark):
+    # Made-up lines: one receipt line re-sent 3,000 times with later load times.
+    base = dt.datetime(2024, 1, 1, 20, 0)
+    rows = []
+    for i in range(3000):
+        rows.append((1, 1, dt.date(2024, 1, 1), base + dt.timedelta(minutes=i), 5, 1, 1, 1, 2, Decimal("10.00"),
+                     Decimal("4.0000"), Decimal("0.1000"), Decimal("18.00"), Decimal("10.00")))
+    rows.append((2, 1, dt.date(2024, 1, 2), base, 5, 99, 1, 1, 1, Decimal("10.00"), None, None, None, None))
+    rows.append((3, 1, dt.date(2024, 1, 2), base, None, 1, None, 1, 0, Decimal("10.00"), None, None, None, None))
+    sales = spark.createDataFrame(rows, SALE_FACTS).repartition(8)
+    products = spark.createDataFrame([(1, "Produto")], "product_id long, product_name string")
+    clean = S.sales_clean(sales, products).collect()
+    assert len(clean) == 1 and clean[0].recorded_at == base
+    reasons = {r.sale_id: r.reason for r in S.sales_quarantine(sales, products).collect()}
+    assert reasons == {2: S.UNKNOWN_PRODUCT, 3: S.ZERO_QUANTITY}

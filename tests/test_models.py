@@ -157,3 +157,16 @@ def test_forecast_queries(spark, sf0001):
     assert bt.train_days > 0 and bt.holdout_days > 0 and math.isfinite(bt.mape)
     cats = catalog.category_forecast(spark, sf0001).toPandas()
     assert (cats.groupby("category", dropna=False).size() == 90).all()
+
+
+def test_elbow_inertia_is_the_sum_of_squared_distances(spark):
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(c, 0.7, size=(50, 3)) for c in ((-5, 0, 0), (5, 0, 0), (0, 6, 0))])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double, c double")
+    vec = km.feature_vectors(df, ["a", "b", "c"])
+    best = km.best_of_starts(vec, [2, 3, 4], n_starts=3)
+    for k, (cost, model) in best.items():
+        cents = np.array([list(c) for c in model.clusterCenters()])
+        brute = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
+        assert cost == pytest.approx(brute, rel=1e-6)
+    assert best[2][0] > best[3][0] > best[4][0]

@@ -156,6 +156,47 @@ DIMENSION_KEYS = {
 }
 
 
+# Partial sums per line grain that add up under any later grouping.
+PARTIALS: dict[str, Callable[[], Column]] = {
+    "_p_gross": lambda: F.sum("_gross"),
+    "_p_net": lambda: F.sum("_net"),
+    "_p_cost": lambda: F.sum("_cost"),
+    "_p_loss": lambda: F.sum("_loss"),
+    "_p_lines": lambda: F.count(F.lit(1)),
+    "_p_qty": lambda: F.sum(F.col("quantity").cast("bigint")),
+    "_p_stored_net": lambda: F.sum("net_revenue"),
+    "_p_stored_profit": lambda: F.sum("gross_profit"),
+    "_p_disc_sum": lambda: F.sum("discount"),
+    "_p_disc_n": lambda: F.count("discount"),
+}
+
+# Base measure -> (partials it needs, how the partials roll up).
+ROLLUPS: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
+    "gross_revenue": (("_p_gross",), lambda: F.sum("_p_gross")),
+    "net_revenue": (("_p_net",), lambda: F.sum("_p_net")),
+    "total_cost": (("_p_cost",), lambda: F.sum("_p_cost")),
+    "discount_loss": (("_p_loss",), lambda: F.sum("_p_loss")),
+    "sales_count": (("_p_lines",), lambda: F.sum("_p_lines")),
+    "quantity": (("_p_qty",), lambda: F.sum("_p_qty")),
+    "stored_net_revenue": (("_p_stored_net",), lambda: F.sum("_p_stored_net")),
+    "stored_gross_profit": (("_p_stored_profit",), lambda: F.sum("_p_stored_profit")),
+    "avg_discount": (("_p_disc_sum", "_p_disc_n"), lambda: F.sum("_p_disc_sum") / F.sum("_p_disc_n")),
+    "receipts": ((), lambda: F.countDistinct("sale_id")),
+    "buyers": ((), lambda: F.countDistinct("customer_id")),
+}
+
+
+def _bases(names: Sequence[str]) -> list[str]:
+    out: list[str] = []
+    for n in names:
+        for base in DERIVED.get(n, (n,)):
+            if base not in BASE_AGGREGATES:
+                raise ValueError(f"unknown measure {n!r}; known: {', '.join(MEASURES)}")
+            if base not in out:
+                out.append(base)
+    return out
+
+
 def measures_by(
     star,
     measures: Sequence[str] = tuple(REVENUE_MEASURE_NAMES),
@@ -166,38 +207,67 @@ def measures_by(
 
     ``by`` and the keys of ``where`` name attributes as ``table.column``
     (``sale_facts.column`` for the fact itself); a filter value may be a
-    list, meaning any of them. Only the dimensions that are named get
-    joined, each on its key, and filters are applied before aggregating so
-    Catalyst pushes them into the scans.
+    list, meaning any of them.
+
+    Lines are first reduced to partial sums at the grain of the keys the
+    named dimensions join on (plus the fact columns named, and the sale or
+    customer id when receipts or buyers are asked for). Only those rows
+    meet the dimensions, so a dimension join sees one row per key
+    combination however many lines stand behind it. Filters on the fact
+    reach its scan; filters on a dimension apply after its join.
     """
     where = dict(where or {})
-    lines = line_measure_columns(star.sale_facts)
     names = list(by) + list(where)
-    tables = []
+    tables: list[str] = []
+    fact_cols: list[str] = []
     for n in names:
         table, _, column = n.partition(".")
         if not column:
             raise ValueError(f"attribute {n!r} must be table.column")
-        if table != "sale_facts" and table not in DIMENSION_KEYS:
+        if table == "sale_facts":
+            fact_cols.append(column)
+        elif table in DIMENSION_KEYS:
+            if table not in tables:
+                tables.append(table)
+        else:
             raise ValueError(f"unknown table {table!r}")
-        if table not in tables and table != "sale_facts":
-            tables.append(table)
+    bases = _bases(measures)
+    grain = [DIMENSION_KEYS[t] for t in tables] + fact_cols
+    if "receipts" in bases:
+        grain.append("sale_id")
+    if "buyers" in bases:
+        grain.append("customer_id")
+    grain = list(dict.fromkeys(grain))
+
+    lines = line_measure_columns(star.sale_facts)
+    for n, value in where.items():
+        if n.startswith("sale_facts."):
+            values = value if isinstance(value, (list, tuple, set)) else [value]
+            lines = lines.where(F.col(n.partition(".")[2]).isin(list(values)))
+    partials = list(dict.fromkeys(p for b in bases for p in ROLLUPS[b][0]))
+    reduced = lines.groupBy(*grain).agg(*[PARTIALS[p]().alias(p) for p in partials]) if grain else lines.agg(
+        *[PARTIALS[p]().alias(p) for p in partials]
+    )
     for table in tables:
         key = DIMENSION_KEYS[table]
         dim = star.table(table)
         dim_key = "cal_date" if table == "calendar_days" else key
         wanted = {n.partition(".")[2] for n in names if n.startswith(table + ".")}
         cols = [F.col(dim_key).alias(key)] + [F.col(c).alias(f"{table}.{c}") for c in sorted(wanted) if c != dim_key]
-        lines = lines.join(dim.select(*cols), key, "left")
+        if key in wanted and table != "calendar_days":
+            cols.append(F.col(dim_key).alias(f"{table}.{key}"))
+        reduced = reduced.join(dim.select(*cols), key, "left")
     for n, value in where.items():
-        column = F.col(f"`{n}`") if not n.startswith("sale_facts.") else F.col(n.partition(".")[2])
-        values = value if isinstance(value, (list, tuple, set)) else [value]
-        lines = lines.where(column.isin(list(values)))
+        if not n.startswith("sale_facts."):
+            values = value if isinstance(value, (list, tuple, set)) else [value]
+            reduced = reduced.where(F.col(f"`{n}`").isin(list(values)))
     group_cols = [
         (F.col(n.partition(".")[2]) if n.startswith("sale_facts.") else F.col(f"`{n}`")).alias(n.replace(".", "_"))
         for n in by
     ]
-    return evaluate(lines, group_cols, list(measures))
+    rolled = reduced.groupBy(*group_cols).agg(*[ROLLUPS[b][1]().alias(f"_m_{b}") for b in bases])
+    keys = [c for c in rolled.columns if not c.startswith("_m_")]
+    return rolled.select(*keys, *[v.alias(k) for k, v in _finish(list(measures)).items()])
 
 
 def revenue_by_region(sales: DataFrame, stores: DataFrame) -> DataFrame:

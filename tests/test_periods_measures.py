@@ -165,3 +165,28 @@ def test_csv_star_fails_on_bad_value(spark, scratch_dir):
         os.path.join(scratch_dir, "sellers.csv"))
     with pytest.raises(SchemaMismatch):
         read_star(spark, scratch_dir, file_format="csv").sellers
+
+
+MEASURES_GRID_SQL = """
+SELECT st.region AS stores_region, p.category AS products_category,
+       CAST(SUM(s.quantity * s.unit_price) AS DOUBLE) AS gross_revenue,
+       CASE WHEN COUNT(DISTINCT s.sale_id) = 0 THEN 0.0
+            ELSE CAST(SUM(s.quantity * s.unit_price) AS DOUBLE) / COUNT(DISTINCT s.sale_id) END AS order_ticket,
+       CAST(COUNT(DISTINCT s.customer_id) AS BIGINT) AS buyers,
+       CAST(AVG(s.discount) AS DOUBLE) AS avg_discount,
+       CAST(COUNT(*) AS BIGINT) AS sales_count
+FROM sale_facts s LEFT JOIN stores st ON s.store_id = st.store_id
+LEFT JOIN products p ON s.product_id = p.product_id
+LEFT JOIN calendar_days c ON s.sale_date = c.cal_date
+WHERE c.year = 2023 AND s.quantity > 0 AND s.quantity IN (1, 2, 3)
+GROUP BY 1, 2
+"""
+
+
+def test_measures_by_matches_sql(spark, odd):
+    got = catalog.measures_by(
+        spark, odd, measures=["gross_revenue", "order_ticket", "buyers", "avg_discount", "sales_count"],
+        by=["stores.region", "products.category"],
+        where={"calendar_days.year": 2023, "sale_facts.quantity": [1, 2, 3]},
+    )
+    assert_same(got, odd, MEASURES_GRID_SQL)

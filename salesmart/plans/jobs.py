@@ -23,7 +23,7 @@ from salesmart.plans import customers as C
 from salesmart.plans import models as Mo
 from salesmart.plans import products as P
 from salesmart.plans import sales as S
-from salesmart.sources.sinks import read_mart, same_location, write_mart
+from salesmart.sources.sinks import export_mart, read_export, same_location, write_mart
 from salesmart.sources.star import read_star, table_path
 
 log = logging.getLogger("salesmart.jobs")
@@ -84,8 +84,9 @@ def etl_job(spark: SparkSession, base_dir: str, out_dir: str, as_of=C.DEFAULT_AS
 
 
 def mart_export(spark: SparkSession, sales: DataFrame, out_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    """Export the monthly, RFM and ABC marts as headed CSV and as Parquet,
-    replacing earlier exports there, and count the rows read back from each."""
+    """Export the monthly, RFM and ABC marts as headed CSV and as Parquet, each
+    export replacing the earlier one at its place, and count the rows read
+    back from the export just made."""
     marts = {
         "monthly_sales": S.monthly_sales(sales),
         "rfm_customers": C.rfm_customers(sales, as_of),
@@ -95,9 +96,9 @@ def mart_export(spark: SparkSession, sales: DataFrame, out_dir: str, as_of=C.DEF
     for name, df in marts.items():
         df = materialize(df)
         for fmt in ("csv", "parquet"):
-            path = os.path.join(out_dir, fmt, name)
-            _step(f"export {name} as {fmt}", lambda: write_mart(df, path, fmt))
-            back = read_mart(spark, path, df.schema, fmt)
+            place = os.path.join(out_dir, fmt, name)
+            _step(f"export {name} as {fmt}", lambda: export_mart(df, place, fmt))
+            back = read_export(spark, place, df.schema, fmt)
             rows.append((name, fmt, _step(f"read back {name} {fmt}", back.count)))
     return spark.createDataFrame(rows, "mart string, file_format string, row_count bigint")
 
@@ -205,7 +206,7 @@ def model_training_job(spark: SparkSession, base_dir: str, out_dir: str, k: int
     _step("write forecast", lambda: write_mart(predictions, paths["revenue_forecast"]))
 
     assigned, model = _step("fit clusters", lambda: Mo.kmeans_segments(sales, k, n_starts=n_starts))
-    _step("save segment model", lambda: model.write().overwrite().save(paths["segment_model"]))
+    _step("save segment model", lambda: model.write().save(paths["segment_model"]))
     _step("write clusters", lambda: write_mart(assigned, paths["customer_clusters"]))
 
     feats = materialize(Mo.daily_anomaly_features(sales))

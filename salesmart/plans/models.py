@@ -148,7 +148,7 @@ def kmeans_elbow(sales: DataFrame, ks: Sequence[int] = range(2, 11), as_of=DEFAU
 def segment_model_roundtrip(sales: DataFrame, path: str, k: int = 5, as_of=DEFAULT_AS_OF, n_starts: int = 10) -> DataFrame:
     """Fit, save the scaler and centres as one model, reload it and reassign."""
     assigned, model = kmeans_segments(sales, k, as_of, n_starts)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     base = rfm_base(sales, as_of)
     again = loaded.transform(base).select("customer_id", F.col("cluster").alias("cluster_after"))
@@ -209,7 +209,8 @@ def forecast_backtest(sales: DataFrame, holidays: DataFrame, horizon: int = HORI
 
 
 def save_forecast_model(params: DataFrame, path: str) -> None:
-    params.write.mode("overwrite").parquet(path)
+    """Save a fitted forecast (its parameter table) into ``path``, which must not exist yet."""
+    params.write.mode("errorifexists").parquet(path)
 
 
 def load_forecast_model(spark, path: str) -> DataFrame:

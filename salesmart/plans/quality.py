@@ -41,7 +41,7 @@ def _rows(table: str, agg_row: DataFrame, checks: list[str]) -> DataFrame:
     )
 
 
-def _single_pass_checks(table: str, df: DataFrame, calendar_days: DataFrame | None) -> DataFrame:
+def _single_pass_checks(table: str, df: DataFrame) -> DataFrame:
     aggs = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in df.columns]
     if table == "sale_facts":
         aggs += [
@@ -108,7 +108,7 @@ def data_quality(star) -> DataFrame:
     parts = []
     for table in QUALITY_TABLES:
         df = star.table(table)
-        parts.append(_single_pass_checks(table, df, star.calendar_days))
+        parts.append(_single_pass_checks(table, df))
         parts += _repeat_checks(table, df)
     dims = {name: star.table(name) for name in ("customers", "products", "sellers", "stores")}
     parts += _fact_key_checks(star.sale_facts, dims, star.calendar_days)

@@ -43,18 +43,23 @@ def test_etl_fails_on_schema_drift(spark, scratch_dir):
 
 
 def test_mart_export_round_trip(spark, sf0001, scratch_dir):
+    from salesmart.sources.sinks import current_export, read_export
+
     out = os.path.join(scratch_dir, "export")
     sales = read_star(spark, sf0001).sale_facts
     J.mart_export(spark, sales, out)
+    first = current_export(spark, os.path.join(out, "csv", "monthly_sales"))
     rows = J.mart_export(spark, sales, out).collect()
     assert len(rows) == 6
+    assert current_export(spark, os.path.join(out, "csv", "monthly_sales")) != first
     monthly = S.monthly_sales(sales)
-    from salesmart.sources.sinks import read_mart
-
     for fmt in ("csv", "parquet"):
-        back = read_mart(spark, os.path.join(out, fmt, "monthly_sales"), monthly.schema, fmt)
+        back = read_export(spark, os.path.join(out, fmt, "monthly_sales"), monthly.schema, fmt)
         assert back.exceptAll(monthly).count() == 0 and monthly.exceptAll(back).count() == 0
-    with open(os.path.join(out, "csv", "monthly_sales", sorted(f for f in os.listdir(os.path.join(out, "csv", "monthly_sales")) if f.endswith(".csv"))[0])) as fh:
+    csv_dir = current_export(spark, os.path.join(out, "csv", "monthly_sales"))
+    csv_dir = csv_dir[len("file:"):] if csv_dir.startswith("file:") else csv_dir
+    part = sorted(f for f in os.listdir(csv_dir) if f.endswith(".csv"))[0]
+    with open(os.path.join(csv_dir, part)) as fh:
         assert fh.readline().strip().startswith("year,month")
 
 

@@ -4,9 +4,9 @@ Scoring passes (counts, quantile edges, model fits) read the same derived
 table more than once. ``materialize`` writes it once with a reliable
 checkpoint to the shared folder the session names in
 ``spark.checkpoint.dir``, which also cuts the lineage so a lost executor
-does not trigger a recomputation from the raw fact. Without a configured
-folder it persists in local mode and refuses on a cluster, where only a
-shared folder survives the loss of an executor.
+does not trigger a recomputation from the raw fact. On a cluster the
+folder must be configured (only a shared folder survives the loss of an
+executor); a local session without one gets a fresh folder of its own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,12 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from durable storage."""
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    """``df`` computed once, written to the shared checkpoint folder and read back."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

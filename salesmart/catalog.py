@@ -15,16 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import customers as C
-from salesmart.plans import jobs as J
+from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import shared_dir
-from salesmart.plans import measures as M
-from salesmart.plans import models as Mo
-from salesmart.plans import periods as T
-from salesmart.plans import products as P
-from salesmart.plans import quality as Q
-from salesmart.plans import sales as S
-from salesmart.plans import series as Se
+from salesmart.plans import customers, jobs, measures, models, periods, products, quality, sales, series
+from salesmart.plans.measures import measures_by as report_grid
 from salesmart.sources.star import read_star
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -48,11 +42,11 @@ def _sale_date_bounds(star) -> tuple[dt.date, dt.date]:
 
 
 def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.monthly_sales(read_star(spark, base_dir).sale_facts)
+    return sales.monthly_sales(read_star(spark, base_dir).sale_facts)
 
 
 def kpis(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
-    return S.kpis(read_star(spark, base_dir).sale_facts, start, end)
+    return sales.kpis(read_star(spark, base_dir).sale_facts, start, end)
 
 
 def daily_sales(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
@@ -62,19 +56,19 @@ def daily_sales(spark: SparkSession, base_dir: str, start=None, end=None) -> Dat
         lo, hi = _sale_date_bounds(star)
         start = start or lo
         end = end or hi
-    return S.daily_sales(star.sale_facts, start, end)
+    return sales.daily_sales(star.sale_facts, start, end)
 
 
 def latest_months(spark: SparkSession, base_dir: str, year: int | None = None, limit: int = 12) -> DataFrame:
-    return S.latest_months(read_star(spark, base_dir).sale_facts, year, limit)
+    return sales.latest_months(read_star(spark, base_dir).sale_facts, year, limit)
 
 
 def enriched_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.enriched_sales(read_star(spark, base_dir).sale_facts)
+    return sales.enriched_sales(read_star(spark, base_dir).sale_facts)
 
 
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.weekday_profile(read_star(spark, base_dir).sale_facts)
+    return sales.weekday_profile(read_star(spark, base_dir).sale_facts)
 
 
 def revenue_summary(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
@@ -83,84 +77,84 @@ def revenue_summary(spark: SparkSession, base_dir: str, start=None, end=None) ->
     if start is None or end is None:
         latest = _latest_sale_date(star)
         end = end or latest
-        start = start or (S.parse_date(end, "end") - dt.timedelta(days=29))
-    return S.revenue_summary(star.sale_facts, start, end)
+        start = start or (parse_date(end, "end") - dt.timedelta(days=29))
+    return sales.revenue_summary(star.sale_facts, start, end)
 
 
 def late_arrivals_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.late_arrivals_report(read_star(spark, base_dir).sale_facts)
+    return sales.late_arrivals_report(read_star(spark, base_dir).sale_facts)
 
 
 def store_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return S.store_scorecard(star.sale_facts, star.stores)
+    return sales.store_scorecard(star.sale_facts, star.stores)
 
 
 def sales_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return S.sales_clean(star.sale_facts, star.products)
+    return sales.sales_clean(star.sale_facts, star.products)
 
 
 # Customers ------------------------------------------------------------------
 
 def rfm_customers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return C.rfm_customers(read_star(spark, base_dir).sale_facts, as_of)
+    return customers.rfm_customers(read_star(spark, base_dir).sale_facts, as_of)
 
 
 def rfm_segment_counts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return C.rfm_segment_counts(rfm_customers(spark, base_dir, as_of))
+    return customers.rfm_segment_counts(rfm_customers(spark, base_dir, as_of))
 
 
 def segment_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return C.segment_summary(rfm_customers(spark, base_dir, as_of))
+    return customers.segment_summary(rfm_customers(spark, base_dir, as_of))
 
 
 def approx_rfm_scores(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return C.approx_rfm_scores(read_star(spark, base_dir).sale_facts, as_of)
+    return customers.approx_rfm_scores(read_star(spark, base_dir).sale_facts, as_of)
 
 
 def rfm_standardize(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return C.rfm_standardize(read_star(spark, base_dir).sale_facts, as_of)
+    return customers.rfm_standardize(read_star(spark, base_dir).sale_facts, as_of)
 
 
 def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return C.active_customers(star.sale_facts, star.customers)
+    return customers.active_customers(star.sale_facts, star.customers)
 
 
 def new_customers(spark: SparkSession, base_dir: str, as_of=dt.date(2024, 12, 31)) -> DataFrame:
     star = read_star(spark, base_dir)
-    return C.new_customers(star.sale_facts, star.customers, as_of)
+    return customers.new_customers(star.sale_facts, star.customers, as_of)
 
 
 def retention_monthly(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     star = read_star(spark, base_dir)
-    return C.retention_monthly(star.sale_facts, star.calendar_days, as_of)
+    return customers.retention_monthly(star.sale_facts, star.calendar_days, as_of)
 
 
 def first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.first_purchase(read_star(spark, base_dir).sale_facts)
+    return customers.first_purchase(read_star(spark, base_dir).sale_facts)
 
 
 def cohort_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.cohort_matrix(read_star(spark, base_dir).sale_facts)
+    return customers.cohort_matrix(read_star(spark, base_dir).sale_facts)
 
 
 def customer_ltv(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.customer_ltv(read_star(spark, base_dir).sale_facts)
+    return customers.customer_ltv(read_star(spark, base_dir).sale_facts)
 
 
 def customer_360(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     star = read_star(spark, base_dir)
-    return C.customer_360(star.sale_facts, star.customers, as_of)
+    return customers.customer_360(star.sale_facts, star.customers, as_of)
 
 
 def repeat_buyer_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.repeat_buyer_share(read_star(spark, base_dir).sale_facts)
+    return customers.repeat_buyer_share(read_star(spark, base_dir).sale_facts)
 
 
 def approx_monthly_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.approx_monthly_buyers(read_star(spark, base_dir).sale_facts)
+    return customers.approx_monthly_buyers(read_star(spark, base_dir).sale_facts)
 
 
 # Products -------------------------------------------------------------------
@@ -168,48 +162,48 @@ def approx_monthly_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, base_dir: str, limit: int = 10, category: str | None = None) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.top_products(star.sale_facts, star.products, limit, category)
+    return products.top_products(star.sale_facts, star.products, limit, category)
 
 
 def categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.categories(read_star(spark, base_dir).products)
+    return products.categories(read_star(spark, base_dir).products)
 
 
 def abc_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.abc_products(read_star(spark, base_dir).sale_facts)
+    return products.abc_products(read_star(spark, base_dir).sale_facts)
 
 
 def abc_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.abc_class_counts(abc_products(spark, base_dir))
+    return products.abc_class_counts(abc_products(spark, base_dir))
 
 
 def abc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.abc_curve(read_star(spark, base_dir).sale_facts)
+    return products.abc_curve(read_star(spark, base_dir).sale_facts)
 
 
 def product_name_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.product_name_rank(star.sale_facts, star.products)
+    return products.product_name_rank(star.sale_facts, star.products)
 
 
 def top_ten_or_other(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.top_ten_or_other(star.sale_facts, star.products)
+    return products.top_ten_or_other(star.sale_facts, star.products)
 
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.revenue_by_category(star.sale_facts, star.products)
+    return products.revenue_by_category(star.sale_facts, star.products)
 
 
 def category_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.category_growth(star.sale_facts, star.products, star.calendar_days)
+    return products.category_growth(star.sale_facts, star.products, star.calendar_days)
 
 
 def product_scorecard(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.product_scorecard(star.sale_facts, star.products, star.stock_snapshots, as_of)
+    return products.product_scorecard(star.sale_facts, star.products, star.stock_snapshots, as_of)
 
 
 # Time intelligence and measures ---------------------------------------------
@@ -217,40 +211,40 @@ def product_scorecard(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -
 
 def month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return T.month_over_month(star.sale_facts, star.calendar_days)
+    return periods.month_over_month(star.sale_facts, star.calendar_days)
 
 
 def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return T.year_over_year(star.sale_facts, star.calendar_days)
+    return periods.year_over_year(star.sale_facts, star.calendar_days)
 
 
 def revenue_ytd_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return T.revenue_ytd_cumulative(star.sale_facts, star.calendar_days)
+    return periods.revenue_ytd_cumulative(star.sale_facts, star.calendar_days)
 
 
 def run_rate_30d(spark: SparkSession, base_dir: str, as_of=dt.date(2024, 12, 31)) -> DataFrame:
-    return T.run_rate_30d(read_star(spark, base_dir).sale_facts, as_of)
+    return periods.run_rate_30d(read_star(spark, base_dir).sale_facts, as_of)
 
 
 def linear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return T.linear_trend(star.sale_facts, star.calendar_days)
+    return periods.linear_trend(star.sale_facts, star.calendar_days)
 
 
 def seasonality_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.seasonality_index(read_star(spark, base_dir).sale_facts)
+    return periods.seasonality_index(read_star(spark, base_dir).sale_facts)
 
 
 def region_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return T.region_month_growth(star.sale_facts, star.stores, star.calendar_days)
+    return periods.region_month_growth(star.sale_facts, star.stores, star.calendar_days)
 
 
 def revenue_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return M.revenue_measures(star.sale_facts, star.stores)
+    return measures.revenue_measures(star.sale_facts, star.stores)
 
 
 def measures_by(spark: SparkSession, base_dir: str, measures=None, by=None, where=None) -> DataFrame:
@@ -260,117 +254,117 @@ def measures_by(spark: SparkSession, base_dir: str, measures=None, by=None, wher
         kwargs["measures"] = measures
     if by is not None:
         kwargs["by"] = by
-    return M.measures_by(star, where=where, **kwargs)
+    return report_grid(star, where=where, **kwargs)
 
 
 def revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return M.revenue_by_region(star.sale_facts, star.stores)
+    return measures.revenue_by_region(star.sale_facts, star.stores)
 
 
 def seller_target_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return M.seller_target_attainment(star.sale_facts, star.sellers)
+    return measures.seller_target_attainment(star.sale_facts, star.sellers)
 
 
 def target_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.target_status_summary(seller_target_attainment(spark, base_dir))
+    return measures.target_status_summary(seller_target_attainment(spark, base_dir))
 
 
 def seller_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return M.seller_leaderboard(star.sale_facts, star.sellers)
+    return measures.seller_leaderboard(star.sale_facts, star.sellers)
 
 
 def inventory_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return M.inventory_turnover(star.sale_facts, star.stock_snapshots, star.stores)
+    return measures.inventory_turnover(star.sale_facts, star.stock_snapshots, star.stores)
 
 
 def data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.data_quality(read_star(spark, base_dir))
+    return quality.data_quality(read_star(spark, base_dir))
 
 
 def star_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.star_load(spark, base_dir)
+    return quality.star_load(spark, base_dir)
 
 
 # Daily series and models -----------------------------------------------------
 
 
 def daily_revenue_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Se.daily_revenue_series(read_star(spark, base_dir).sale_facts)
+    return series.daily_revenue_series(read_star(spark, base_dir).sale_facts)
 
 
 def holiday_features(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return Se.holiday_features(Se.daily_revenue_series(star.sale_facts), star.holidays)
+    return series.holiday_features(series.daily_revenue_series(star.sale_facts), star.holidays)
 
 
 def daily_anomaly_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Se.daily_anomaly_features(read_star(spark, base_dir).sale_facts)
+    return series.daily_anomaly_features(read_star(spark, base_dir).sale_facts)
 
 
 def anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Mo.anomaly_scores(read_star(spark, base_dir).sale_facts)
+    return models.anomaly_scores(read_star(spark, base_dir).sale_facts)
 
 
 def top_anomalies(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
-    return Mo.top_anomalies(anomaly_scores(spark, base_dir), limit)
+    return models.top_anomalies(anomaly_scores(spark, base_dir), limit)
 
 
 def anomaly_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return Mo.anomaly_overlay(star.sale_facts, Mo.anomaly_scores(star.sale_facts))
+    return models.anomaly_overlay(star.sale_facts, models.anomaly_scores(star.sale_facts))
 
 
 def store_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Mo.store_anomaly_scores(read_star(spark, base_dir).sale_facts)
+    return models.store_anomaly_scores(read_star(spark, base_dir).sale_facts)
 
 
 def kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10) -> DataFrame:
-    assigned, _ = Mo.kmeans_segments(read_star(spark, base_dir).sale_facts, k, n_starts=n_starts)
+    assigned, _ = models.kmeans_segments(read_star(spark, base_dir).sale_facts, k, n_starts=n_starts)
     return assigned
 
 
 def cluster_profiles(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10) -> DataFrame:
-    return Mo.cluster_profiles(kmeans_segments(spark, base_dir, k, n_starts))
+    return models.cluster_profiles(kmeans_segments(spark, base_dir, k, n_starts))
 
 
 def kmeans_elbow(spark: SparkSession, base_dir: str, n_starts: int = 3) -> DataFrame:
     """Elbow curve for k = 2..10; three starts per k keep the 9 fits affordable."""
-    return Mo.kmeans_elbow(read_star(spark, base_dir).sale_facts, n_starts=n_starts)
+    return models.kmeans_elbow(read_star(spark, base_dir).sale_facts, n_starts=n_starts)
 
 
 def segment_model_roundtrip(spark: SparkSession, base_dir: str, n_starts: int = 10) -> DataFrame:
     path = run_dir(spark, "segment-model")
-    return Mo.segment_model_roundtrip(read_star(spark, base_dir).sale_facts, path, n_starts=n_starts)
+    return models.segment_model_roundtrip(read_star(spark, base_dir).sale_facts, path, n_starts=n_starts)
 
 
 def forecast_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return Mo.forecast_fit(star.sale_facts, star.holidays)
+    return models.forecast_fit(star.sale_facts, star.holidays)
 
 
-def revenue_forecast(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+def revenue_forecast(spark: SparkSession, base_dir: str, horizon: int = models.HORIZON) -> DataFrame:
     star = read_star(spark, base_dir)
-    return Mo.revenue_forecast(star.sale_facts, star.holidays, horizon)
+    return models.revenue_forecast(star.sale_facts, star.holidays, horizon)
 
 
-def category_forecast(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+def category_forecast(spark: SparkSession, base_dir: str, horizon: int = models.HORIZON) -> DataFrame:
     star = read_star(spark, base_dir)
-    return Mo.category_forecast(star.sale_facts, star.products, star.holidays, horizon)
+    return models.category_forecast(star.sale_facts, star.products, star.holidays, horizon)
 
 
-def forecast_backtest(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+def forecast_backtest(spark: SparkSession, base_dir: str, horizon: int = models.HORIZON) -> DataFrame:
     star = read_star(spark, base_dir)
-    return Mo.forecast_backtest(star.sale_facts, star.holidays, horizon)
+    return models.forecast_backtest(star.sale_facts, star.holidays, horizon)
 
 
-def forecast_model_roundtrip(spark: SparkSession, base_dir: str, horizon: int = Mo.HORIZON) -> DataFrame:
+def forecast_model_roundtrip(spark: SparkSession, base_dir: str, horizon: int = models.HORIZON) -> DataFrame:
     star = read_star(spark, base_dir)
     path = run_dir(spark, "forecast-model")
-    return Mo.forecast_model_roundtrip(star.sale_facts, star.holidays, path, horizon)
+    return models.forecast_model_roundtrip(star.sale_facts, star.holidays, path, horizon)
 
 
 # Jobs -----------------------------------------------------------------------
@@ -378,21 +372,21 @@ def forecast_model_roundtrip(spark: SparkSession, base_dir: str, horizon: int =
 
 def etl_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole batch ETL, written to ``out_dir`` (a fresh folder by default)."""
-    return J.etl_job(spark, base_dir, out_dir or run_dir(spark, "etl"))
+    return jobs.etl_job(spark, base_dir, out_dir or run_dir(spark, "etl"))
 
 
 def mart_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the marts twice to the same place, showing the second replaces the first."""
     out = out_dir or run_dir(spark, "export")
-    sales = read_star(spark, base_dir).sale_facts
-    J.mart_export(spark, sales, out)
-    return J.mart_export(spark, sales, out)
+    facts = read_star(spark, base_dir).sale_facts
+    jobs.mart_export(spark, facts, out)
+    return jobs.mart_export(spark, facts, out)
 
 
-def load_time_cutoffs(sales: DataFrame, runs: int = 3) -> list[dt.datetime]:
+def load_time_cutoffs(facts: DataFrame, runs: int = 3) -> list[dt.datetime]:
     """``runs`` ascending load times splitting the fact's arrivals, the last at the latest arrival."""
     probs = [i / runs for i in range(1, runs)]
-    row = sales.agg(
+    row = facts.agg(
         F.percentile_approx(F.unix_micros("recorded_at"), probs, 10_000).alias("q"),
         F.max(F.unix_micros("recorded_at")).alias("hi"),
     ).first()
@@ -402,26 +396,26 @@ def load_time_cutoffs(sales: DataFrame, runs: int = 3) -> list[dt.datetime]:
 
 def monthly_sales_incremental(spark: SparkSession, base_dir: str, state_dir: str | None = None, cutoffs=None) -> DataFrame:
     """Three incremental runs over the fact's arrivals, the last one repeated to show it changes nothing."""
-    sales = read_star(spark, base_dir).sale_facts
+    facts = read_star(spark, base_dir).sale_facts
     state = state_dir or run_dir(spark, "monthly-incremental")
-    cuts = list(cutoffs) if cutoffs is not None else load_time_cutoffs(sales)
-    J.monthly_sales_incremental(spark, sales, state, cuts)
-    return J.monthly_sales_incremental(spark, sales, state, cuts)
+    cuts = list(cutoffs) if cutoffs is not None else load_time_cutoffs(facts)
+    jobs.monthly_sales_incremental(spark, facts, state, cuts)
+    return jobs.monthly_sales_incremental(spark, facts, state, cuts)
 
 
 def model_training_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    return J.model_training_job(spark, base_dir, out_dir or run_dir(spark, "models"))
+    return jobs.model_training_job(spark, base_dir, out_dir or run_dir(spark, "models"))
 
 
 def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    return J.nightly_refresh(spark, base_dir, out_dir or run_dir(spark, "nightly"))
+    return jobs.nightly_refresh(spark, base_dir, out_dir or run_dir(spark, "nightly"))
 
 
 def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.returns_report(star.sale_facts, star.products)
+    return products.returns_report(star.sale_facts, star.products)
 
 
 def price_realization(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
-    return P.price_realization(star.sale_facts, star.products)
+    return products.price_realization(star.sale_facts, star.products)

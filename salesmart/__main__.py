@@ -20,14 +20,17 @@ from pyspark.sql import SparkSession
 from salesmart.plans import jobs
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job; a session passed in is used and left running, else one is made and stopped."""
     parser = argparse.ArgumentParser(prog="salesmart")
     parser.add_argument("job", choices=["etl", "models", "nightly"])
     parser.add_argument("--tables", required=True, help="folder with one <table>.parquet per star table")
     parser.add_argument("--out", required=True, help="output folder, distinct from the tables folder")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
-    spark = SparkSession.builder.appName(f"salesmart-{args.job}").getOrCreate()
+    own_session = spark is None
+    if own_session:
+        spark = SparkSession.builder.appName(f"salesmart-{args.job}").getOrCreate()
     run = {"etl": jobs.etl_job, "models": jobs.model_training_job, "nightly": jobs.nightly_refresh}[args.job]
     try:
         report = run(spark, args.tables, args.out)
@@ -37,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
         logging.getLogger("salesmart").error("%s failed: %s", args.job, exc)
         return 1
     finally:
-        spark.stop()
+        if own_session:
+            spark.stop()
     return 0
 
 

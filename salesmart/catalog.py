@@ -90,9 +90,11 @@ def store_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.store_scorecard(star.sale_facts, star.stores)
 
 
-def sales_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the clean lines and the quarantine table, and returns the clean lines as written."""
     star = read_star(spark, base_dir)
-    return sales.sales_clean(star.sale_facts, star.products)
+    clean_path, _ = jobs.clean_sales_job(star.sale_facts, star.products, out_dir or run_dir(spark, "sales-clean"))
+    return spark.read.schema(star.sale_facts.schema).parquet(clean_path)
 
 
 # Customers ------------------------------------------------------------------

@@ -49,6 +49,17 @@ def write_enriched_sales(sales: DataFrame, out_path: str, input_path: str) -> No
     write_mart(S.enriched_sales(sales), out_path, "parquet", partition_by=("year", "month"))
 
 
+def clean_sales_job(sales: DataFrame, products: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Validate sale lines once and write the passing lines and the
+    quarantine table (failing lines with their reason) side by side."""
+    tagged = materialize(S.validated_sales(sales, products))
+    clean_path = os.path.join(out_dir, "sales_clean")
+    quarantine_path = os.path.join(out_dir, "sales_quarantine")
+    _step("write clean lines", lambda: write_mart(tagged.where(F.col("reason").isNull()).select(*S.SALE_COLUMNS), clean_path))
+    _step("write quarantine", lambda: write_mart(tagged.where(F.col("reason").isNotNull()), quarantine_path))
+    return clean_path, quarantine_path
+
+
 def _report(spark: SparkSession, rows: list[tuple[str, int]], first: str = "mart") -> DataFrame:
     return spark.createDataFrame(rows, f"{first} string, row_count bigint")
 

@@ -19,6 +19,8 @@ counts a batch.
   committed rows of the batch's months recorded since then are probed.
 * ``load_monitor``: per UTC hour of arrival, lines, late lines and revenue,
   with a watermark on the arrival time so closed hours leave the state.
+  Files are delivered in arrival order, so the watermark's allowance
+  (7 days by default) only has to cover files delivered out of order.
 """
 
 from __future__ import annotations
@@ -133,7 +135,7 @@ def load_monitor(
     lines: DataFrame,
     table: str,
     checkpoint: str,
-    lateness: str = "1 day",
+    lateness: str = "7 days",
     late_after_days: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:

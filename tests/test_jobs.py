@@ -123,3 +123,21 @@ def test_compacted_tables_read_the_same(spark, odd, scratch_dir):
     SJ.enriched_sales_sink(SJ.sale_line_stream(spark, watched, 1), *enriched).awaitTermination()
     assert_same(SJ.read_daily_store_revenue(spark, daily[0]), odd, SJ.DAILY_STORE_REVENUE_SQL)
     assert_same(SJ.read_enriched_sink(spark, enriched[0]), odd, SJ.ENRICHED_SALES_SINK_SQL)
+
+
+def test_clean_sales_job_writes_both_tables(spark, odd, scratch_dir):
+    star = read_star(spark, odd)
+    clean_path, quarantine_path = J.clean_sales_job(star.sale_facts, star.products, os.path.join(scratch_dir, "c"))
+    clean = spark.read.parquet(clean_path)
+    quarantine = spark.read.parquet(quarantine_path)
+    assert_same(clean, odd, S.SALES_CLEAN_SQL)
+    assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {S.UNKNOWN_PRODUCT, S.ZERO_QUANTITY}
+    pairs = duck(odd).execute("SELECT COUNT(*) FROM (SELECT DISTINCT sale_id, line_no FROM sale_facts)").fetchone()[0]
+    assert clean.count() + quarantine.count() == pairs
+
+
+def test_cli_reports_failure(spark, scratch_dir):
+    from salesmart.__main__ import main
+
+    args = ["etl", "--tables", os.path.join(scratch_dir, "missing"), "--out", os.path.join(scratch_dir, "o")]
+    assert main(args, spark=spark) == 1

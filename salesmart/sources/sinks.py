@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "parquet")
+# Upper bound on rows per written file, so a large partition splits into several files.
+MAX_RECORDS_PER_FILE = 5_000_000
 VERSIONS = "_versions"
 
 
@@ -34,7 +36,11 @@ def write_mart(df: DataFrame, path: str, file_format: str = "parquet", partition
     """Write a mart into ``path``, which must not exist yet."""
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")
-    writer = df.write.mode("errorifexists")
+    if partition_by:
+        # Each task then writes its partitions one after another (one open
+        # file at a time); a fact in load order touches few partitions per task.
+        df = df.sortWithinPartitions(*partition_by)
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if file_format == "csv":

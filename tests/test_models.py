@@ -170,3 +170,14 @@ def test_elbow_inertia_is_the_sum_of_squared_distances(spark):
         brute = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
         assert cost == pytest.approx(brute, rel=1e-6)
     assert best[2][0] > best[3][0] > best[4][0]
+
+
+def test_models_run_on_odd_rows(spark, odd):
+    # Nulls in discounts, costs, customers and sellers, repeated rows and keys.
+    scores = catalog.anomaly_scores(spark, odd).collect()
+    assert scores and all(r.score is not None and -1 <= r.score < 0 for r in scores)
+    assert abs(sum(r.is_anomaly for r in scores) - 0.05 * len(scores)) <= 1
+    clusters = catalog.kmeans_segments(spark, odd, n_starts=2).collect()
+    assert {r.cluster for r in clusters} <= set(range(5))
+    forecast = catalog.revenue_forecast(spark, odd).collect()
+    assert len(forecast) == 90 and all(math.isfinite(r.yhat) for r in forecast)

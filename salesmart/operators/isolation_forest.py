@@ -25,7 +25,6 @@ quantile of its group's scores (linear interpolation).
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Sequence
 
 import numpy as np

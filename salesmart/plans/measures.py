@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.expr import decimal_sum, line_gross, month_start, safe_div
+from salesmart.functions.expr import decimal_sum, line_gross, safe_div
 from salesmart.functions.labels import target_status
 from salesmart.operators.small import checked_broadcast
 

@@ -19,7 +19,8 @@ Score:
     [-1, 0), lower is stranger.
 
 Flag: a row is an anomaly when its score is below the ``contamination``
-quantile of its group's scores (linear interpolation).
+quantile of its group's scores (linear interpolation, computed with a
+distributed running count rather than one buffer per group).
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from salesmart.operators.ordered import grouped_quantile
 from salesmart.operators.small import checked_broadcast
 
 EULER_GAMMA = 0.5772156649015329
@@ -221,16 +223,15 @@ def score_forest(
 
 
 def flag_anomalies(scored: DataFrame, contamination: float = 0.05, groups: Sequence[str] = ()) -> DataFrame:
-    """Adds ``is_anomaly``: score below the contamination quantile of its group.
+    """Adds ``is_anomaly``: score strictly below the contamination quantile of its group.
 
-    The quantile is exact with linear interpolation. One score per row of a
-    group is held in memory; groups here are days of a series, bounded by
-    the calendar.
+    The quantile is exact with linear interpolation between order
+    statistics, computed with a distributed running count.
     """
+    cut = grouped_quantile(scored, "score", contamination, groups).withColumnRenamed("quantile", "_cut")
     if groups:
-        cut = scored.groupBy(*groups).agg(F.percentile("score", F.lit(contamination)).alias("_cut"))
         out = scored.join(checked_broadcast(cut), list(groups), "left")
     else:
-        value = scored.agg(F.percentile("score", F.lit(contamination)).alias("_cut")).first()["_cut"]
-        out = scored.withColumn("_cut", F.lit(value).cast("double"))
+        value = cut.first()
+        out = scored.withColumn("_cut", F.lit(value["_cut"] if value else None).cast("double"))
     return out.withColumn("is_anomaly", F.coalesce(F.col("score") < F.col("_cut"), F.lit(False))).drop("_cut")

@@ -167,3 +167,41 @@ def cumulative_at_least(
     hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.sum(value).alias("_tie_sum"))
     cum = running_totals(hist, [F.col(value).desc()], {out: F.col("_tie_sum")}, partitions=partitions).drop("_tie_sum")
     return df.join(cum, value, "left")
+
+
+def grouped_quantile(
+    df: DataFrame, value: str, q: float, groups: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
+    """The ``q`` quantile of ``value`` per group, linearly interpolated between
+    the order statistics at floor(q(n-1)) and the next one (the usual
+    definition of a sample percentile). Nulls are ignored.
+
+    Values collapse into a histogram per group, one range shuffle counts
+    them, and only the two covering rows per group are kept, so no group's
+    values are ever held together in one buffer.
+    """
+    groups = list(groups)
+    hist = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    cum = running_totals(hist, [F.col(value).asc()], {"_upto": F.col("_n")}, partitions=partitions, partition_by=groups)
+    if groups:
+        sizes = hist.groupBy(*groups).agg(F.sum("_n").alias("_size"))
+        with_size = cum.join(checked_broadcast(sizes), groups)
+    else:
+        total = hist.agg(F.sum("_n")).first()[0]
+        with_size = cum.withColumn("_size", F.lit(total or 0).cast("bigint"))
+    pos = F.lit(float(q)) * (F.col("_size") - 1)
+    lo = F.floor(pos).cast("bigint")
+    hi = F.least(lo + 1, F.col("_size") - 1)
+    start = F.col("_upto") - F.col("_n")
+    covering = with_size.select(
+        *groups,
+        (pos - lo).alias("_frac"),
+        F.when((start <= lo) & (lo < F.col("_upto")), F.col(value)).alias("_lo"),
+        F.when((start <= hi) & (hi < F.col("_upto")), F.col(value)).alias("_hi"),
+    ).where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull())
+    picked = covering.groupBy(*groups).agg(
+        F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.max("_frac").alias("_frac")
+    )
+    return picked.select(
+        *groups, (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).cast("double").alias("quantile")
+    )

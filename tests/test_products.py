@@ -106,3 +106,20 @@ def test_running_totals_with_a_third_of_rows_tied(spark):
     want = df.select("id", "v", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
                      F.row_number().over(w).cast("bigint").alias("pos"))
     assert got.select("id", "v", "cum", "pos").exceptAll(want).count() == 0
+
+
+def test_grouped_quantile_matches_numpy(spark):
+    import numpy as np
+
+    from salesmart.operators.ordered import grouped_quantile
+
+    rng = np.random.default_rng(5)
+    rows = [(g, float(v)) for g in range(4) for v in np.round(rng.normal(0, 1, 50 + 30 * g), 2)]
+    rows += [(9, 1.0)] + [(8, 2.0)] * 7
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r.quantile for r in grouped_quantile(df, "v", 0.05, ["g"]).collect()}
+    for g in {r[0] for r in rows}:
+        vals = np.array([v for gg, v in rows if gg == g])
+        assert got[g] == pytest.approx(float(np.percentile(vals, 5)), abs=1e-12)
+    whole = grouped_quantile(df, "v", 0.05).first().quantile
+    assert whole == pytest.approx(float(np.percentile(np.array([v for _, v in rows]), 5)), abs=1e-12)

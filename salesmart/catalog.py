@@ -421,3 +421,13 @@ def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_realization(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
     return products.price_realization(star.sale_facts, star.products)
+
+
+def brand_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return products.brand_mix(star.sale_facts, star.products)
+
+
+def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return products.stock_cover(star.sale_facts, star.stock_snapshots)

@@ -421,3 +421,92 @@ SELECT category, year, CAST(COUNT(*) AS BIGINT) AS lines,
          AS realised_over_list
 FROM l GROUP BY category, year
 """
+
+
+def brand_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand and sale year: stored net revenue, its share of the year and
+    growth over the brand's previous year (null without a previous base).
+
+    Lines of unknown products and products without a brand form brand null.
+    """
+    y = F.year("sale_date").cast("int").alias("year")
+    per_product = sales.groupBy("product_id", y).agg(decimal_sum("net_revenue").alias("_net"))
+    brands = products.select("product_id", "brand")
+    per_brand = per_product.join(brands, "product_id", "left").groupBy("brand", "year").agg(F.sum("_net").alias("_net"))
+    year_total = F.sum("_net").over(Window.partitionBy("year"))
+    prev = per_brand.select(F.col("brand").alias("_pb"), (F.col("year") + 1).alias("_py"), F.col("_net").alias("_prev"))
+    joined = per_brand.join(prev, per_brand["brand"].eqNullSafe(prev["_pb"]) & (per_brand["year"] == prev["_py"]), "left")
+    previous = F.coalesce(F.col("_prev"), F.lit(0))
+    return joined.select(
+        "brand",
+        "year",
+        F.col("_net").cast("double").alias("net_revenue"),
+        safe_div("_net", year_total).alias("share"),
+        F.when(previous == 0, F.lit(None).cast("double"))
+        .otherwise((F.col("_net") - previous).cast("double") / previous.cast("double"))
+        .alias("growth"),
+    )
+
+
+BRAND_MIX_SQL = """
+WITH b AS (
+  SELECT p.brand, CAST(year(s.sale_date) AS INTEGER) AS year, COALESCE(SUM(s.net_revenue), 0) AS net
+  FROM sale_facts s LEFT JOIN products p ON s.product_id = p.product_id GROUP BY 1, 2
+)
+SELECT a.brand, a.year, CAST(a.net AS DOUBLE) AS net_revenue,
+       CASE WHEN SUM(a.net) OVER (PARTITION BY a.year) = 0 THEN 0.0
+            ELSE CAST(a.net AS DOUBLE) / CAST(SUM(a.net) OVER (PARTITION BY a.year) AS DOUBLE) END AS share,
+       CASE WHEN COALESCE(p.net, 0) = 0 THEN NULL ELSE CAST(a.net - p.net AS DOUBLE) / CAST(p.net AS DOUBLE) END AS growth
+FROM b a LEFT JOIN b p ON p.brand IS NOT DISTINCT FROM a.brand AND p.year = a.year - 1
+"""
+
+
+def stock_cover(sales: DataFrame, stock_snapshots: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per store and product at its latest snapshot: stock units, units sold in
+    the ``window_days`` days up to the snapshot date, and days of stock at that
+    pace (null when nothing sold).
+
+    Repeated snapshot rows of one (date, store, product) count once: the row
+    with the highest snapshot_id, the latest load.
+    """
+    latest = stock_snapshots.groupBy("store_id", "product_id").agg(
+        F.max_by(F.struct("snapshot_date", "snapshot_id", "stock_qty"), F.struct("snapshot_date", "snapshot_id")).alias("_s")
+    ).select("store_id", "product_id", F.col("_s.snapshot_date").alias("snapshot_date"),
+             F.col("_s.stock_qty").cast("bigint").alias("stock_qty"))
+    per_day = sales.groupBy("store_id", "product_id", "sale_date").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("_units")
+    )
+    days = per_day.select(
+        F.col("store_id").alias("_st"), F.col("product_id").alias("_pr"), "sale_date", "_units"
+    )
+    in_window = (
+        (latest["store_id"] == days["_st"])
+        & (latest["product_id"] == days["_pr"])
+        & days["sale_date"].between(F.date_sub(latest["snapshot_date"], window_days - 1), latest["snapshot_date"])
+    )
+    sold = latest.join(days, in_window, "left")
+    agg = sold.groupBy("store_id", "product_id", "snapshot_date", "stock_qty").agg(
+        F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units_sold")
+    )
+    rate = F.col("units_sold") / F.lit(float(window_days))
+    return agg.select(
+        "store_id", "product_id", "snapshot_date", "stock_qty", "units_sold",
+        F.when(F.col("units_sold") > 0, F.col("stock_qty") / rate).alias("days_of_stock"),
+    )
+
+
+STOCK_COVER_SQL = """
+WITH l AS (
+  SELECT store_id, product_id, arg_max(snapshot_date, (snapshot_date, snapshot_id)) AS d,
+         CAST(arg_max(stock_qty, (snapshot_date, snapshot_id)) AS BIGINT) AS q
+  FROM stock_snapshots GROUP BY 1, 2
+)
+SELECT l.store_id, l.product_id, l.d AS snapshot_date, l.q AS stock_qty,
+       CAST(COALESCE((SELECT SUM(s.quantity) FROM sale_facts s WHERE s.store_id = l.store_id AND s.product_id = l.product_id
+                      AND s.sale_date BETWEEN l.d - INTERVAL 89 DAY AND l.d), 0) AS BIGINT) AS units_sold,
+       CASE WHEN COALESCE((SELECT SUM(s.quantity) FROM sale_facts s WHERE s.store_id = l.store_id AND s.product_id = l.product_id
+                      AND s.sale_date BETWEEN l.d - INTERVAL 89 DAY AND l.d), 0) > 0
+            THEN l.q / ((SELECT SUM(s.quantity) FROM sale_facts s WHERE s.store_id = l.store_id AND s.product_id = l.product_id
+                      AND s.sale_date BETWEEN l.d - INTERVAL 89 DAY AND l.d) / 90.0) END AS days_of_stock
+FROM l
+"""

@@ -123,3 +123,8 @@ def test_grouped_quantile_matches_numpy(spark):
         assert got[g] == pytest.approx(float(np.percentile(vals, 5)), abs=1e-12)
     whole = grouped_quantile(df, "v", 0.05).first().quantile
     assert whole == pytest.approx(float(np.percentile(np.array([v for _, v in rows]), 5)), abs=1e-12)
+
+
+def test_brand_mix_and_stock_cover(spark, odd):
+    assert_same(catalog.brand_mix(spark, odd), odd, P.BRAND_MIX_SQL)
+    assert_same(catalog.stock_cover(spark, odd), odd, P.STOCK_COVER_SQL)

@@ -1,6 +1,6 @@
 """Business labels and the rules that assign them.
 
-The label texts are part of the reports' contract with their readers
+The label texts are what report readers see and filter on
 (dashboards filter on them), so they are kept exactly as published,
 Portuguese included.
 """

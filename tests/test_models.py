@@ -1,4 +1,4 @@
-"""Models: planted structure is recovered, contracts' checks hold, round trips are exact."""
+"""Models: planted structure is recovered, flag counts and orderings hold, round trips are exact."""
 
 from __future__ import annotations
 

@@ -1,8 +1,7 @@
 """Business labels and the rules that assign them.
 
-The label texts are what report readers see and filter on
-(dashboards filter on them), so they are kept exactly as published,
-Portuguese included.
+The label texts are what report readers see and what dashboards filter
+on, so they are kept exactly as published, Portuguese included.
 """
 
 from __future__ import annotations

@@ -190,7 +190,7 @@ def score_forest(
     features: Sequence[str],
     key: Sequence[str],
     groups: Sequence[str] = (),
-    max_tree_rows: int = 200_000,
+    max_tree_rows: int = 5_000,
 ) -> DataFrame:
     """Adds ``score`` (-2^(-E[h]/c(psi)), lower is stranger) to every row."""
     gid = F.xxhash64(*[F.col(g) for g in groups]) if groups else F.lit(0).cast("long")
@@ -198,6 +198,9 @@ def score_forest(
     rows = df.withColumn(GROUP, gid).withColumn("_x", F.array(*[F.col(f).cast("double") for f in features]))
     max_depth = trees.agg(F.max(F.ceil(F.log2(F.greatest(F.col("psi"), F.lit(2)))))).first()[0]
     steps = int(max_depth or 1)
+    # A tree row holds at most 2 x max_samples - 1 nodes (about 14 kB at 256
+    # samples), so 5,000 trees (50 groups of 100) broadcast as about 70 MB;
+    # larger forests are joined by group instead.
     walked = rows.select(*ids, GROUP, "_x").join(checked_broadcast(trees, max_tree_rows), GROUP)
     # The walk is unrolled into one expression per level (at most
     # ceil(log2(max_samples)) levels), which whole-stage codegen compiles.

@@ -339,7 +339,7 @@ FROM stores st LEFT JOIN s ON st.store_id = s.store_id
 
 UNKNOWN_PRODUCT = "unknown_product"
 # Product ids up to this many are broadcast to the deduplicated lines (8 bytes each).
-KNOWN_PRODUCTS_BROADCAST_ROWS = 5_000_000
+KNOWN_PRODUCTS_BROADCAST_ROWS = 2_000_000
 ZERO_QUANTITY = "zero_quantity"
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.materialize import materialize
+from salesmart.operators.small import checked_broadcast
 from salesmart.plans import customers as C
 from salesmart.plans import models as Mo
 from salesmart.plans import products as P
@@ -173,7 +174,7 @@ def monthly_sales_incremental(
         touched = materialize(touched)
         loaded = sales.where(loaded_us <= F.lit(cut_us))
         in_touched = loaded.join(
-            F.broadcast(touched.select(F.make_date("year", "month", F.lit(1)).alias("_m"))),
+            checked_broadcast(touched.select(F.make_date("year", "month", F.lit(1)).alias("_m"))),
             F.trunc("sale_date", "month") == F.col("_m"),
             "left_semi",
         )

@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.small import checked_broadcast
+
 COMMITS = "_commits"
 DATA = "data"
 SNAPSHOTS = "snapshots"
@@ -98,7 +100,8 @@ def read_committed(spark: SparkSession, table: str, schema=None) -> DataFrame:
         if _missing(exc) and schema is not None:
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
         raise
-    rows = rows.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    # One small row per committed batch; checked, since a long-lived stream has many.
+    rows = rows.join(checked_broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
     if snap is None:
         return rows
     upto, snap_path = snap

@@ -381,8 +381,7 @@ def mart_export(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Export the marts twice to the same place, showing the second replaces the first."""
     out = out_dir or run_dir(spark, "export")
     facts = read_star(spark, base_dir).sale_facts
-    jobs.mart_export(spark, facts, out)
-    return jobs.mart_export(spark, facts, out)
+    return jobs.mart_export(spark, facts, out, times=2)
 
 
 def load_time_cutoffs(facts: DataFrame, runs: int = 3) -> list[dt.datetime]:

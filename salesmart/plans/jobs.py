@@ -95,10 +95,13 @@ def etl_job(spark: SparkSession, base_dir: str, out_dir: str, as_of=C.DEFAULT_AS
     return _report(spark, counts)
 
 
-def mart_export(spark: SparkSession, sales: DataFrame, out_dir: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+def mart_export(
+    spark: SparkSession, sales: DataFrame, out_dir: str, as_of=C.DEFAULT_AS_OF, times: int = 1
+) -> DataFrame:
     """Export the monthly, RFM and ABC marts as headed CSV and as Parquet, each
     export replacing the earlier one at its place, and count the rows read
-    back from the export just made."""
+    back from the export just made. ``times`` repeats each export (the marts
+    are computed once), the last one being current."""
     marts = {
         "monthly_sales": S.monthly_sales(sales),
         "rfm_customers": C.rfm_customers(sales, as_of),
@@ -109,7 +112,8 @@ def mart_export(spark: SparkSession, sales: DataFrame, out_dir: str, as_of=C.DEF
         df = materialize(df)
         for fmt in ("csv", "parquet"):
             place = os.path.join(out_dir, fmt, name)
-            _step(f"export {name} as {fmt}", lambda: export_mart(df, place, fmt))
+            for _ in range(max(1, times)):
+                _step(f"export {name} as {fmt}", lambda: export_mart(df, place, fmt))
             back = read_export(spark, place, df.schema, fmt)
             rows.append((name, fmt, _step(f"read back {name} {fmt}", back.count)))
     return spark.createDataFrame(rows, "mart string, file_format string, row_count bigint")

@@ -430,3 +430,7 @@ def brand_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
     return products.stock_cover(star.sale_facts, star.stock_snapshots)
+
+
+def basket_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.basket_size(read_star(spark, base_dir).sale_facts)

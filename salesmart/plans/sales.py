@@ -23,6 +23,8 @@ from salesmart.functions.expr import (
     weekday_monday0,
 )
 from salesmart.functions.params import check_limit, parse_date
+from salesmart.operators.materialize import materialize
+from salesmart.operators.ordered import grouped_quantile
 from salesmart.operators.small import checked_broadcast
 
 SALE_COLUMNS = [
@@ -388,3 +390,46 @@ SELECT sale_id, line_no, sale_date, recorded_at, customer_id, product_id, seller
 FROM first
 WHERE product_id IN (SELECT product_id FROM products) AND quantity <> 0
 """
+
+
+def basket_size(sales: DataFrame) -> DataFrame:
+    """Per sale month and store: receipts, and lines and units per receipt
+    (mean, median and 90th percentile, linearly interpolated).
+
+    A line counts once however often it was loaded (copies agree in every
+    column but the load time). Quantiles come from a distributed running
+    count per (month, store), so no group's receipts sit in one buffer.
+    """
+    lines = sales.groupBy("sale_id", "line_no").agg(
+        F.max("sale_date").alias("sale_date"), F.max("store_id").alias("store_id"), F.max("quantity").alias("quantity")
+    )
+    receipts = lines.groupBy("sale_id").agg(
+        F.year(F.max("sale_date")).cast("int").alias("year"),
+        F.month(F.max("sale_date")).cast("int").alias("month"),
+        F.max("store_id").alias("store_id"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+    )
+    receipts = materialize(receipts)
+    keys = ["year", "month", "store_id"]
+    means = receipts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.avg("lines").alias("mean_lines"),
+        F.avg("units").alias("mean_units"),
+    )
+    median = grouped_quantile(receipts, "lines", 0.5, keys).withColumnRenamed("quantile", "median_lines")
+    p90 = grouped_quantile(receipts, "lines", 0.9, keys).withColumnRenamed("quantile", "p90_lines")
+    return means.join(median, keys).join(p90, keys).select(
+        *keys, "receipts", "mean_lines", "median_lines", "p90_lines", "mean_units"
+    )
+
+
+BASKET_SIZE_SQL = """
+WITH l AS (SELECT sale_id, line_no, MAX(sale_date) AS d, MAX(store_id) AS store_id, MAX(quantity) AS q
+           FROM sale_facts GROUP BY 1, 2),
+r AS (SELECT sale_id, CAST(year(MAX(d)) AS INTEGER) AS year, CAST(month(MAX(d)) AS INTEGER) AS month,
+             MAX(store_id) AS store_id, COUNT(*) AS lines, SUM(q) AS units FROM l GROUP BY 1)
+SELECT year, month, store_id, CAST(COUNT(*) AS BIGINT) AS receipts, AVG(lines) AS mean_lines,
+       quantile_cont(lines, 0.5) AS median_lines, quantile_cont(lines, 0.9) AS p90_lines, AVG(units) AS mean_units
+FROM r GROUP BY 1, 2, 3
+"""

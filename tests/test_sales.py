@@ -152,3 +152,7 @@ def test_sales_clean_with_one_line_copied_many_times(spark):
     assert len(clean) == 1 and clean[0].recorded_at == base
     reasons = {r.sale_id: r.reason for r in S.sales_quarantine(sales, products).collect()}
     assert reasons == {2: S.UNKNOWN_PRODUCT, 3: S.ZERO_QUANTITY}
+
+
+def test_basket_size(spark, odd):
+    assert_same(catalog.basket_size(spark, odd), odd, S.BASKET_SIZE_SQL)

@@ -169,16 +169,16 @@ def cumulative_at_least(
     return df.join(cum, value, "left")
 
 
-def grouped_quantile(
-    df: DataFrame, value: str, q: float, groups: Sequence[str] = (), partitions: int | None = None
+def grouped_quantiles(
+    df: DataFrame, value: str, qs: dict[str, float], groups: Sequence[str] = (), partitions: int | None = None
 ) -> DataFrame:
-    """The ``q`` quantile of ``value`` per group, linearly interpolated between
-    the order statistics at floor(q(n-1)) and the next one (the usual
-    definition of a sample percentile). Nulls are ignored.
+    """Quantiles of ``value`` per group (``qs`` maps an output column to q),
+    each linearly interpolated between the order statistics at floor(q(n-1))
+    and the next one (the usual sample percentile). Nulls are ignored.
 
     Values collapse into a histogram per group, one range shuffle counts
-    them, and only the two covering rows per group are kept, so no group's
-    values are ever held together in one buffer.
+    them for every q at once, and only the covering rows per group are
+    kept, so no group's values are ever held together in one buffer.
     """
     groups = list(groups)
     hist = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -189,19 +189,30 @@ def grouped_quantile(
     else:
         total = hist.agg(F.sum("_n")).first()[0]
         with_size = cum.withColumn("_size", F.lit(total or 0).cast("bigint"))
-    pos = F.lit(float(q)) * (F.col("_size") - 1)
-    lo = F.floor(pos).cast("bigint")
-    hi = F.least(lo + 1, F.col("_size") - 1)
     start = F.col("_upto") - F.col("_n")
-    covering = with_size.select(
-        *groups,
-        (pos - lo).alias("_frac"),
-        F.when((start <= lo) & (lo < F.col("_upto")), F.col(value)).alias("_lo"),
-        F.when((start <= hi) & (hi < F.col("_upto")), F.col(value)).alias("_hi"),
-    ).where(F.col("_lo").isNotNull() | F.col("_hi").isNotNull())
-    picked = covering.groupBy(*groups).agg(
-        F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi"), F.max("_frac").alias("_frac")
-    )
-    return picked.select(
-        *groups, (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).cast("double").alias("quantile")
-    )
+    cols, keep, aggs, outs = [], None, [], []
+    for i, (name, q) in enumerate(qs.items()):
+        pos = F.lit(float(q)) * (F.col("_size") - 1)
+        lo = F.floor(pos).cast("bigint")
+        hi = F.least(lo + 1, F.col("_size") - 1)
+        cols += [
+            (pos - lo).alias(f"_f{i}"),
+            F.when((start <= lo) & (lo < F.col("_upto")), F.col(value)).alias(f"_lo{i}"),
+            F.when((start <= hi) & (hi < F.col("_upto")), F.col(value)).alias(f"_hi{i}"),
+        ]
+        covers = F.col(f"_lo{i}").isNotNull() | F.col(f"_hi{i}").isNotNull()
+        keep = covers if keep is None else keep | covers
+        aggs += [F.max(f"_lo{i}").alias(f"_lo{i}"), F.max(f"_hi{i}").alias(f"_hi{i}"), F.max(f"_f{i}").alias(f"_f{i}")]
+        outs.append(
+            (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).cast("double").alias(name)
+        )
+    covering = with_size.select(*groups, *cols).where(keep)
+    picked = covering.groupBy(*groups).agg(*aggs)
+    return picked.select(*groups, *outs)
+
+
+def grouped_quantile(
+    df: DataFrame, value: str, q: float, groups: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
+    """The ``q`` quantile of ``value`` per group, as column ``quantile``."""
+    return grouped_quantiles(df, value, {"quantile": q}, groups, partitions)

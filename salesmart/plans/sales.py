@@ -24,7 +24,7 @@ from salesmart.functions.expr import (
 )
 from salesmart.functions.params import check_limit, parse_date
 from salesmart.operators.materialize import materialize
-from salesmart.operators.ordered import grouped_quantile
+from salesmart.operators.ordered import grouped_quantiles
 from salesmart.operators.small import checked_broadcast
 
 SALE_COLUMNS = [
@@ -417,9 +417,8 @@ def basket_size(sales: DataFrame) -> DataFrame:
         F.avg("lines").alias("mean_lines"),
         F.avg("units").alias("mean_units"),
     )
-    median = grouped_quantile(receipts, "lines", 0.5, keys).withColumnRenamed("quantile", "median_lines")
-    p90 = grouped_quantile(receipts, "lines", 0.9, keys).withColumnRenamed("quantile", "p90_lines")
-    return means.join(median, keys).join(p90, keys).select(
+    spread = grouped_quantiles(receipts, "lines", {"median_lines": 0.5, "p90_lines": 0.9}, keys)
+    return means.join(spread, keys).select(
         *keys, "receipts", "mean_lines", "median_lines", "p90_lines", "mean_units"
     )
 

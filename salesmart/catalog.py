@@ -434,3 +434,8 @@ def stock_cover(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def basket_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.basket_size(read_star(spark, base_dir).sale_facts)
+
+
+def seller_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return measures.seller_mix(star.sale_facts, star.sellers, star.products)

@@ -190,3 +190,7 @@ def test_measures_by_matches_sql(spark, odd):
         where={"calendar_days.year": 2023, "sale_facts.quantity": [1, 2, 3]},
     )
     assert_same(got, odd, MEASURES_GRID_SQL)
+
+
+def test_seller_mix(spark, odd):
+    assert_same(catalog.seller_mix(spark, odd), odd, M.SELLER_MIX_SQL)

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.columns import let
+
 #: Least score of a reported span.
 LEAST_SCORE = 0.5
 #: Characters on either side of a span in which context words count, and what one adds to the score.
@@ -33,23 +35,21 @@ def _digits(match: Column) -> Column:
 def luhn(digits: Column) -> Column:
     """True if a string of digits passes the Luhn check of payment cards."""
 
-    def add(total: Column, i: Column) -> Column:
-        d = F.substring(F.reverse(digits), i, 1).cast("int") * F.when(i % 2 == 0, 2).otherwise(1)
-        return total + F.when(d > 9, d - 9).otherwise(d)
+    def total(backwards: Column) -> Column:
+        doubled = F.transform(F.split(backwards, ""), lambda d, i: d.cast("int") * (1 + i % 2))
+        return F.aggregate(doubled, F.lit(0), lambda n, d: n + F.when(d > 9, d - 9).otherwise(d))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
+    return let(F.reverse(digits), total) % 10 == 0
 
 
 def mod97(iban: Column) -> Column:
     """True if an account number passes the ISO 7064 check: 1 modulo 97, with letters as 10 to 35."""
-    compact = F.regexp_replace(iban, " ", "")
-    moved = F.concat(F.substr(compact, F.lit(5)), F.substring(compact, 1, 4))
+    moved = F.regexp_replace(F.regexp_replace(iban, " ", ""), "^(.{4})(.*)$", "$2$1")
 
-    def add(rest: Column, i: Column) -> Column:
-        c = F.ascii(F.substring(moved, i, 1))
+    def add(rest: Column, c: Column) -> Column:
         return F.when(c >= 65, (rest * 100 + c - 55) % 97).otherwise((rest * 10 + c - 48) % 97)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(compact)), F.lit(0), add) == 1
+    return F.aggregate(F.transform(F.split(moved, ""), F.ascii), F.lit(0), add) == 1
 
 
 #: In the order in which spans of equal start are listed. The first four need no context.
@@ -64,33 +64,35 @@ KINDS = (
 
 
 def _confirmed(kind: str, match: Column) -> Column:
-    digits = _digits(match)
     if kind == "ip":  # compared as text first: a part may have any number of digits
         return F.forall(F.split(match, r"\."), lambda p: F.regexp_replace(p, "^0+(?=.)", "").rlike("^([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     if kind == "card":
-        return F.when(F.length(digits).between(14, 19), luhn(digits)).otherwise(False)
+        return let(_digits(match), lambda digits: F.when(F.length(digits).between(14, 19), luhn(digits)).otherwise(False))
     if kind == "phone":
-        return F.length(digits).between(10, 15)
+        return F.length(_digits(match)).between(10, 15)
     return mod97(match) if kind == "iban" else F.lit(True)
 
 
 def _spans(text: Column, order: int, kind: Kind) -> Column:
     """Confirmed matches of one kind as (start, order, end, kind, score), from the matches and the text between them."""
-    hits, between = F.regexp_extract_all(text, F.lit(kind.pattern), 0), F.split(text, kind.pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,hit:string,near:string>>")
 
-    def place(acc: Column, i: Column) -> Column:
-        before, hit = F.get(between, i), F.get(hits, i)
-        start = acc["at"] + F.length(before)
-        end = start + F.length(hit)
-        near = F.lower(F.concat_ws(" ", F.substring(before, -NEARBY, NEARBY), F.substring(F.get(between, i + 1), 1, NEARBY)))
-        span = F.struct(start.alias("start"), end.alias("end"), hit.alias("hit"), near.alias("near"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+    def placed(found: Column) -> Column:
+        hits, between = found["hits"], found["between"]
+
+        def place(acc: Column, i: Column) -> Column:
+            start = acc["at"] + F.length(between[i])
+            end = start + F.length(hits[i])
+            near = F.lower(F.concat_ws(" ", F.substring(between[i], -NEARBY, NEARBY), F.substring(between[i + 1], 1, NEARBY)))
+            span = F.struct(start.alias("start"), end.alias("end"), hits[i].alias("hit"), near.alias("near"))
+            return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+
+        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return F.when(F.size(hits) > 0, F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, place)["spans"]).otherwise(none)
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    placed = F.when(F.size(hits) > 0, F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, place)["spans"]).otherwise(none)
+    found = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("hits"), F.split(text, kind.pattern, -1).alias("between"))
     scored = F.transform(
-        F.filter(placed, lambda s: _confirmed(kind.name, s["hit"])),
+        F.filter(let(found, placed), lambda s: _confirmed(kind.name, s["hit"])),
         lambda s: F.struct(
             s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind.name).alias("kind"),
             F.least(F.lit(1.0), kind.score + F.when(s["near"].rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)).alias("score"),

@@ -70,19 +70,19 @@ def shard_of(key: Column, tree: Tree) -> Column:
 def shard_documents(docs: DataFrame, tree: Tree = Tree(), id_col: str = "doc_id") -> DataFrame:
     """``docs`` with ``shard``, its ``slot`` there and ``grown_shard``, the shard if one more is added.
 
-    Slots count from 0 without gaps in each shard, in an order that is random
-    to the id. Input columns of these names give way. Rows of equal id share
-    a shard and have neighbouring slots; so do rows without an id.
+    Slots count from 0 without gaps in each shard, in random order, so copies
+    of a document are spread over it. Input columns of these names give way.
+    Rows of equal id share a shard; so do rows without an id.
     """
     key = F.col(id_col)
-    rows = packed(docs, id=key, shard=shard_of(key, tree), grown=shard_of(key, tree.grown()))
-    # Each shard is numbered in blocks of ids, so that no task needs a whole shard.
+    rows = packed(docs, shard=shard_of(key, tree), grown=shard_of(key, tree.grown()), spread=F.xxhash64(F.monotonically_increasing_id()))
+    # Each shard is numbered in random blocks of rows, so that no task needs a whole shard.
     counted = materialize(rows)
     blocks = -(-counted.count() // BLOCK_ROWS)
-    counted = counted.withColumn("block", F.pmod(F.xxhash64("id", F.lit("slot")), F.lit(max(1, blocks))))
+    counted = counted.withColumn("block", F.pmod("spread", F.lit(max(1, blocks))))
     sizes = counted.groupBy("shard", "block").count()
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("shard", "block").orderBy("id")
+    inside = Window.partitionBy("shard", "block").orderBy("spread")
     placed = counted.withColumn("place", F.row_number().over(inside) - 1).join(checked_broadcast(offsets), ["shard", "block"])
     return unpacked(placed.withColumn("slot", F.col("offset") + F.col("place")), docs.columns, shard="shard", slot="slot", grown_shard="grown")

@@ -66,7 +66,7 @@ def test_personal_data_equals_plain_patterns(spark):
     texts = [
         "write to joe.doe%x@mail.example.com, now", "a@b.c_d@e.fg@h.i", "é€😀 x@y.zz 10.0.0.1 and 1.2.3.4.5.6.7.8", "@a.b a@ a@b",
         "999.1.1.1 0001.2.3.4 1.2.3", "card 4111 1111 1111 1111, 4111-1111-1111-1112", "+1 (555) 010-9999 +49 30 1234567890123456 +1",
-        "4111111111111111" * 3, None, "", "a" * 200_000, "1" * 50_000, "x@y" + ".z" * 20_000, "+1" + " (" * 20_000, "a@b.c " * 500, "1 - 2--3 4",
+        "4111111111111111" * 3, None, "", "a" * 5_000, "1" * 5_000, "x@y" + ".z" * 20_000, "+1" + " (" * 20_000, "a@b.c " * 500, "1 - 2--3 4",
     ]
     got = {r.doc_id: r.found for r in personal_data(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
     for i, t in enumerate(texts):

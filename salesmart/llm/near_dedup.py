@@ -1,17 +1,20 @@
 """Near duplicates by consistent weighted sampling over TF-IDF shingles.
 
 A document is its set of runs of five words, weighted by 1 + log(count) times
-the run's inverse document frequency, so passages that many documents share
-count little. Improved consistent weighted sampling draws samples that two
+an inverse document frequency that goes from 1 (in every document) to 2 (in
+one), so passages that many documents share count less, yet the copies in a
+large group stay as alike as those in a small one. Improved consistent weighted sampling draws samples that two
 documents share with a chance equal to their weighted Jaccard similarity;
 bands of samples make buckets of candidates, and each link between
 candidates is verified by the exact weighted similarity of the whole texts.
 
 A bucket of n documents is not expanded into its pairs. Its members are
-first compared with one centre. Only members that are still in different
-groups after that are compared with each other, so no link that could join
-two groups is left out and a bucket of thousands of copies costs one
-comparison a member.
+compared with one centre, and where that leaves several groups, with the
+member that has least text of its own. What no other text has also bounds a
+text's similarity to any other. Only members whose bounds allow a link
+between different groups are then compared with each other, so no link that
+could join two groups is left out, and a bucket of thousands of copies costs
+about two comparisons a member.
 """
 
 from __future__ import annotations
@@ -35,8 +38,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
 #: Document frequencies are counted by hashed cell, so their table has a fixed size at any scale.
 CELL_BITS = 18
-#: Least inverse document frequency, of runs that every document has.
-LEAST_IDF = 0.1
 #: Shingles sampled together.
 CHUNK = 1 << 16
 
@@ -82,7 +83,8 @@ def _inverse_frequencies(shingled: DataFrame) -> np.ndarray:
     counted = shingled.select("shingles").mapInArrow(count, "cell long, docs long").groupBy("cell").agg(F.sum("docs").alias("docs")).toArrow()
     docs = np.zeros(1 << CELL_BITS)
     docs[counted.column("cell").to_numpy()] = counted.column("docs").to_numpy()
-    return np.maximum(np.log((shingled.count() + 1) / (docs + 1)), LEAST_IDF).astype(np.float32)
+    everything = np.log(shingled.count() + 2)
+    return (2 - np.log(docs + 1) / everything).astype(np.float32)
 
 
 def weighted_set(shingles: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +122,16 @@ class Sampler:
         self.gamma = _gamma_table()
         self.log_gamma = np.log(self.gamma)
 
-    def bands(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """One row of ``BANDS`` bucket numbers for each document; every document must have a shingle."""
+    def bands(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row of ``BANDS`` bucket numbers for each document, and its total weight; every document must have a shingle."""
         first = np.append(True, shingles[1:] != shingles[:-1])
         first[bounds[:-1]] = True
         at = np.flatnonzero(first)
         counts = np.diff(np.append(at, len(shingles)))
         kept = shingles[at].astype(np.uint64)
         starts = np.searchsorted(at, bounds[:-1])
-        log_weight = np.log(self.idf[kept >> np.uint64(32 - CELL_BITS)] * (1 + np.log(counts, dtype=np.float32)))
+        weight = self.idf[kept >> np.uint64(32 - CELL_BITS)] * (1 + np.log(counts, dtype=np.float32))
+        log_weight = np.log(weight)
         out = np.empty((len(starts), BANDS), np.uint64)
         low = np.uint64(0xFFFF)
         for band in range(BANDS):
@@ -147,11 +150,11 @@ class Sampler:
                 key = ((least + np.float32(256)).view(np.uint32).astype(np.uint64) << np.uint64(32)) | name
                 bucket = mix(bucket ^ (np.minimum.reduceat(key, starts) & np.uint64(0xFFFFFFFF)))
             out[:, band] = bucket
-        return out
+        return out, np.add.reduceat(weight, starts, dtype=np.float64)
 
 
 def _buckets(shingled: DataFrame, idf) -> DataFrame:
-    """Each different text's ``digest`` with its ``buckets``."""
+    """Each different text's ``digest`` with its ``buckets`` and total ``weight``."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(idf.value)
@@ -160,13 +163,13 @@ def _buckets(shingled: DataFrame, idf) -> DataFrame:
             lo = 0
             while lo < len(batch):
                 hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + CHUNK, "right")) - 1)
-                found = sampler.bands(shingles[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo])
+                found, weights = sampler.bands(shingles[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo])
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(found.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists], ["digest", "buckets"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists, pa.array(weights)], ["digest", "buckets", "weight"])
                 lo = hi
 
-    sampled = shingled.filter("digest is not null").select("digest", "shingles").mapInArrow(sample, "digest binary, buckets array<long>")
-    return sampled.groupBy("digest").agg(F.first("buckets").alias("buckets"))
+    sampled = shingled.filter("digest is not null").select("digest", "shingles").mapInArrow(sample, "digest binary, buckets array<long>, weight double")
+    return sampled.groupBy("digest").agg(F.first("buckets").alias("buckets"), F.first("weight").alias("weight"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
@@ -182,6 +185,49 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
     return both.select("a", "b", "a_set", "b_set").mapInArrow(verify, "a binary, b binary")
 
 
+def _own_weights(texts: DataFrame, idf) -> DataFrame:
+    """By ``digest``, the weight ``own`` of the shingles that no other of ``texts`` has, where there are any."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for digest, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
+                kept, weights = weighted_set(np.frombuffer(shingles.as_buffer(), "<u4"), idf.value)
+                yield pa.RecordBatch.from_arrays([pa.array([digest] * len(kept), pa.binary()), pa.array(kept.astype(np.int64)), pa.array(weights.astype(np.float64))], ["digest", "shingle", "weight"])
+
+    weighed = texts.select("digest", "shingles").mapInArrow(weigh, "digest binary, shingle long, weight double")
+    alone = weighed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("digest").alias("digest"), F.min("weight").alias("weight")).filter("n = 1")
+    return alone.groupBy("digest").agg(F.sum("weight").alias("own"))
+
+
+def _in_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold texts of several groups, with their group's ``root``."""
+    groups = components(links)
+    grouped = materialize(members.join(groups, F.col("digest") == F.col("node"), "left").select(members.columns + [F.coalesce("root", "digest").alias("root")]))
+    several = grouped.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most")
+    return grouped.join(several.select("bucket"), "bucket", "left_semi")
+
+
+def _open_pairs(apart: DataFrame) -> DataFrame:
+    """Pairs of a bucket's members in different groups whose similarity may reach ``SIMILARITY``.
+
+    Two texts share at most what the one with less has in common with any
+    other, which bounds their similarity. Against the lightest text of the
+    bucket this bound settles most members before any pair is made, and the
+    group of the bucket's centre needs no pairs within itself.
+    """
+    common = F.col("weight") - F.col("own")
+    lightest = apart.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.min(F.struct("own", "root")).alias("centre"))
+    alive = apart.join(lightest, "bucket").filter(common >= SIMILARITY * (F.col("weight") + F.greatest(F.least("lightest", "weight"), common) - common) - 1e-3)
+    alive = materialize(alive.select("bucket", "digest", "root", "weight", common.alias("common"), (F.col("root") != F.col("centre.root")).alias("outside")))
+    a = alive.filter("outside").select("bucket", *(F.col(c).alias(f"a_{c}") for c in ("digest", "root", "weight", "common")))
+    b = alive.select("bucket", "outside", *(F.col(c).alias(f"b_{c}") for c in ("digest", "root", "weight", "common")))
+    most = F.least("a_common", "b_common")
+    possible = (F.col("a_root") != F.col("b_root")) & (~F.col("outside") | (F.col("a_digest") < F.col("b_digest")))
+    possible &= most >= SIMILARITY * (F.col("a_weight") + F.col("b_weight") - most) - 1e-3
+    pairs = a.join(b, (a["bucket"] == b["bucket"]) & possible)
+    return pairs.select(F.least("a_digest", "b_digest").alias("a"), F.greatest("a_digest", "b_digest").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs`` with its group of near duplicates.
 
@@ -196,26 +242,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shingled = materialize(_shingles(rows))
     idf = spark.sparkContext.broadcast(_inverse_frequencies(shingled))
     texts = materialize(_buckets(shingled, idf))
-    members = texts.select("digest", F.explode("buckets").alias("bucket"))
+    members = texts.select("digest", "weight", F.explode("buckets").alias("bucket"))
 
     centres = members.groupBy("bucket").agg(F.min("digest").alias("centre"), F.count("*").alias("n")).filter("n > 1")
     shared = materialize(members.join(centres.select("bucket", "centre"), "bucket"))
-    stars = materialize(shared.filter("digest != centre").select(F.col("centre").alias("a"), F.col("digest").alias("b")).distinct())
+    stars = shared.filter("digest != centre").select(F.col("centre").alias("a"), F.col("digest").alias("b")).distinct()
 
     # One copy of the shingles of each text that any comparison needs.
     compared = checked_broadcast(shared.select("digest").distinct())
     needed = materialize(shingled.join(compared, "digest", "left_semi").groupBy("digest").agg(F.first("shingles").alias("shingles")))
     links = materialize(_verified(stars, needed, idf))
 
-    # Members of a bucket that are in different groups by now are compared with each other.
+    # Where a bucket still holds several groups, its members meet the one with least text of its own.
+    apart = _in_groups(shared.select("bucket", "digest", "weight"), links)
+    own = _own_weights(needed.join(apart.select("digest").distinct(), "digest", "left_semi"), idf)
+    apart = materialize(apart.drop("root").join(own, "digest", "left").fillna(0.0, "own"))
+    middles = apart.groupBy("bucket").agg(F.min(F.struct("own", "digest"))["digest"].alias("centre"))
+    stars = apart.join(middles, "bucket").filter("digest != centre").select(F.least("centre", "digest").alias("a"), F.greatest("centre", "digest").alias("b")).distinct()
+    links = materialize(links.unionAll(_verified(stars, needed, idf)))
+
+    # What may still link two groups is compared pair by pair.
+    links = links.unionAll(materialize(_verified(_open_pairs(_in_groups(apart, links)), needed, idf)))
     groups = components(links)
-    grouped = shared.join(groups, F.col("digest") == F.col("node"), "left").select("bucket", "digest", F.coalesce("root", "digest").alias("root"))
-    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("bucket")
-    apart = materialize(grouped.join(mixed, "bucket", "left_semi"))
-    left, right = apart.select("bucket", F.col("digest").alias("a"), F.col("root").alias("a_root")), apart.select("bucket", F.col("digest").alias("b"), F.col("root").alias("b_root"))
-    rest = left.join(right, "bucket").filter("a < b and a_root != b_root").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = materialize(_verified(rest, needed, idf))
-    groups = components(links.unionAll(more))
 
     every = shingled.select("id", "row", "digest").join(groups, F.col("digest") == F.col("node"), "left")
     every = materialize(every.select("id", "row", F.coalesce("root", "digest", F.col("row").cast("string").cast("binary")).alias("root")))

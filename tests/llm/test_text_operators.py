@@ -162,15 +162,33 @@ def test_samples_agree_as_often_as_texts_are_alike():
     b = np.sort(np.concatenate([a[:700], rnd.integers(0, 1 << 32, 150, dtype=np.uint32)]))
     same = near_dedup.similarity(a, b, idf)
     agreed = []
-    for shift in range(200):  # other hashes each time, with the same weights
-        x, y = ((v ^ np.uint32(shift)) for v in (a, b))
-        x, y = np.sort(x), np.sort(y)
-        bands = near_dedup.Sampler(idf).bands(np.concatenate([x, y]), np.array([0, len(x), len(x) + len(y)])) if shift % 10 == 0 else None
-        if bands is not None:
-            agreed.append((bands[0] == bands[1]).mean())
+    for other in range(20):  # other hashes of the same shingles, in cells of equal weight
+        x, y = (np.sort(v ^ np.uint32(other)) for v in (a, b))
+        bands, weights = near_dedup.Sampler(idf).bands(np.concatenate([x, y]), np.array([0, len(x), len(x) + len(y)]))
+        agreed.append((bands[0] == bands[1]).mean())
+        assert np.allclose(weights, [near_dedup.weighted_set(v, idf)[1].sum() for v in (x, y)], rtol=1e-4)
     assert abs(np.mean(agreed) - same**near_dedup.ROWS) < 0.12
 
 
+def test_no_link_of_a_large_group_is_lost(spark):
+    """Copies with more and more words of their own: groups are those of all pairs compared."""
+    rnd, base = random.Random(8), prose(600, 150).split()
+    texts = []
+    for i in range(120):
+        w = list(base)
+        for at in rnd.sample(range(150), i % 8):
+            w[at] = f"own{i}x{at}"
+        texts.append(" ".join(w))
+    docs = table(spark, texts)
+    got = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    sets = [{tuple(t.split()[j : j + 5]) for j in range(146)} for t in texts]
+    alike = [[len(a & b) / len(a | b) for b in sets] for a in sets]
+    for i, row in enumerate(alike):
+        assert all(got[i] == got[j] for j, s in enumerate(row) if s >= 0.87), i
+        if max(s for j, s in enumerate(row) if j != i and sets[i] != sets[j]) < 0.75:
+            assert [j for j in got if got[j] == got[i]] == [i]
+
+
 def test_components(spark):
     rnd = random.Random(5)
     pairs = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)] + [(rnd.randint(200, 400), rnd.randint(200, 400)) for _ in range(90)]

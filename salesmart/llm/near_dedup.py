@@ -207,24 +207,27 @@ def _in_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     return grouped.join(several.select("bucket"), "bucket", "left_semi")
 
 
-def _open_pairs(apart: DataFrame) -> DataFrame:
+def _open_pairs(apart: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of a bucket's members in different groups whose similarity may reach ``SIMILARITY``.
 
     Two texts share at most what the one with less has in common with any
     other, which bounds their similarity. Against the lightest text of the
     bucket this bound settles most members before any pair is made, and the
-    group of the bucket's centre needs no pairs within itself.
+    group of the bucket's centre needs no pairs within itself. A pair comes
+    from the first bucket that its texts share.
     """
     common = F.col("weight") - F.col("own")
     lightest = apart.groupBy("bucket").agg(F.min("weight").alias("lightest"), F.min(F.struct("own", "root")).alias("centre"))
     alive = apart.join(lightest, "bucket").filter(common >= SIMILARITY * (F.col("weight") + F.greatest(F.least("lightest", "weight"), common) - common) - 1e-3)
-    alive = materialize(alive.select("bucket", "digest", "root", "weight", common.alias("common"), (F.col("root") != F.col("centre.root")).alias("outside")))
-    a = alive.filter("outside").select("bucket", *(F.col(c).alias(f"a_{c}") for c in ("digest", "root", "weight", "common")))
-    b = alive.select("bucket", "outside", *(F.col(c).alias(f"b_{c}") for c in ("digest", "root", "weight", "common")))
+    alive = alive.select("bucket", "digest", "root", "weight", common.alias("common"), (F.col("root") != F.col("centre.root")).alias("outside"))
+    alive = materialize(alive.join(texts.select("digest", "buckets"), "digest"))
+    a = alive.filter("outside").select("bucket", *(F.col(c).alias(f"a_{c}") for c in ("digest", "root", "weight", "common", "buckets")))
+    b = alive.select("bucket", "outside", *(F.col(c).alias(f"b_{c}") for c in ("digest", "root", "weight", "common", "buckets")))
     most = F.least("a_common", "b_common")
     possible = (F.col("a_root") != F.col("b_root")) & (~F.col("outside") | (F.col("a_digest") < F.col("b_digest")))
     possible &= most >= SIMILARITY * (F.col("a_weight") + F.col("b_weight") - most) - 1e-3
-    pairs = a.join(b, (a["bucket"] == b["bucket"]) & possible)
+    first = F.array_min(F.array_intersect("a_buckets", "b_buckets")) == a["bucket"]
+    pairs = a.join(b, (a["bucket"] == b["bucket"]) & possible & first)
     return pairs.select(F.least("a_digest", "b_digest").alias("a"), F.greatest("a_digest", "b_digest").alias("b")).distinct()
 
 
@@ -262,7 +265,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(links.unionAll(_verified(stars, needed, idf)))
 
     # What may still link two groups is compared pair by pair.
-    links = links.unionAll(materialize(_verified(_open_pairs(_in_groups(apart, links)), needed, idf)))
+    links = links.unionAll(materialize(_verified(_open_pairs(_in_groups(apart, links), texts), needed, idf)))
     groups = components(links)
 
     every = shingled.select("id", "row", "digest").join(groups, F.col("digest") == F.col("node"), "left")

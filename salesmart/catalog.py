@@ -19,7 +19,8 @@ from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import shared_dir
 from salesmart.plans import customers, jobs, measures, models, periods, products, quality, sales, series
 from salesmart.plans.measures import measures_by as report_grid
-from salesmart.sources.star import read_star
+from salesmart.sources.sinks import read_mart, write_mart
+from salesmart.sources.star import read_star, table_path
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -29,6 +30,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def _written(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    """``mart`` written to a fresh folder of the shared one, as later readers see it."""
+    path = run_dir(spark, name)
+    write_mart(mart, path)
+    return read_mart(spark, path, mart.schema)
+
+
 def _latest_sale_date(star) -> dt.date:
     return star.sale_facts.agg(F.max("sale_date")).first()[0]
 
@@ -42,7 +50,7 @@ def _sale_date_bounds(star) -> tuple[dt.date, dt.date]:
 
 
 def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.monthly_sales(read_star(spark, base_dir).sale_facts)
+    return _written(spark, sales.monthly_sales(read_star(spark, base_dir).sale_facts), "monthly-sales")
 
 
 def kpis(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
@@ -64,7 +72,11 @@ def latest_months(spark: SparkSession, base_dir: str, year: int | None = None, l
 
 
 def enriched_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.enriched_sales(read_star(spark, base_dir).sale_facts)
+    """Writes the enriched fact by year and month, and returns it as written."""
+    facts, path = read_star(spark, base_dir).sale_facts, run_dir(spark, "enriched-sales")
+    jobs.write_enriched_sales(facts, path, table_path(base_dir, "sale_facts", "parquet"))
+    schema = sales.enriched_sales(facts).schema
+    return read_mart(spark, path, schema).select(schema.fieldNames())
 
 
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +112,7 @@ def sales_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 # Customers ------------------------------------------------------------------
 
 def rfm_customers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return customers.rfm_customers(read_star(spark, base_dir).sale_facts, as_of)
+    return _written(spark, customers.rfm_customers(read_star(spark, base_dir).sale_facts, as_of), "rfm-customers")
 
 
 def rfm_segment_counts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -172,7 +184,7 @@ def categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def abc_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return products.abc_products(read_star(spark, base_dir).sale_facts)
+    return _written(spark, products.abc_products(read_star(spark, base_dir).sale_facts), "abc-products")
 
 
 def abc_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,7 +320,7 @@ def daily_anomaly_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.anomaly_scores(read_star(spark, base_dir).sale_facts)
+    return _written(spark, models.anomaly_scores(read_star(spark, base_dir).sale_facts), "anomaly-scores")
 
 
 def top_anomalies(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
@@ -324,18 +336,20 @@ def store_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.store_anomaly_scores(read_star(spark, base_dir).sale_facts)
 
 
-def kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10) -> DataFrame:
-    assigned, _ = models.kmeans_segments(read_star(spark, base_dir).sale_facts, k, n_starts=n_starts)
-    return assigned
+def kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Saves the scaler and centres as one model, and returns the cluster table as written."""
+    assigned, model = models.kmeans_segments(read_star(spark, base_dir).sale_facts, k, as_of, n_starts)
+    model.write().save(run_dir(spark, "segment-model"))
+    return _written(spark, assigned, "customer-segments")
 
 
 def cluster_profiles(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10) -> DataFrame:
     return models.cluster_profiles(kmeans_segments(spark, base_dir, k, n_starts))
 
 
-def kmeans_elbow(spark: SparkSession, base_dir: str, n_starts: int = 3) -> DataFrame:
-    """Elbow curve for k = 2..10; three starts per k keep the 9 fits affordable."""
-    return models.kmeans_elbow(read_star(spark, base_dir).sale_facts, n_starts=n_starts)
+def kmeans_elbow(spark: SparkSession, base_dir: str, n_starts: int = 10, ks=range(2, 11)) -> DataFrame:
+    """Elbow curve over the numbers of clusters in ``ks``."""
+    return models.kmeans_elbow(read_star(spark, base_dir).sale_facts, ks, n_starts=n_starts)
 
 
 def segment_model_roundtrip(spark: SparkSession, base_dir: str, n_starts: int = 10) -> DataFrame:
@@ -349,8 +363,11 @@ def forecast_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, base_dir: str, horizon: int = models.HORIZON) -> DataFrame:
-    star = read_star(spark, base_dir)
-    return models.revenue_forecast(star.sale_facts, star.holidays, horizon)
+    """Saves the fitted model and forecasts with it as loaded again."""
+    star, path = read_star(spark, base_dir), run_dir(spark, "forecast-model")
+    models.save_forecast_model(models.forecast_fit(star.sale_facts, star.holidays), path)
+    loaded = models.load_forecast_model(spark, path)
+    return models.fc.forecast(loaded, horizon, holidays=models.holiday_table(star.holidays))
 
 
 def category_forecast(spark: SparkSession, base_dir: str, horizon: int = models.HORIZON) -> DataFrame:

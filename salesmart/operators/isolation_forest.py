@@ -3,12 +3,11 @@
 Fit:
   * every draw depends only on the seed and the row keys, never on
     partitioning or row order;
-  * a bounded pool per group (all rows when the group is small, otherwise
-    about ``2 x max_samples x n_trees`` rows chosen by a seeded hash)
-    goes to one ``applyInPandas`` call per group, which sorts it by key
-    and draws each tree's ``min(max_samples, n)`` rows without replacement
-    with a generator seeded by (seed, tree, group). A tree is stored as one
-    row of arrays.
+  * each tree takes the ``max_samples`` rows of its whole group with the
+    least of the draws hashed from seed, tree and row, so any row can enter
+    any tree at every group size. Rows with small draws only are sent to the
+    ``applyInPandas`` calls that build the trees, a block of trees each. A
+    tree is stored as one row of arrays.
 
 Score:
   * rows meet their group's trees in a join (the forest is broadcast when
@@ -119,23 +118,19 @@ def _build_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return feature, threshold, left, right, leaf_path
 
 
-def _forest_builder(features: Sequence[str], seed: int, n_trees: int, max_samples: int, block: int):
+def _forest_builder(features: Sequence[str], seed: int, max_samples: int):
     cols = list(features)
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Sorting by key makes the draw independent of partitioning and row order.
-        pdf = pdf.sort_values("_key", kind="stable").reset_index(drop=True)
         gid = int(pdf[GROUP].iloc[0])
-        first = int(pdf["_block"].iloc[0]) * block
-        x_all = pdf[cols].to_numpy(dtype=float)
-        n = x_all.shape[0]
-        psi = min(max_samples, n)
-        max_depth = int(math.ceil(math.log2(max(psi, 2))))
         out = {name: [] for name in TREE_SCHEMA.fieldNames()}
-        for tree_id in range(first, min(first + block, n_trees)):
+        for tree_id, drawn in pdf.groupby("_tree"):
+            # The least draws are the tree's rows, whatever the partitioning and row order.
+            x = drawn.sort_values(["_draw", "_key"])[cols].to_numpy(dtype=float)[:max_samples]
+            psi, tree_id = x.shape[0], int(tree_id)
+            max_depth = int(math.ceil(math.log2(max(psi, 2))))
             rng = np.random.default_rng([seed, tree_id, gid & 0xFFFFFFFF, (gid >> 32) & 0xFFFFFFFF])
-            rows = np.sort(rng.choice(n, size=psi, replace=False))
-            f, t, lft, rgt, lp = _build_tree(x_all[rows], rng, max_depth)
+            f, t, lft, rgt, lp = _build_tree(x, rng, max_depth)
             for name, value in (
                 (GROUP, gid), ("tree_id", tree_id), ("psi", psi), ("feature", f), ("threshold", t),
                 ("left", lft), ("right", rgt), ("leaf_path", lp),
@@ -169,19 +164,17 @@ def fit_forest(
         *[F.col(f).cast("double").alias(f) for f in features],
     )
     sizes = keyed.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_n"))
-    # A bounded pool per group: every row when the group is small, otherwise a
-    # seeded hash draw of about 2 x max_samples x n_trees rows. Each tree then
-    # draws its min(max_samples, n) rows from the pool without replacement.
-    pool_target = float(max_samples * n_trees * 2)
-    pool = keyed.join(checked_broadcast(sizes), GROUP).where(
-        _unit_hash(F.lit(seed), F.lit(-1), F.col("_key")) < F.least(F.lit(1.0), F.lit(pool_target) / F.col("_n"))
-    ).drop("_n")
-    # Trees are built in blocks so one group's forest spreads over several tasks;
-    # each block receives the whole (bounded) pool.
-    blocks = max(1, math.ceil(n_trees / trees_per_task))
-    spread = pool.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    builder = _forest_builder(features, seed, n_trees, max_samples, trees_per_task)
-    return spread.groupBy(GROUP, "_block").applyInPandas(builder, TREE_SCHEMA)
+    # Each tree takes the max_samples rows of its whole group with the least
+    # draws, hashed from row and tree. Only rows below a draw that leaves half
+    # as many again are sent, so a tree's task holds a bounded number of rows.
+    def draw(tree: Column) -> Column:
+        return _unit_hash(F.lit(seed), tree, F.col("_key"))
+
+    enough = F.lit(1.5 * max_samples) / F.col("_n")
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: draw(t) < enough)
+    drawn = keyed.join(checked_broadcast(sizes), GROUP).withColumn("_tree", F.explode(trees)).drop("_n")
+    drawn = drawn.withColumn("_draw", draw(F.col("_tree"))).withColumn("_block", F.floor(F.col("_tree") / trees_per_task))
+    return drawn.groupBy(GROUP, "_block").applyInPandas(_forest_builder(features, seed, max_samples), TREE_SCHEMA)
 
 
 def score_forest(

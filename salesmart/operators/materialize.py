@@ -6,13 +6,13 @@ checkpoint to the shared folder the session names in
 ``spark.checkpoint.dir``, which also cuts the lineage so a lost executor
 does not trigger a recomputation from the raw fact. On a cluster the
 folder must be configured (only a shared folder survives the loss of an
-executor); a local session without one gets a fresh folder of its own.
+executor); a local session without one gets a fresh folder in its warehouse.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
     """A folder every executor can read and write, for job outputs and models.
 
     It is the session's checkpoint folder. A local session without one gets
-    a fresh folder of its own, set as its checkpoint folder.
+    a fresh folder in its warehouse, set as its checkpoint folder.
     """
     current = checkpoint_dir(spark)
     if current:
         return current
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="salesmart-")
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.sparkContext.setCheckpointDir(os.path.join(warehouse, f"salesmart-{uuid.uuid4().hex}"))
     return spark.sparkContext.getCheckpointDir()
 
 

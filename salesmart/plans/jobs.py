@@ -164,19 +164,23 @@ def monthly_sales_incremental(
     done = _committed_runs(spark, state_dir)
     mart_path = done[-1]["mart"] if done else None
     last_cutoff = done[-1]["cutoff_us"] if done else None
-    loaded_us = F.unix_micros("recorded_at")
     for cutoff in cutoffs:
         cut_us = _micros(cutoff)
         if last_cutoff is not None and cut_us <= last_cutoff:
             continue
-        new_lines = sales.where(loaded_us <= F.lit(cut_us))
+        new_lines = sales.where(F.col("recorded_at") <= F.timestamp_micros(F.lit(cut_us)))
         if last_cutoff is not None:
-            new_lines = new_lines.where(loaded_us > F.lit(last_cutoff))
+            new_lines = new_lines.where(F.col("recorded_at") > F.timestamp_micros(F.lit(last_cutoff)))
         touched = new_lines.select(
             F.year("sale_date").cast("int").alias("year"), F.month("sale_date").cast("int").alias("month")
         ).distinct()
         touched = materialize(touched)
-        loaded = sales.where(loaded_us <= F.lit(cut_us))
+        # The span of the touched months reaches the scan; the join keeps the months themselves.
+        month = F.make_date("year", "month", F.lit(1))
+        first, last = touched.agg(F.min(month), F.max(F.last_day(month))).first()
+        loaded = sales.where(F.col("recorded_at") <= F.timestamp_micros(F.lit(cut_us)))
+        if first is not None:
+            loaded = loaded.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
         in_touched = loaded.join(
             checked_broadcast(touched.select(F.make_date("year", "month", F.lit(1)).alias("_m"))),
             F.trunc("sale_date", "month") == F.col("_m"),

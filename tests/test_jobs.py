@@ -141,3 +141,24 @@ def test_cli_reports_failure(spark, scratch_dir):
 
     args = ["etl", "--tables", os.path.join(scratch_dir, "missing"), "--out", os.path.join(scratch_dir, "o")]
     assert main(args, spark=spark) == 1
+
+
+def test_incremental_run_reads_only_new_loads_and_touched_months(spark, sf0001, scratch_dir, monkeypatch):
+    import datetime as dt
+
+    from salesmart.plans import jobs
+    from salesmart.sources.star import read_star
+
+    plans = []
+
+    def written(mart, *args, **kwargs):
+        plans.append(mart._jdf.queryExecution().executedPlan().toString())
+        return write(mart, *args, **kwargs)
+
+    write = jobs.write_mart
+    monkeypatch.setattr(jobs, "write_mart", written)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    cutoffs = [dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 3)]
+    jobs.monthly_sales_incremental(spark, read_star(spark, sf0001).sale_facts, scratch_dir + "/state", cutoffs)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThanOrEqual(recorded_at,2024-06-03" in plans[-1] and "GreaterThanOrEqual(sale_date," in plans[-1]

@@ -181,3 +181,13 @@ def test_models_run_on_odd_rows(spark, odd):
     assert {r.cluster for r in clusters} <= set(range(5))
     forecast = catalog.revenue_forecast(spark, odd).collect()
     assert len(forecast) == 90 and all(math.isfinite(r.yhat) for r in forecast)
+
+
+def test_cluster_centres_that_still_move_are_an_error(spark):
+    from salesmart.operators.kmeans import converged_assignment
+
+    rows = spark.createDataFrame([(float(x),) for x in range(20)], "x double")
+    with pytest.raises(RuntimeError):
+        converged_assignment(rows, ["x"], [[0.0], [1.0]], max_rounds=1)
+    centres, _ = converged_assignment(rows, ["x"], [[0.0], [1.0]])
+    assert sorted(c[0] for c in centres) == [4.5, 14.5]

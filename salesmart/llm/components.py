@@ -3,6 +3,7 @@
 In each round every node links its larger neighbours to its least one (large
 star), then its smaller neighbours and itself (small star). Rounds grow with
 the logarithm of a component's size and all work is joins and aggregates.
+A short edge table stays in one partition, where these need no shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.materialize import materialize
 
+#: Edges that one task joins and aggregates by itself.
+EDGES_AT_ONCE = 500_000
+
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Each node's neighbours (only the larger, or only the smaller ones and itself) linked to its least neighbour."""
@@ -29,8 +33,10 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Every node of ``edges`` (columns ``a``, ``b``) with ``root``, the least node of its component."""
     edges = materialize(edges.select("a", "b").filter("a != b").distinct())
-    state = None
+    short, state = edges.count() <= EDGES_AT_ONCE, None
     while True:
+        if short:
+            edges = edges.coalesce(1)
         edges = materialize(_star(_star(edges, large=True), large=False))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

@@ -189,7 +189,9 @@ def test_no_link_of_a_large_group_is_lost(spark):
             assert [j for j in got if got[j] == got[i]] == [i]
 
 
-def test_components(spark):
+@pytest.mark.parametrize("at_once", [500_000, 10])
+def test_components(spark, monkeypatch, at_once):
+    monkeypatch.setattr("salesmart.llm.components.EDGES_AT_ONCE", at_once)
     rnd = random.Random(5)
     pairs = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)] + [(rnd.randint(200, 400), rnd.randint(200, 400)) for _ in range(90)]
     root = {v: v for p in pairs for v in p if p[0] != p[1]}

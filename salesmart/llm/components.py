@@ -17,27 +17,31 @@ from salesmart.operators.materialize import materialize
 EDGES_AT_ONCE = 500_000
 
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
+def _star(edges: DataFrame, large: bool, short: bool) -> DataFrame:
     """Each node's neighbours (only the larger, or only the smaller ones and itself) linked to its least neighbour."""
+
+    def together(parts: DataFrame) -> DataFrame:
+        return parts.coalesce(1) if short else parts
+
     if large:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = together(edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     else:
         both = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("least"))
     linked = both.join(least, F.col("a") == F.col("node"))
     if large:
         return linked.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-    return linked.select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b").unionAll(least.select("node", "least")).distinct()
+    return together(linked.select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b").unionAll(least.select("node", "least"))).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Every node of ``edges`` (columns ``a``, ``b``) with ``root``, the least node of its component."""
     edges = materialize(edges.select("a", "b").filter("a != b").distinct())
     short, state = edges.count() <= EDGES_AT_ONCE, None
+    if short:
+        edges = materialize(edges.coalesce(1))
     while True:
-        if short:
-            edges = edges.coalesce(1)
-        edges = materialize(_star(_star(edges, large=True), large=False))
+        edges = materialize(_star(_star(edges, True, short), False, short))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import shared_dir
-from salesmart.plans import customers, jobs, measures, models, periods, products, quality, sales, series
+from salesmart.plans import breakdowns, customers, jobs, measures, models, periods, products, quality, sales, series
 from salesmart.plans.measures import measures_by as report_grid
 from salesmart.sources.sinks import read_mart, write_mart
 from salesmart.sources.star import read_star, table_path
@@ -456,3 +456,21 @@ def basket_size(spark: SparkSession, base_dir: str) -> DataFrame:
 def seller_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
     return measures.seller_mix(star.sale_facts, star.sellers, star.products)
+
+
+def time_measures_by(spark: SparkSession, base_dir: str, **choices) -> DataFrame:
+    return breakdowns.time_measures_by(read_star(spark, base_dir), **choices)
+
+
+def customer_state_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return breakdowns.customer_state_mix(star.sale_facts, star.customers)
+
+
+def revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.revenue_bridge(read_star(spark, base_dir).sale_facts)
+
+
+def promotion_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return breakdowns.promotion_impact(star.sale_facts, star.products)

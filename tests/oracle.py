@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -59,7 +60,7 @@ def _key(row):
             out.append((1, ""))
         elif isinstance(v, (dt.date, pd.Timestamp)):
             out.append((0, str(_ts(v))))
-        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+        elif isinstance(v, (int, float, Decimal)) and not isinstance(v, bool):
             out.append((0, f"{float(v):+.6e}"))
         else:
             out.append((0, str(v)))

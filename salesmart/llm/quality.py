@@ -107,7 +107,8 @@ def fit_quality(docs: DataFrame, good: Column, text_col: str = "text", id_col: s
     """A model of ``good`` (true or false; rows where it is null are left out) from the texts of ``docs``.
 
     The linear fit and its calibration take ``FIT_DOCS + CALIBRATION_DOCS``
-    rows, those whose ids come first in hash order. Both classes must occur.
+    rows, those whose ids come first in hash order. Where these are all good,
+    all bad or none, every text scores the same: their smoothed share of good ones.
     """
     labelled = docs.select(F.col(text_col).alias("text"), good.cast("boolean").alias("good"), F.col(id_col).alias("id")).filter("good is not null")
     ratios = _ratios(labelled.select("text", "good"))
@@ -125,7 +126,8 @@ def fit_quality(docs: DataFrame, good: Column, text_col: str = "text", id_col: s
     cells = [np.frombuffer(c.as_buffer(), "<u4") for c in rows.column("cells")]
     is_good = np.array(rows.column("good").to_pylist(), bool)
     if is_good.all() or not is_good.any():
-        raise ValueError("both good and bad documents are needed")
+        odds = (is_good.sum() + 1) / ((~is_good).sum() + 1)
+        return QualityModel(np.zeros(CELLS, np.float32), np.zeros(CELLS, np.float32), 0.0, 0.0, float(np.log(odds)))
     cut = max(1, len(cells) * FIT_DOCS // wanted)
     weights, bias = fit_linear(cells[:cut], np.where(is_good[:cut], 1.0, -1.0), ratios)
     weights *= ratios

@@ -211,8 +211,9 @@ def test_quality(spark):
     got = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
     assert all((got[i] > 0.5) == (i < 300) for i in range(0, 450, 3))
     assert got[450] == got[451] and 0 <= got[450] <= 1
-    with pytest.raises(ValueError):
-        quality.fit_quality(docs, F.lit(True))
+    for labels, expected in ((F.lit(True), 453 / 454), (F.lit(False), 1 / 454), (F.lit(None), 0.5)):
+        scores = {r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
+        assert len(scores) == 1 and abs(scores.pop() - expected) < 1e-6
 
 
 def test_pipeline(spark, odd):
@@ -221,3 +222,12 @@ def test_pipeline(spark, odd):
     raw = spark.read.parquet(f"{odd}/documents.parquet")
     assert 0.5 * raw.count() < out.count() < 1.5 * raw.count()
     assert out.join(raw, "doc_id", "left_anti").filter("doc_id is not null").count() == 0
+
+
+def test_stages_on_empty_tables(spark, odd):
+    """No documents give no documents; an empty benchmark leaves all."""
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), odd).count() == 0, name
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.contamination(docs, items).filter("n_hit > 0 or size(items) > 0").count() == 0

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import shared_dir
-from salesmart.plans import breakdowns, customers, jobs, measures, models, periods, products, quality, sales, series
+from salesmart.plans import baskets, breakdowns, customers, jobs, measures, models, periods, products, quality, sales, series
 from salesmart.plans.measures import measures_by as report_grid
-from salesmart.sources.sinks import read_mart, write_mart
+from salesmart.sources.sinks import export_mart, read_export, read_mart, same_location, write_mart
 from salesmart.sources.star import read_star, table_path
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -474,3 +474,29 @@ def revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
 def promotion_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
     return breakdowns.promotion_impact(star.sale_facts, star.products)
+
+
+def store_business_grid(spark: SparkSession, base_dir: str, **choices) -> DataFrame:
+    return breakdowns.store_business_grid(read_star(spark, base_dir), **choices)
+
+
+def product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_affinity(read_star(spark, base_dir).sale_facts)
+
+
+def report_refresh_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every dashboard report under ``out_dir`` and returns the rows read back from each.
+
+    A report replaces that of an earlier run for readers (``sinks.read_export``).
+    An error in one ends the job.
+    """
+    out = out_dir or run_dir(spark, "reports")
+    if same_location(out, base_dir):
+        raise ValueError("the output folder must differ from the input folder")
+    reports = (kpis, monthly_sales, anomaly_overlay, revenue_by_category, revenue_by_region, top_products, segment_summary, revenue_forecast)
+    sizes = []
+    for report in reports:
+        result, place = report(spark, base_dir), os.path.join(out, report.__name__)
+        export_mart(result, place)
+        sizes.append((report.__name__, read_export(spark, place, result.schema).count()))
+    return spark.createDataFrame(sizes, "report string, row_count bigint")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.expr import decimal_sum, line_gross, round2, safe_div, with_merged_category
 from salesmart.functions.labels import OTHERS, abc_class, abc_curve_label
 from salesmart.functions.params import check_limit, parse_date
+from salesmart.operators.materialize import materialize
 from salesmart.operators.ordered import cumulative_at_least, dense_positions, running_totals
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -76,7 +77,10 @@ SELECT DISTINCT category FROM products WHERE category IS NOT NULL ORDER BY categ
 def abc_products(sales: DataFrame) -> DataFrame:
     """ABC mart: products by net revenue descending (ties by id) with rank,
     running revenue, running share (percent, two decimals) and class."""
-    totals = product_totals(sales)
+    return _abc_of_totals(materialize(product_totals(sales)))
+
+
+def _abc_of_totals(totals: DataFrame) -> DataFrame:
     grand = totals.agg(decimal_sum("_net").alias("_all"))
     total_value = grand.first()["_all"]
     ordered = running_totals(
@@ -128,7 +132,7 @@ def product_gross(sales: DataFrame) -> DataFrame:
 def abc_curve(sales: DataFrame) -> DataFrame:
     """Measure-style ABC: share of gross held by products at least as large
     (ties together), labelled A - 80%, B - 15% or C - 5%."""
-    gross = product_gross(sales)
+    gross = materialize(product_gross(sales))
     total_value = gross.agg(decimal_sum("_gross").alias("t")).first()["t"]
     with_cum = cumulative_at_least(gross, "_gross", "_cum")
     share = (F.col("_cum").cast("double") / F.lit(float(total_value))) if total_value else F.lit(0.0)
@@ -151,13 +155,21 @@ FROM g, t
 
 def name_gross(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Gross revenue per stored product name; unknown products are left out."""
-    joined = product_gross(sales).join(products.select("product_id", "product_name"), "product_id", "inner")
+    return _gross_by_name(product_gross(sales), products)
+
+
+def _gross_by_name(gross: DataFrame, products: DataFrame) -> DataFrame:
+    joined = gross.join(products.select("product_id", "product_name"), "product_id", "inner")
     return joined.groupBy("product_name").agg(F.sum("_gross").alias("_gross"))
 
 
 def product_name_rank(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Dense rank of product names by gross revenue, descending."""
-    ranked = dense_positions(name_gross(sales, products), "_gross", "product_rank")
+    return _ranked_names(name_gross(sales, products))
+
+
+def _ranked_names(names: DataFrame) -> DataFrame:
+    ranked = dense_positions(materialize(names), "_gross", "product_rank")
     return ranked.select(
         "product_name", F.col("_gross").cast("double").alias("gross_revenue"), F.col("product_rank").cast("bigint")
     )
@@ -247,11 +259,19 @@ def product_scorecard(
     sales: DataFrame, products: DataFrame, stock_snapshots: DataFrame, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per catalog product: sales, ABC class, name rank, latest stock and
-    days since the last sale."""
+    days since the last sale. The fact is read once, into one row per product."""
     day = parse_date(as_of, "as_of", required=True)
-    last_sale = sales.groupBy("product_id").agg(F.max("sale_date").alias("last_sale_date"))
-    abc = abc_products(sales).select("product_id", "net_revenue", "quantity", "abc_class")
-    ranks = product_name_rank(sales, products).select("product_name", "product_rank")
+    sold_products = materialize(
+        sales.groupBy("product_id").agg(
+            decimal_sum("net_revenue").alias("_net"),
+            F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("quantity"),
+            decimal_sum(line_gross()).alias("_gross"),
+            F.max("sale_date").alias("last_sale_date"),
+        )
+    )
+    last_sale = sold_products.select("product_id", "last_sale_date")
+    abc = _abc_of_totals(sold_products.select("product_id", "_net", "quantity")).select("product_id", "net_revenue", "quantity", "abc_class")
+    ranks = _ranked_names(_gross_by_name(sold_products.select("product_id", "_gross"), products)).select("product_name", "product_rank")
     latest = stock_snapshots.groupBy("product_id").agg(F.max("snapshot_date").alias("_last_snap"))
     stock = (
         stock_snapshots.join(latest, "product_id")

@@ -299,17 +299,23 @@ FROM r GROUP BY year, month
 
 def store_scorecard(sales: DataFrame, stores: DataFrame, counter_customer_id: int = 1) -> DataFrame:
     """One row per store: lifetime revenue, receipts, ticket, buyers, return
-    lines and the share of lines sold to the anonymous counter customer."""
+    lines and the share of lines sold to the anonymous counter customer.
+
+    Receipts and buyers are counted apart, each from its own two columns, so
+    no line is multiplied for several distinct counts at once.
+    """
+    receipts = sales.groupBy("store_id").agg(F.countDistinct("sale_id").alias("receipts"))
+    buyers = sales.groupBy("store_id").agg(F.countDistinct("customer_id").alias("buyers"))
     per_store = sales.groupBy("store_id").agg(
         decimal_sum("net_revenue").alias("_net"),
-        F.countDistinct("sale_id").alias("receipts"),
-        F.countDistinct("customer_id").alias("buyers"),
         F.count(F.when(F.col("quantity") < 0, 1)).alias("return_lines"),
         F.count(F.when(F.col("customer_id") == F.lit(counter_customer_id), 1)).alias("_counter"),
         F.count(F.lit(1)).alias("_lines"),
     )
     # per_store has one row per store; adaptive execution broadcasts it at run time.
-    joined = stores.select("store_id", "region").join(per_store, "store_id", "left")
+    joined = stores.select("store_id", "region")
+    for part in (per_store, receipts, buyers):
+        joined = joined.join(part, "store_id", "left")
     return joined.select(
         "store_id",
         "region",
@@ -342,6 +348,8 @@ FROM stores st LEFT JOIN s ON st.store_id = s.store_id
 UNKNOWN_PRODUCT = "unknown_product"
 # Product ids up to this many are broadcast to the deduplicated lines (8 bytes each).
 KNOWN_PRODUCTS_BROADCAST_ROWS = 2_000_000
+# Repeated line keys up to this many are broadcast to the lines (12 bytes each).
+REPEATED_LINES_BROADCAST_ROWS = 2_000_000
 ZERO_QUANTITY = "zero_quantity"
 
 
@@ -349,16 +357,21 @@ def validated_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sale lines with copies removed and a ``reason`` column: null for a
     passing line, else unknown_product or zero_quantity.
 
-    Copies of a (sale_id, line_no) collapse to the earliest recorded_at with
-    ``min_by``, an aggregate that combines on each partition before the
-    shuffle, so even a line copied a million times costs one row per
-    partition. Copies agree in every other column.
+    Copies of a (sale_id, line_no) collapse to the earliest recorded_at.
+    Copies agree in every other column. Repeated keys are found by a count of
+    the two key columns, and only their lines are grouped with all columns;
+    ``min_by`` combines on each partition before the shuffle, so even a line
+    copied a million times costs one row per partition.
     """
     payload = [c for c in SALE_COLUMNS if c not in ("sale_id", "line_no")]
-    first = sales.groupBy("sale_id", "line_no").agg(
+    keys = sales.groupBy(F.col("sale_id").alias("_sale"), F.col("line_no").alias("_no")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = checked_broadcast(materialize(keys.where("_n > 1").select("_sale", "_no")), REPEATED_LINES_BROADCAST_ROWS)
+    same = F.col("sale_id").eqNullSafe(F.col("_sale")) & F.col("line_no").eqNullSafe(F.col("_no"))
+    first = sales.join(repeated, same, "left_semi").groupBy("sale_id", "line_no").agg(
         F.min_by(F.struct(*payload), F.col("recorded_at")).alias("_line")
     )
-    lines = first.select("sale_id", "line_no", *[F.col(f"_line.{c}").alias(c) for c in payload]).select(*SALE_COLUMNS)
+    collapsed = first.select("sale_id", "line_no", *[F.col(f"_line.{c}").alias(c) for c in payload])
+    lines = sales.join(repeated, same, "left_anti").select(*SALE_COLUMNS).unionByName(collapsed)
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     tagged = lines.join(checked_broadcast(known, KNOWN_PRODUCTS_BROADCAST_ROWS), "product_id", "left")
     reason = (
@@ -417,9 +430,10 @@ def basket_size(sales: DataFrame) -> DataFrame:
         F.avg("lines").alias("mean_lines"),
         F.avg("units").alias("mean_units"),
     )
-    spread = grouped_quantiles(receipts, "lines", {"median_lines": 0.5, "p90_lines": 0.9}, keys)
-    return means.join(spread, keys).select(
-        *keys, "receipts", "mean_lines", "median_lines", "p90_lines", "mean_units"
+    lines_spread = grouped_quantiles(receipts, "lines", {"median_lines": 0.5, "p90_lines": 0.9}, keys)
+    units_spread = grouped_quantiles(receipts, "units", {"median_units": 0.5, "p90_units": 0.9}, keys)
+    return means.join(lines_spread, keys).join(units_spread, keys).select(
+        *keys, "receipts", "mean_lines", "median_lines", "p90_lines", "mean_units", "median_units", "p90_units"
     )
 
 
@@ -429,6 +443,7 @@ WITH l AS (SELECT sale_id, line_no, MAX(sale_date) AS d, MAX(store_id) AS store_
 r AS (SELECT sale_id, CAST(year(MAX(d)) AS INTEGER) AS year, CAST(month(MAX(d)) AS INTEGER) AS month,
              MAX(store_id) AS store_id, COUNT(*) AS lines, SUM(q) AS units FROM l GROUP BY 1)
 SELECT year, month, store_id, CAST(COUNT(*) AS BIGINT) AS receipts, AVG(lines) AS mean_lines,
-       quantile_cont(lines, 0.5) AS median_lines, quantile_cont(lines, 0.9) AS p90_lines, AVG(units) AS mean_units
+       quantile_cont(lines, 0.5) AS median_lines, quantile_cont(lines, 0.9) AS p90_lines, AVG(units) AS mean_units,
+       quantile_cont(units, 0.5) AS median_units, quantile_cont(units, 0.9) AS p90_units
 FROM r GROUP BY 1, 2, 3
 """

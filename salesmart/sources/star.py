@@ -2,14 +2,16 @@
 
 ``read_table`` checks a table's stored schema against its declared one
 before reading: a missing column or a column of another type raises
-``SchemaMismatch`` instead of being coerced or filled with nulls. Only the
-Parquet footer is read for the check, so it costs the same at any size.
+``SchemaMismatch`` instead of being coerced or filled with nulls. A folder's
+files are checked one by one, by their Parquet footers only.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,6 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from salesmart.sources.schemas import STAR_SCHEMAS
 
 
+#: Footers of a folder that are read at the same time, each by a task of its own.
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the columns and types it declares."""
 
@@ -42,19 +48,31 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, declared: StructType, name: str) -> None:
+    """Raise SchemaMismatch unless every Parquet file at ``path`` has the declared columns."""
+    stored = spark.read.parquet(path)
+    check_schema(name, stored.schema, declared)
+    files = stored.inputFiles()
+    if len(files) > 1:
+        footers = spark.read.option("basePath", path)
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for file, schema in zip(files, pool.map(lambda f: footers.parquet(unquote(f)).schema, files)):
+                check_schema(f"{name}, file {file}", schema, declared)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType, name: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a table with its declared schema, failing on drift.
 
-    Parquet: the stored column types must equal the declared ones. CSV (one
+    Parquet: every file's column types must equal the declared ones. CSV (one
     header row): every declared column must be in the header, and values
     are parsed with the declared types in FAILFAST mode, so a value that
     does not parse fails the read instead of becoming null.
     """
     label = name or path
     if file_format == "parquet":
-        check_schema(label, spark.read.parquet(path).schema, schema)
+        check_files(spark, path, schema, label)
         return spark.read.schema(schema).parquet(path)
     if file_format == "csv":
         header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns

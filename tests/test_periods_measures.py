@@ -141,6 +141,19 @@ def test_star_load_rejects_drift(spark, scratch_dir):
         read_star(spark, scratch_dir).holidays
 
 
+@pytest.mark.parametrize("drifted", ["drop", "retype"])
+@pytest.mark.parametrize("first", [True, False])
+def test_one_drifted_file_fails_the_folder(spark, sf0001, scratch_dir, drifted, first):
+    stores = read_star(spark, sf0001).stores
+    bad = stores.drop("region") if drifted == "drop" else stores.withColumn("region", F.lit(1))
+    for df in (bad, stores) if first else (stores, bad):
+        df.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/stores.parquet")
+    with pytest.raises(SchemaMismatch, match="region"):
+        read_star(spark, scratch_dir).stores
+    stores.repartition(3).write.parquet(f"{scratch_dir}/good/stores.parquet")
+    assert read_star(spark, f"{scratch_dir}/good").stores.count() == stores.count()
+
+
 def test_csv_star_round_trip(spark, sf0001, scratch_dir):
     from salesmart.sources.schemas import STAR_SCHEMAS
 

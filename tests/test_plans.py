@@ -9,6 +9,8 @@ import io
 import pytest
 
 from salesmart import catalog
+from salesmart.plans.sales import monthly_sales
+from salesmart.sources.star import read_star
 
 
 def _plan(df) -> str:
@@ -25,7 +27,7 @@ def test_date_filter_is_pushed_into_the_scan(spark, sf0001):
 
 
 def test_monthly_mart_reads_only_its_columns(spark, sf0001):
-    plan = _plan(catalog.monthly_sales(spark, sf0001))
+    plan = _plan(monthly_sales(read_star(spark, sf0001).sale_facts))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     for needed in ("sale_date", "quantity", "net_revenue", "gross_profit"):
         assert needed in schema

@@ -24,9 +24,13 @@ KINDS = {
 }
 _ASSIGNED = re.compile(r"passw|secret|token|api_?key")
 
-#: Words that make a string near them a candidate, and what may lie between.
-_SENSITIVE = re.compile(r"(?:credential|bearer|authorization|passphrase|private[_ ]key|client[_ ]id|signature|pwd)[^\n]{0,24}?[\s\"'=:]([A-Za-z0-9+/_.=-]{16,})", re.I | re.A)
-_SENSITIVE_WORD = re.compile(r"credential|bearer|authorization|passphrase|private[_ ]key|client[_ ]id|signature|pwd")
+#: Words that make long strings near them candidates.
+_SENSITIVE_WORDS = "credential|bearer|authorization|passphrase|private[_ ]key|client[_ ]id|signature|pwd|password|passwd|secret|token|api[_ -]?key"
+_SENSITIVE_WORD = re.compile(_SENSITIVE_WORDS)
+_SENSITIVE = re.compile(_SENSITIVE_WORDS, re.I | re.A)
+#: The next long string, and what may lie before it.
+_STRING = re.compile(r"[^\n]{0,24}?[\s\"'=:]([A-Za-z0-9+/_.=-]{16,})", re.A)
+_PART = re.compile(r"[A-Za-z0-9+/_.-]{16,}=*")
 
 #: Names as they stand in code and configuration.
 IDENTIFIERS = """
@@ -54,6 +58,20 @@ def _novelty_at(text: str, start: int, end: int) -> float:
     return novelty(text[start:end], text[max(0, start - AROUND) : start] + text[end : end + AROUND])
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the long strings in reach of a sensitive word or of the string before, each followed by its long parts between equals signs."""
+    done = 0
+    for word in _SENSITIVE.finditer(text):
+        if word.end() <= done:
+            continue
+        done = word.end()
+        while near := _STRING.match(text, done):
+            done = near.end()
+            yield near.span(1)
+            if "=" in near[1]:
+                yield from (part.span() for part in _PART.finditer(text, *near.span(1)))
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str, float]]:
     """Spans (start, end, kind, novelty) of one text, by start and then kind as listed in ``KINDS``, novel ones last."""
     found = []
@@ -63,9 +81,12 @@ def find_secrets(text: str) -> list[tuple[int, int, str, float]]:
             found += [(m.start(), order, m.end(), kind, m.span(group)) for m in pattern.finditer(text) if len(m[group]) >= least]
     spans = [(start, order, end, kind, _novelty_at(text, *secret)) for start, order, end, kind, secret in found]
     if _SENSITIVE_WORD.search(lower):
-        for m in _SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            if not any(s < end and start < e for s, _, e, _, _ in spans) and (share := _novelty_at(text, start, end)) >= NOVEL:
+        taken = bytearray(len(text))
+        for start, _, end, _, _ in spans:
+            taken[start:end] = b"\1" * (end - start)
+        for start, end in _candidates(text):
+            if taken.find(1, start, end) < 0 and (share := _novelty_at(text, start, end)) >= NOVEL:
+                taken[start:end] = b"\1" * (end - start)
                 spans.append((start, len(KINDS), end, "novel", share))
     return [(start, end, kind, share) for start, _, end, kind, share in sorted(spans)]
 

@@ -90,6 +90,15 @@ def test_secrets(spark):
     assert find_secrets("") == []
 
 
+def test_every_long_string_near_a_sensitive_word_is_measured():
+    key = "wJq7XtnF3MIK9MDbGxRfiCYz2EpLm0KeySa8TuVh"  # made up for this test
+    before = ["AWS_SECRET_ACCESS_KEY=", "SECRET_KEY = '", "'api_key' => '", "the api key is ", "token configuration.environment ", "bearer application.configuration "]
+    for text in before:
+        assert [s[:3] for s in find_secrets(f"{text}{key}' x")] == [(len(text), len(text) + len(key), "novel")], text
+    for text in ("the secret of configuration.environment", "token authentication_credentials connection_database", "signature=" * 20_000):
+        assert find_secrets(text) == []
+
+
 def test_leaks_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 500)
     items = [prose(900, 30), prose(901, 10), "Short One", None, "...", "the " * 12, prose(900, 30)]

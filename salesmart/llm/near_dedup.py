@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,69 +37,125 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Documents of similarity 0.8 meet in one of the buckets with a chance of 0.9992.
 BANDS, ROWS = 10, 3
-#: Document frequencies are counted by hashed cell, so their table has a fixed size at any scale.
-CELL_BITS = 18
+#: Shingles and documents that are weighed together, and bytes of text for each range of shingles that is counted at once.
+BLOCK_SHINGLES, BLOCK_DOCS, RANGE_BYTES = 1 << 21, 1 << 16, 8 << 20
+#: Least number of these ranges.
+RANGES = 64
 #: Shingles sampled together.
 CHUNK = 1 << 16
 
 
-def _shingles(docs: DataFrame) -> DataFrame:
-    """Columns ``id``, ``row``, ``digest`` (of all words; null without words) and ``shingles`` (sorted 32-bit hashes, repeats kept)."""
+def _arrays(column: pa.Array | pa.ChunkedArray, kind: str) -> list[np.ndarray]:
+    """The values of a binary column as arrays of numbers."""
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in words_of(batch.column(2)):
-                runs, bounds = runs_of(words, SHINGLE_WORDS)
-                n = len(bounds) - 1
-                keys = np.sort((np.repeat(np.arange(n, dtype=np.uint64), np.diff(bounds)) << np.uint64(32)) | (runs >> np.uint64(32)))
-                data = memoryview(keys.astype("<u4")).cast("B")
-                digests = [xxhash.xxh3_128_digest(words.hashes[a:b]) if b > a else None for a, b in zip(words.bounds, words.bounds[1:])]
-                sets = [bytes(data[4 * a : 4 * b]) for a, b in zip(bounds, bounds[1:])]
-                own = batch.slice(words.first, n)
-                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], ["id", "row", "digest", "shingles"])
 
-    return docs.mapInArrow(shingle, f"id {dict(docs.dtypes)['id']}, row long, digest binary, shingles binary")
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column of the slices of ``values`` between ``bounds``."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
-def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All shingles of a binary column end to end, and each document's bounds."""
-    sizes = np.array([len(x.as_buffer()) // 4 for x in column], np.int64)
-    return np.frombuffer(b"".join(x.as_buffer() for x in column), "<u4"), np.append(0, np.cumsum(sizes))
+def _bounds(sizes: list[int] | np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
-def _inverse_frequencies(shingled: DataFrame) -> np.ndarray:
-    """Inverse document frequency by cell, over all documents."""
+def _split(docs: DataFrame, ranges: int) -> DataFrame:
+    """Blocks of neighbouring documents, each as one row for each of ``ranges`` ranges of shingles.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << CELL_BITS, np.int64)
+    A row has the block's different ``keys`` (64-bit shingles) of that range
+    and in how many of its documents each is (``counts``), then these
+    documents' places in the block (``places``) and how often each has the
+    shingle (``repeats``). A block's first row also lists its documents.
+    """
+    edges = np.array([i * (1 << 64) // ranges for i in range(1, ranges)], np.uint64)
+
+    def block(own: list[pa.RecordBatch], digests: list[bytes | None], runs: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.concatenate(runs)
+        order = np.argsort(every, kind="stable")  # documents stay in order within a shingle
+        every, places = every[order], np.repeat(np.arange(len(digests), dtype="<u2"), np.concatenate(sizes))[order]
+        new = np.append(True, every[1:] != every[:-1])[: len(every)]
+        at = np.flatnonzero(new | np.append(True, places[1:] != places[:-1])[: len(every)])  # each shingle of each document once
+        repeats, places = np.diff(np.append(at, len(every))).astype("<u4"), places[at]
+        first = np.flatnonzero(new[at])
+        keys, counts = every[at][first], np.diff(np.append(first, len(at))).astype("<u4")
+        cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+        inner = np.append(first, len(at))[cuts]
+        listed = pa.array([0] + [len(digests)] * ranges, pa.int32())
+        ids, rows = (pa.concat_arrays([b.column(i) for b in own]) for i in (0, 1))
+        columns = [
+            pa.array(range(ranges), pa.int32()), pa.array([rows[0].as_py()] * ranges, pa.int64()),
+            _binary(keys, cuts), _binary(counts, cuts), _binary(places, inner), _binary(repeats, inner),
+            *(pa.ListArray.from_arrays(listed, x) for x in (ids, rows, pa.array(digests, pa.binary()))),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["range", "block", "keys", "counts", "places", "repeats", "ids", "rows", "digests"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, digests, runs, sizes, n_runs = [], [], [], [], 0
         for batch in batches:
-            hashes, bounds = _joined(batch.column(0))
-            cells = hashes >> np.uint32(32 - CELL_BITS)
-            first = np.append(True, cells[1:] != cells[:-1])[: len(cells)]  # sorted, so equal cells of a document are neighbours
-            first[bounds[:-1][bounds[:-1] < len(cells)]] = True
-            seen += np.bincount(cells[first], minlength=len(seen))
-        cells = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(seen[cells])], ["cell", "docs"])
-
-    counted = shingled.select("shingles").mapInArrow(count, "cell long, docs long").groupBy("cell").agg(F.sum("docs").alias("docs")).toArrow()
-    docs = np.zeros(1 << CELL_BITS)
-    docs[counted.column("cell").to_numpy()] = counted.column("docs").to_numpy()
-    everything = np.log(shingled.count() + 2)
-    return (2 - np.log(docs + 1) / everything).astype(np.float32)
-
-
-def weighted_set(shingles: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of one document and their weights."""
-    first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[: len(shingles)])
-    counts = np.diff(np.append(first, len(shingles)))
-    kept = shingles[first]
-    return kept, idf[kept >> np.uint32(32 - CELL_BITS)] * (1 + np.log(counts, dtype=np.float32))
-
-
-def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two documents' sorted shingles."""
-    (x, u), (y, v) = weighted_set(a, idf), weighted_set(b, idf)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+            for start in range(0, len(batch), BLOCK_DOCS):
+                part = batch.slice(start, BLOCK_DOCS)
+                for words in words_of(part.column(2)):
+                    found, bounds = runs_of(words, SHINGLE_WORDS)
+                    n = len(bounds) - 1
+                    if own and (n_runs + len(found) > BLOCK_SHINGLES or len(digests) + n > BLOCK_DOCS):
+                        yield block(own, digests, runs, sizes)
+                        own, digests, runs, sizes, n_runs = [], [], [], [], 0
+                    own.append(part.slice(words.first, n))
+                    digests += [xxhash.xxh3_128_digest(words.hashes[a:b]) if b > a else None for a, b in zip(words.bounds, words.bounds[1:])]
+                    runs.append(found)
+                    sizes.append(np.diff(bounds))
+                    n_runs += len(found)
+        if own:
+            yield block(own, digests, runs, sizes)
+
+    kind = dict(docs.dtypes)["id"]
+    return docs.mapInArrow(split, f"range int, block long, keys binary, counts binary, places binary, repeats binary, ids array<{kind}>, rows array<long>, digests array<binary>")
+
+
+def inverse_frequency(docs: np.ndarray, everything: int) -> np.ndarray:
+    """Weight of shingles that ``docs`` of ``everything`` documents have: nearly 2 for one document, 1 for all."""
+    return (2 - np.log(docs + 1) / np.log(everything + 2)).astype("<f4")
+
+
+def _shingles(docs: DataFrame) -> DataFrame:
+    """Columns ``id``, ``row``, ``digest`` (of all words; null without words), ``shingles`` (different 32-bit hashes, sorted) and their ``weights``.
+
+    The documents of every shingle are counted by its 64-bit hash. All
+    documents' shingles of a range come together for that, already counted
+    by block, and their weights go back to the blocks.
+    """
+    everything, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    split = _split(docs, RANGES + size // RANGE_BYTES)
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        keys, counts = _arrays(rows["keys"], "<u8"), _arrays(rows["counts"], "<u4")
+        bounds = _bounds([len(k) for k in keys])
+        every, at = np.unique(np.concatenate(keys), return_inverse=True)
+        found = np.bincount(at, np.concatenate(counts), len(every))
+        names = _binary((np.concatenate(keys) >> np.uint64(32)).astype("<u4"), bounds)
+        weights = _binary(inverse_frequency(found, everything)[at], bounds)
+        return pa.table([rows["block"], names, weights, *(rows[c] for c in rest)], ["block", "names", "weights", *rest])
+
+    def gather(rows: pa.Table) -> pa.Table:
+        names, weights, counts, places, repeats = (np.concatenate(_arrays(rows[c], k)) for c, k in (("names", "<u4"), ("weights", "<f4"), ("counts", "<u4"), ("places", "<u2"), ("repeats", "<u4")))
+        ids, own, digests = (pc.list_flatten(rows[c]) for c in ("ids", "rows", "digests"))
+        keys = (places.astype(np.uint64) << np.uint64(32)) | np.repeat(names, counts)
+        order = np.argsort(keys)
+        keys = keys[order]
+        keys, first = np.unique(keys, return_index=True)
+        weights = (np.repeat(weights, counts) * (1 + np.log(repeats, dtype=np.float32)))[order][first]
+        bounds = np.searchsorted(keys, np.arange(len(own) + 1, dtype=np.uint64) << np.uint64(32))
+        return pa.table([ids, own, digests, _binary(keys.astype("<u4"), bounds), _binary(weights.astype("<f4"), bounds)], ["id", "row", "digest", "shingles", "weights"])
+
+    rest = ["counts", "places", "repeats", "ids", "rows", "digests"]
+    kinds = dict(split.dtypes)
+    weighed = split.groupBy("range").applyInArrow(weigh, "block long, names binary, weights binary, " + ", ".join(f"{c} {kinds[c]}" for c in rest))
+    return weighed.groupBy("block").applyInArrow(gather, f"id {dict(docs.dtypes)['id']}, row long, digest binary, shingles binary, weights binary")
+
+
+def similarity(a: np.ndarray, u: np.ndarray, b: np.ndarray, v: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two documents with the sorted shingles ``a`` and ``b`` and their weights ``u`` and ``v``."""
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = float(np.minimum(u[i], v[j]).sum())
     return shared / max(1e-9, float(u.sum() + v.sum()) - shared)
 
@@ -117,20 +174,13 @@ def _gamma_table() -> np.ndarray:
 class Sampler:
     """Consistent weighted samples of many documents at once."""
 
-    def __init__(self, idf: np.ndarray) -> None:
-        self.idf = idf
+    def __init__(self) -> None:
         self.gamma = _gamma_table()
         self.log_gamma = np.log(self.gamma)
 
-    def bands(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def bands(self, shingles: np.ndarray, weight: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One row of ``BANDS`` bucket numbers for each document, and its total weight; every document must have a shingle."""
-        first = np.append(True, shingles[1:] != shingles[:-1])
-        first[bounds[:-1]] = True
-        at = np.flatnonzero(first)
-        counts = np.diff(np.append(at, len(shingles)))
-        kept = shingles[at].astype(np.uint64)
-        starts = np.searchsorted(at, bounds[:-1])
-        weight = self.idf[kept >> np.uint64(32 - CELL_BITS)] * (1 + np.log(counts, dtype=np.float32))
+        kept, starts = shingles.astype(np.uint64), bounds[:-1]
         log_weight = np.log(weight)
         out = np.empty((len(starts), BANDS), np.uint64)
         low = np.uint64(0xFFFF)
@@ -153,48 +203,51 @@ class Sampler:
         return out, np.add.reduceat(weight, starts, dtype=np.float64)
 
 
-def _buckets(shingled: DataFrame, idf) -> DataFrame:
+def _buckets(shingled: DataFrame) -> DataFrame:
     """Each different text's ``digest`` with its ``buckets`` and total ``weight``."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(idf.value)
+        sampler = Sampler()
         for batch in batches:
-            shingles, bounds = _joined(batch.column(1))
+            if not len(batch):
+                continue
+            sets = _arrays(batch.column(1), "<u4")
+            shingles, weight, bounds = np.concatenate(sets), np.concatenate(_arrays(batch.column(2), "<f4")), _bounds([len(x) for x in sets])
             lo = 0
             while lo < len(batch):
                 hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + CHUNK, "right")) - 1)
-                found, weights = sampler.bands(shingles[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo])
+                found, weights = sampler.bands(shingles[bounds[lo] : bounds[hi]], weight[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo])
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(found.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists, pa.array(weights)], ["digest", "buckets", "weight"])
                 lo = hi
 
-    sampled = shingled.filter("digest is not null").select("digest", "shingles").mapInArrow(sample, "digest binary, buckets array<long>, weight double")
+    sampled = shingled.filter("digest is not null").select("digest", "shingles", "weights").mapInArrow(sample, "digest binary, buckets array<long>, weight double")
     return sampled.groupBy("digest").agg(F.first("buckets").alias("buckets"), F.first("weight").alias("weight"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, idf) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of digests whose texts have a similarity of ``SIMILARITY`` or more."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = [similarity(np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4"), idf.value) >= SIMILARITY for x, y in zip(batch.column(2), batch.column(3))]
+            sets = (_arrays(batch.column(i), kind) for i, kind in ((2, "<u4"), (3, "<f4"), (4, "<u4"), (5, "<f4")))
+            alike = [similarity(*both) >= SIMILARITY for both in zip(*sets)]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    first, second = (texts.select(F.col("digest").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
+    first, second = (texts.select(F.col("digest").alias(k), F.col("shingles").alias(f"{k}_set"), F.col("weights").alias(f"{k}_weights")) for k in "ab")
     both = pairs.join(first, "a").join(second, "b")
-    return both.select("a", "b", "a_set", "b_set").mapInArrow(verify, "a binary, b binary")
+    return both.select("a", "b", "a_set", "a_weights", "b_set", "b_weights").mapInArrow(verify, "a binary, b binary")
 
 
-def _own_weights(texts: DataFrame, idf) -> DataFrame:
+def _own_weights(texts: DataFrame) -> DataFrame:
     """By ``digest``, the weight ``own`` of the shingles that no other of ``texts`` has, where there are any."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for digest, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
-                kept, weights = weighted_set(np.frombuffer(shingles.as_buffer(), "<u4"), idf.value)
+            for digest, kept, weights in zip(batch.column(0).to_pylist(), _arrays(batch.column(1), "<u4"), _arrays(batch.column(2), "<f4")):
                 yield pa.RecordBatch.from_arrays([pa.array([digest] * len(kept), pa.binary()), pa.array(kept.astype(np.int64)), pa.array(weights.astype(np.float64))], ["digest", "shingle", "weight"])
 
-    weighed = texts.select("digest", "shingles").mapInArrow(weigh, "digest binary, shingle long, weight double")
+    weighed = texts.select("digest", "shingles", "weights").mapInArrow(weigh, "digest binary, shingle long, weight double")
     alone = weighed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("digest").alias("digest"), F.min("weight").alias("weight")).filter("n = 1")
     return alone.groupBy("digest").agg(F.sum("weight").alias("own"))
 
@@ -240,11 +293,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words are groups of their own; shorter texts than a shingle are one
     shingle. Null ids come last, and other columns are ignored.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
     shingled = materialize(_shingles(rows))
-    idf = spark.sparkContext.broadcast(_inverse_frequencies(shingled))
-    texts = materialize(_buckets(shingled, idf))
+    texts = materialize(_buckets(shingled))
     members = texts.select("digest", "weight", F.explode("buckets").alias("bucket"))
 
     centres = members.groupBy("bucket").agg(F.min("digest").alias("centre"), F.count("*").alias("n")).filter("n > 1")
@@ -253,19 +304,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # One copy of the shingles of each text that any comparison needs.
     compared = checked_broadcast(shared.select("digest").distinct())
-    needed = materialize(shingled.join(compared, "digest", "left_semi").groupBy("digest").agg(F.first("shingles").alias("shingles")))
-    links = materialize(_verified(stars, needed, idf))
+    needed = materialize(shingled.join(compared, "digest", "left_semi").groupBy("digest").agg(F.first("shingles").alias("shingles"), F.first("weights").alias("weights")))
+    links = materialize(_verified(stars, needed))
 
     # Where a bucket still holds several groups, its members meet the one with least text of its own.
     apart = _in_groups(shared.select("bucket", "digest", "weight"), links)
-    own = _own_weights(needed.join(apart.select("digest").distinct(), "digest", "left_semi"), idf)
+    own = _own_weights(needed.join(apart.select("digest").distinct(), "digest", "left_semi"))
     apart = materialize(apart.drop("root").join(own, "digest", "left").fillna(0.0, "own"))
     middles = apart.groupBy("bucket").agg(F.min(F.struct("own", "digest"))["digest"].alias("centre"))
     stars = apart.join(middles, "bucket").filter("digest != centre").select(F.least("centre", "digest").alias("a"), F.greatest("centre", "digest").alias("b")).distinct()
-    links = materialize(links.unionAll(_verified(stars, needed, idf)))
+    links = materialize(links.unionAll(_verified(stars, needed)))
 
     # What may still link two groups is compared pair by pair.
-    links = links.unionAll(materialize(_verified(_open_pairs(_in_groups(apart, links), texts), needed, idf)))
+    links = links.unionAll(materialize(_verified(_open_pairs(_in_groups(apart, links), texts), needed)))
     groups = components(links)
 
     every = shingled.select("id", "row", "digest").join(groups, F.col("digest") == F.col("node"), "left")

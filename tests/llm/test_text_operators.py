@@ -9,7 +9,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -166,19 +166,37 @@ def test_near_copies(spark):
 
 def test_samples_agree_as_often_as_texts_are_alike():
     rnd = np.random.default_rng(4)
-    idf = rnd.uniform(0.5, 7, 1 << near_dedup.CELL_BITS).astype(np.float32)
-    a = np.sort(rnd.integers(0, 1 << 32, 900, dtype=np.uint32))
-    b = np.sort(np.concatenate([a[:700], rnd.integers(0, 1 << 32, 150, dtype=np.uint32)]))
-    same = near_dedup.similarity(a, b, idf)
+    every = np.unique(rnd.integers(0, 1 << 32, 1050, dtype=np.uint32))
+    weight = rnd.uniform(0.5, 7, len(every)).astype(np.float32)
+    mixed = rnd.permutation(len(every))
+    a, b = np.sort(mixed[:900]), np.sort(np.concatenate([mixed[:700], mixed[900:]]))
+    same = near_dedup.similarity(every[a], weight[a], every[b], weight[b])
     agreed = []
-    for other in range(20):  # other hashes of the same shingles, in cells of equal weight
-        x, y = (np.sort(v ^ np.uint32(other)) for v in (a, b))
-        bands, weights = near_dedup.Sampler(idf).bands(np.concatenate([x, y]), np.array([0, len(x), len(x) + len(y)]))
+    for other in range(20):  # other hashes of the same shingles
+        shingles = np.concatenate([every[a], every[b]]) ^ np.uint32(other)
+        bands, weights = near_dedup.Sampler().bands(shingles, np.concatenate([weight[a], weight[b]]), np.array([0, len(a), len(a) + len(b)]))
         agreed.append((bands[0] == bands[1]).mean())
-        assert np.allclose(weights, [near_dedup.weighted_set(v, idf)[1].sum() for v in (x, y)], rtol=1e-4)
+        assert np.allclose(weights, [weight[a].sum(), weight[b].sum()], rtol=1e-4)
     assert abs(np.mean(agreed) - same**near_dedup.ROWS) < 0.12
 
 
+def test_shingles_weigh_by_their_own_documents(spark, monkeypatch):
+    """Weights follow exact document counts, however many other shingles there are."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 20_000)
+    common = prose(1, 5)
+    texts = [f"{common} {prose(100 + i, 600)}" for i in range(600)] + [f"{common} {common}", None, ""]
+    runs = [Counter(tuple(w[j : j + 5]) for j in range(len(w) - 4)) for w in ((t or "").split() for t in texts)]
+    having = Counter(run for own in runs for run in own)
+    docs = table(spark, texts).select(F.col("doc_id").alias("id"), "row", "text")
+    got = {r.id: r for r in near_dedup._shingles(docs).collect()}
+    assert len(got) == len(texts)
+    for i, own in enumerate(runs):
+        shingles, weights = np.frombuffer(got[i].shingles, "<u4"), np.frombuffer(got[i].weights, "<f4")
+        expected = [(2 - np.log(having[run] + 1) / np.log(len(texts) + 2)) * (1 + np.log(n)) for run, n in own.items()]
+        assert got[i].row == i and (np.diff(shingles.astype(np.int64)) > 0).all()
+        assert len(weights) == len(shingles) == len(own) and np.allclose(np.sort(weights), np.sort(expected), atol=1e-5)
+
+
 def test_no_link_of_a_large_group_is_lost(spark):
     """Copies with more and more words of their own: groups are those of all pairs compared."""
     rnd, base = random.Random(8), prose(600, 150).split()

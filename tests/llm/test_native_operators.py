@@ -81,6 +81,14 @@ def test_checksums_and_context(spark):
     assert got[4][0].score > got[5][0].score
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "SE4550000000058398257466", "PL61 1090 1014 0000 0712 1981 2874", "GB82 WEST 1234 5698 7654 32"]
+    texts = [f"{n}{after}" for n in numbers for after in ("", " BIC CAIXESBB", " BANK", " 12 EUR")]
+    got = {r.doc_id: r.found for r in personal_data(table(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        assert [(s.start, s.end) for s in got[i] if s.kind == "iban"] == [(0, len(numbers[i // 4]))], text
+
+
 def test_mix_reaches_target_shares(spark):
     rows = [(i, "w" * (1 + i % 7), "big" if i % 10 else None) for i in range(20_000)] + [(-1, None, "tiny"), (None, "x", "tiny")]
     docs = table(spark, rows)

@@ -66,10 +66,10 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's shard and slot among 16 shards, and its shard if one more is added."""
-    docs = _table(spark, base_dir, "documents").select(
-        "doc_id", (text_bytes("text") + 1).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law")
+    return sharding.shard_documents(_table(spark, base_dir, "documents")).select(
+        "doc_id", (text_bytes("text") + 1).alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        "shard", "slot", "grown_shard",
     )
-    return sharding.shard_documents(docs).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def token_files(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
+from salesmart.llm import sharding
 from salesmart.llm.exact_dedup import exact_duplicates
 from salesmart.llm.mixing import mix_sources, source_rates
 from salesmart.llm.pii import personal_data
+from salesmart.llm.queries import shards
 from salesmart.llm.sharding import Tree, shard_documents
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, kept string, shard string, row string"
@@ -136,6 +139,16 @@ def test_shards(spark):
     assert all(again[r.doc_id] == r.grown_shard for r in out)
 
 
+def test_shards_hold_whole_documents(spark, odd, monkeypatch):
+    placed = []
+    monkeypatch.setattr(sharding, "shard_documents", lambda docs: placed.append(shard_documents(docs)) or placed[0])
+    out = shards(spark, odd).collect()
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    assert set(docs.columns) <= set(placed[0].columns)
+    texts = Counter((r.doc_id, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode())) for r in docs.collect())
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in out) == texts
+
+
 def test_empty_tables(spark):
     docs = table(spark, [(1, "a", "s")]).limit(0)
     for f in (exact_duplicates, personal_data, shard_documents):

@@ -3,8 +3,8 @@
 Each stage takes ``(spark, docs, base_dir)``, works on all rows that the
 stage before it kept, and its result is written as Parquet and read again.
 ``run`` applies the stages to the ``documents`` table of a folder. All stages
-but the last keep the columns of ``documents``. Rows that share an id are
-judged together: they stay if one of them does.
+but the last keep the columns of ``documents``. Each row is judged by itself,
+also where rows share an id or have none.
 """
 
 from __future__ import annotations
@@ -20,27 +20,39 @@ from salesmart.operators.materialize import materialize, shared_dir
 from salesmart.operators.small import checked_broadcast
 
 
-def _without(docs: DataFrame, judged: DataFrame, stays: str) -> DataFrame:
-    """``docs`` without the ids of which no row of ``judged`` stays. Rows without an id stay."""
-    gone = judged.filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.expr(stays)).alias("stays")).filter("not stays")
-    return docs.join(checked_broadcast(materialize(gone.select("doc_id"))), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from files, with a ``row_key`` of each row: its file's number and its place there."""
+    files = docs.select(F.col("_metadata.file_path").alias("row_file")).distinct().coalesce(1)
+    files = materialize(files.select("row_file", F.monotonically_increasing_id().alias("row_file_number")))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place"))
+    key = F.shiftleft("row_file_number", 40) + F.col("row_place")
+    return placed.join(checked_broadcast(files), "row_file").select(*docs.columns, key.alias("row_key"))
+
+
+def _without(keyed: DataFrame, judged: DataFrame, stays: str) -> DataFrame:
+    """The rows of ``keyed`` that stay, as ``judged`` by their key."""
+    gone = materialize(judged.filter(~F.expr(stays)).select("row_key"))
+    return keyed.join(checked_broadcast(gone), "row_key", "left_anti").drop("row_key")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality model doesn't reject."""
     model = quality_model(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return _without(docs, quality.score_quality(docs, model), f"score >= {GOOD_SCORE}")
+    keyed = _keyed(docs)
+    return _without(keyed, quality.score_quality(keyed, model, "row_key"), f"score >= {GOOD_SCORE}")
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs), "kept")
+    keyed = _keyed(docs)
+    return _without(keyed, near_dedup.near_duplicates(keyed, "row_key"), "kept")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a phrase of the benchmark."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return _without(docs, decontamination.contamination(docs, benchmark), "n_hit = 0")
+    keyed = _keyed(docs)
+    return _without(keyed, decontamination.contamination(keyed, benchmark, "row_key"), "n_hit = 0")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -251,6 +251,19 @@ def test_pipeline(spark, odd):
     assert out.join(raw, "doc_id", "left_anti").filter("doc_id is not null").count() == 0
 
 
+def test_stages_judge_each_row(spark, scratch_dir):
+    """Rows without an id and rows that share one stay or go by their own text."""
+    leak = prose(1, 30)
+    texts = [(None, prose(2, 50)), (None, prose(2, 50)), (7, prose(3, 50)), (7, prose(3, 50)), (8, leak), (8, prose(4, 50)), (None, leak)]
+    spark.createDataFrame(texts, "doc_id long, text string").repartition(3).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    different = Counter(tuple(r) for r in corpus_pipeline.different_documents(spark, docs, scratch_dir).collect())
+    assert sorted(t for _, t in different.elements()) == sorted({t for _, t in texts})
+    clean = Counter(tuple(r) for r in corpus_pipeline.clean_documents(spark, docs, scratch_dir).collect())
+    assert clean == Counter(row for row in texts if row[1] != leak)
+
+
 def test_stages_on_empty_tables(spark, odd):
     """No documents give no documents; an empty benchmark leaves all."""
     docs = spark.read.parquet(f"{odd}/documents.parquet")

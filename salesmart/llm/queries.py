@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from salesmart.llm import decontamination, exact_dedup, mixing, near_dedup, pii, quality, sharding
+from salesmart.llm import decontamination, exact_dedup, mixing, near_dedup, pii, quality, sharding, simhash
 from salesmart.llm import secrets as secret_scan
 from salesmart.llm import token_counts as piece_counts
 from salesmart.llm import token_files as token_store
@@ -115,6 +115,12 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, base_dir, "documents"))
 
 
+def similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's fingerprint and the component of near duplicates that it belongs to."""
+    found = simhash.simhash_groups(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Quality as labelled, learned from the labels whose ids' checksums aren't held out."""
     labels = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", (F.col("quality") == 1).alias("good"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Put before each word, as vocabularies mark a word's start.
 WORD_START = "▁"
-#: Distinct words whose counts are kept at once.
-KEPT_WORDS = 500_000
+#: Characters of words whose counts are kept at once; a short word counts as ``LEAST_KEPT``.
+KEPT, LEAST_KEPT = 50 << 20, 100
 
 
 class PieceCounter:
@@ -83,15 +83,16 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str], id_col: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(sorted(set(vocabulary)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PieceCounter(shared.value), {}
+        counter, known, kept = PieceCounter(shared.value), {}, 0
         for batch in batches:
             words, tokens = [], []
             for text in batch.column(1):
                 own = (text.as_py() or "").split()
-                if len(known) > KEPT_WORDS:
-                    known.clear()
+                if kept > KEPT:
+                    known, kept = {}, 0
                 for w in set(own).difference(known):
                     known[w] = counter.count(WORD_START + w)
+                    kept += max(LEAST_KEPT, len(w))
                 words.append(len(own))
                 tokens.append(sum(map(known.__getitem__, own)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], [id_col, "n_words", "n_tokens"])

@@ -18,6 +18,8 @@ from salesmart.llm.columns import let
 LEAST_SCORE = 0.5
 #: Characters on either side of a span in which context words count, and what one adds to the score.
 NEARBY, CONTEXT_SCORE = 40, 0.3
+#: Matches that are placed together.
+BLOCK = 100
 
 
 class Kind(NamedTuple):
@@ -93,6 +95,7 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
     none = F.array().cast("array<struct<start:int,end:int,hit:string,near:string>>")
 
     def placed(found: Column) -> Column:
+        """Matches in blocks, each placed from its block's start, then from the text's: a list grown match by match is copied each time."""
         hits, between = found["hits"], found["between"]
 
         def place(acc: Column, i: Column) -> Column:
@@ -102,8 +105,20 @@ def _spans(text: Column, order: int, kind: Kind) -> Column:
             span = F.struct(start.alias("start"), end.alias("end"), hits[i].alias("hit"), near.alias("near"))
             return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.when(F.size(hits) > 0, F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, place)["spans"]).otherwise(none)
+        def block(number: Column) -> Column:
+            own = F.sequence(number * BLOCK, F.least(number * BLOCK + BLOCK, F.size(hits)) - 1)
+            return F.aggregate(own, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)
+
+        def joined(blocks: Column) -> Column:
+            before = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+            starts = F.aggregate(blocks, before, lambda acc, b: F.struct((acc["at"] + b["at"]).alias("at"), F.concat(acc["starts"], F.array(acc["at"])).alias("starts")))["starts"]
+
+            def moved(span: Column, by: Column) -> Column:
+                return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["hit"].alias("hit"), span["near"].alias("near"))
+
+            return let(starts, lambda s: F.flatten(F.transform(blocks, lambda b, i: F.transform(b["spans"], lambda span: moved(span, s[i])))))
+
+        return F.when(F.size(hits) > 0, let(F.transform(F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / BLOCK).cast("int")), block), joined)).otherwise(none)
 
     found = F.struct(F.regexp_extract_all(text, F.lit(kind.pattern), 0).alias("hits"), F.split(text, kind.pattern, -1).alias("between"))
     scored = F.transform(

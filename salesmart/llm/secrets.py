@@ -55,7 +55,14 @@ def novelty(candidate: str, around: str) -> float:
 
 
 def _novelty_at(text: str, start: int, end: int) -> float:
-    return novelty(text[start:end], text[max(0, start - AROUND) : start] + text[end : end + AROUND])
+    """Novelty of a string amid its surroundings, where its own copies count as absent, also those that the surroundings cut through."""
+    string, size = text[start:end], end - start
+    lo, hi = max(0, start - AROUND), end + AROUND
+    if (cut := text.find(string, max(0, lo - size + 1), min(start, lo + size - 1))) >= 0:
+        lo = cut + size
+    if (cut := text.find(string, max(end, hi - size + 1), hi + size - 1)) >= 0:
+        hi = cut
+    return novelty(string, text[lo:start].replace(string, " ") + text[end:hi].replace(string, " "))
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:

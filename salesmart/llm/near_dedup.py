@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,35 +40,50 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
 #: Shingles and documents that are weighed together, and bytes of text for each range of shingles that is counted at once.
 BLOCK_SHINGLES, BLOCK_DOCS, RANGE_BYTES = 1 << 21, 1 << 16, 8 << 20
-#: Least number of these ranges.
-RANGES = 64
+#: Least number of these ranges, as a power of two.
+RANGE_BITS = 6
+#: Bits of a shingle that are sent besides its range.
+KEY_BITS = 48
 #: Shingles sampled together.
 CHUNK = 1 << 16
 
 
-def _arrays(column: pa.Array | pa.ChunkedArray, kind: str) -> list[np.ndarray]:
-    """The values of a binary column as arrays of numbers."""
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+def _packed(values: np.ndarray, bounds: np.ndarray, rising: bool = False) -> pa.Array:
+    """The slices of ``values`` between ``bounds`` as a compressed binary column.
+
+    Bytes of equal place come together, and of ``rising`` values only the
+    steps are kept, so that the higher bytes take hardly any room.
+    """
+    codec, out = zstandard.ZstdCompressor(level=1), []
+    for a, b in zip(bounds, bounds[1:]):
+        own = np.diff(values[a:b], prepend=np.zeros(1, values.dtype)) if rising else values[a:b]
+        out.append(codec.compress(own.view(np.uint8).reshape(len(own), values.itemsize).T.tobytes()))
+    return pa.array(out, pa.binary())
 
 
-def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A binary column of the slices of ``values`` between ``bounds``."""
-    return pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: str, rising: bool = False) -> list[np.ndarray]:
+    """The slices again, as numbers of the same ``kind``."""
+    codec, out = zstandard.ZstdDecompressor(), []
+    for x in column:
+        own = np.frombuffer(codec.decompress(x.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+        out.append(np.cumsum(own, dtype=kind) if rising else own)
+    return out
 
 
 def _bounds(sizes: list[int] | np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(sizes, dtype=np.int64))
 
 
-def _split(docs: DataFrame, ranges: int) -> DataFrame:
-    """Blocks of neighbouring documents, each as one row for each of ``ranges`` ranges of shingles.
+def _split(docs: DataFrame, range_bits: int) -> DataFrame:
+    """Blocks of neighbouring documents, each as one row for each range of shingles of equal first bits.
 
-    A row has the block's different ``keys`` (64-bit shingles) of that range
+    A row has the block's different ``keys`` (the bits of a shingle that follow) of that range
     and in how many of its documents each is (``counts``), then these
     documents' places in the block (``places``) and how often each has the
     shingle (``repeats``). A block's first row also lists its documents.
     """
-    edges = np.array([i * (1 << 64) // ranges for i in range(1, ranges)], np.uint64)
+    ranges = 1 << range_bits
+    edges = np.arange(1, ranges, dtype=np.uint64) << np.uint64(64 - range_bits)
 
     def block(own: list[pa.RecordBatch], digests: list[bytes | None], runs: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
         every = np.concatenate(runs)
@@ -84,10 +100,11 @@ def _split(docs: DataFrame, ranges: int) -> DataFrame:
         ids, rows = (pa.concat_arrays([b.column(i) for b in own]) for i in (0, 1))
         columns = [
             pa.array(range(ranges), pa.int32()), pa.array([rows[0].as_py()] * ranges, pa.int64()),
-            _binary(keys, cuts), _binary(counts, cuts), _binary(places, inner), _binary(repeats, inner),
+            _packed((keys << np.uint64(range_bits)) >> np.uint64(64 - KEY_BITS), cuts, True), _packed(counts, cuts), _packed(places, inner), _packed(repeats, inner),
             *(pa.ListArray.from_arrays(listed, x) for x in (ids, rows, pa.array(digests, pa.binary()))),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["range", "block", "keys", "counts", "places", "repeats", "ids", "rows", "digests"])
+        every = pa.RecordBatch.from_arrays(columns, ["range", "block", "keys", "counts", "places", "repeats", "ids", "rows", "digests"])
+        return every.filter(pa.array(np.append(True, np.diff(cuts)[1:] > 0)))  # of the ranges without shingles, only the first is needed
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, digests, runs, sizes, n_runs = [], [], [], [], 0
@@ -118,26 +135,30 @@ def inverse_frequency(docs: np.ndarray, everything: int) -> np.ndarray:
 
 
 def _shingles(docs: DataFrame) -> DataFrame:
-    """Columns ``id``, ``row``, ``digest`` (of all words; null without words), ``shingles`` (different 32-bit hashes, sorted) and their ``weights``.
+    """Columns ``id``, ``row``, ``digest`` (of all words; null without words), ``shingles`` (different 32-bit hashes, sorted) and their ``weights``, both packed.
 
-    The documents of every shingle are counted by its 64-bit hash. All
-    documents' shingles of a range come together for that, already counted
-    by block, and their weights go back to the blocks.
+    The documents of every shingle are counted by its hash, of 54 bits or
+    more as ranges grow in number with the texts. All documents' shingles of
+    a range come together for that, already counted by block, and their
+    weights go back to the blocks.
     """
     everything, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    split = _split(docs, RANGES + size // RANGE_BYTES)
+    range_bits = max(RANGE_BITS, (size // RANGE_BYTES).bit_length())
+    split = _split(docs, range_bits)
 
     def weigh(rows: pa.Table) -> pa.Table:
-        keys, counts = _arrays(rows["keys"], "<u8"), _arrays(rows["counts"], "<u4")
+        keys, counts = _unpacked(rows["keys"], "<u8", True), _unpacked(rows["counts"], "<u4")
         bounds = _bounds([len(k) for k in keys])
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
         found = np.bincount(at, np.concatenate(counts), len(every))
-        names = _binary((np.concatenate(keys) >> np.uint64(32)).astype("<u4"), bounds)
-        weights = _binary(inverse_frequency(found, everything)[at], bounds)
+        first_bits = np.uint64(rows["range"][0].as_py() << (32 - range_bits))
+        names = _packed((first_bits | (np.concatenate(keys) >> np.uint64(KEY_BITS - 32 + range_bits))).astype("<u4"), bounds, True)
+        weights = _packed(inverse_frequency(found, everything)[at], bounds)
         return pa.table([rows["block"], names, weights, *(rows[c] for c in rest)], ["block", "names", "weights", *rest])
 
     def gather(rows: pa.Table) -> pa.Table:
-        names, weights, counts, places, repeats = (np.concatenate(_arrays(rows[c], k)) for c, k in (("names", "<u4"), ("weights", "<f4"), ("counts", "<u4"), ("places", "<u2"), ("repeats", "<u4")))
+        weights, counts, places, repeats = (np.concatenate(_unpacked(rows[c], k)) for c, k in (("weights", "<f4"), ("counts", "<u4"), ("places", "<u2"), ("repeats", "<u4")))
+        names = np.concatenate(_unpacked(rows["names"], "<u4", True))
         ids, own, digests = (pc.list_flatten(rows[c]) for c in ("ids", "rows", "digests"))
         keys = (places.astype(np.uint64) << np.uint64(32)) | np.repeat(names, counts)
         order = np.argsort(keys)
@@ -145,7 +166,7 @@ def _shingles(docs: DataFrame) -> DataFrame:
         keys, first = np.unique(keys, return_index=True)
         weights = (np.repeat(weights, counts) * (1 + np.log(repeats, dtype=np.float32)))[order][first]
         bounds = np.searchsorted(keys, np.arange(len(own) + 1, dtype=np.uint64) << np.uint64(32))
-        return pa.table([ids, own, digests, _binary(keys.astype("<u4"), bounds), _binary(weights.astype("<f4"), bounds)], ["id", "row", "digest", "shingles", "weights"])
+        return pa.table([ids, own, digests, _packed(keys.astype("<u4"), bounds, True), _packed(weights.astype("<f4"), bounds)], ["id", "row", "digest", "shingles", "weights"])
 
     rest = ["counts", "places", "repeats", "ids", "rows", "digests"]
     kinds = dict(split.dtypes)
@@ -211,8 +232,8 @@ def _buckets(shingled: DataFrame) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            sets = _arrays(batch.column(1), "<u4")
-            shingles, weight, bounds = np.concatenate(sets), np.concatenate(_arrays(batch.column(2), "<f4")), _bounds([len(x) for x in sets])
+            sets = _unpacked(batch.column(1), "<u4", True)
+            shingles, weight, bounds = np.concatenate(sets), np.concatenate(_unpacked(batch.column(2), "<f4")), _bounds([len(x) for x in sets])
             lo = 0
             while lo < len(batch):
                 hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + CHUNK, "right")) - 1)
@@ -230,7 +251,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = (_arrays(batch.column(i), kind) for i, kind in ((2, "<u4"), (3, "<f4"), (4, "<u4"), (5, "<f4")))
+            sets = (_unpacked(batch.column(i), kind, kind == "<u4") for i, kind in ((2, "<u4"), (3, "<f4"), (4, "<u4"), (5, "<f4")))
             alike = [similarity(*both) >= SIMILARITY for both in zip(*sets)]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
@@ -244,7 +265,7 @@ def _own_weights(texts: DataFrame) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for digest, kept, weights in zip(batch.column(0).to_pylist(), _arrays(batch.column(1), "<u4"), _arrays(batch.column(2), "<f4")):
+            for digest, kept, weights in zip(batch.column(0).to_pylist(), _unpacked(batch.column(1), "<u4", True), _unpacked(batch.column(2), "<f4")):
                 yield pa.RecordBatch.from_arrays([pa.array([digest] * len(kept), pa.binary()), pa.array(kept.astype(np.int64)), pa.array(weights.astype(np.float64))], ["digest", "shingle", "weight"])
 
     weighed = texts.select("digest", "shingles", "weights").mapInArrow(weigh, "digest binary, shingle long, weight double")
@@ -302,9 +323,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = materialize(members.join(centres.select("bucket", "centre"), "bucket"))
     stars = shared.filter("digest != centre").select(F.col("centre").alias("a"), F.col("digest").alias("b")).distinct()
 
-    # One copy of the shingles of each text that any comparison needs.
+    # One copy of the shingles of each text that any comparison needs, dealt by text once for all joins.
     compared = checked_broadcast(shared.select("digest").distinct())
-    needed = materialize(shingled.join(compared, "digest", "left_semi").groupBy("digest").agg(F.first("shingles").alias("shingles"), F.first("weights").alias("weights")))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = materialize(shingled.join(compared, "digest", "left_semi").repartition(parts, "digest").groupBy("digest").agg(F.first("shingles").alias("shingles"), F.first("weights").alias("weights")))
     links = materialize(_verified(stars, needed))
 
     # Where a bucket still holds several groups, its members meet the one with least text of its own.

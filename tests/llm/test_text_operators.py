@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from salesmart.llm import decontamination, near_dedup, quality
 from salesmart.llm.components import components
+from salesmart.llm.encoding import Encoder
 from salesmart.llm.secrets import find_secrets, novelty, scan_secrets
 from salesmart.llm.token_counts import PieceCounter, count_tokens
 from salesmart.llm.token_files import read_tokens, write_tokens
@@ -52,6 +54,24 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert read_tokens(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_stored_words_are_bounded_by_their_size(monkeypatch):
+    monkeypatch.setattr("salesmart.llm.encoding.KEPT_BYTES", 100_000)
+    monkeypatch.setattr("salesmart.llm.encoding.TEXTS_AT_ONCE", 1)
+    encoder = Encoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+    texts = [f"{i}" + "日本語" * 5_000 for i in range(20)]  # no spaces: each text is one word
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 3
+
+
+def test_pieces_keep_token_ids():
+    encoder, rnd = Encoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()), random.Random(2)
+    parts = [*"aabé '.,!?\n\t5²½µªºő日_-\x1c\xa0", "'s", "'re", "  ", " the", "\r\n", "\u0301"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 14))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts))):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def greedy(word, entries):
     n = at = 0
     while at < len(word):
@@ -180,6 +200,11 @@ def test_samples_agree_as_often_as_texts_are_alike():
     assert abs(np.mean(agreed) - same**near_dedup.ROWS) < 0.12
 
 
+def shingles_of(row):
+    packed = (pa.array([x], pa.binary()) for x in (row.shingles, row.weights))
+    return near_dedup._unpacked(next(packed), "<u4", True)[0], near_dedup._unpacked(next(packed), "<f4")[0]
+
+
 def test_shingles_weigh_by_their_own_documents(spark, monkeypatch):
     """Weights follow exact document counts, however many other shingles there are."""
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 20_000)
@@ -191,7 +216,7 @@ def test_shingles_weigh_by_their_own_documents(spark, monkeypatch):
     got = {r.id: r for r in near_dedup._shingles(docs).collect()}
     assert len(got) == len(texts)
     for i, own in enumerate(runs):
-        shingles, weights = np.frombuffer(got[i].shingles, "<u4"), np.frombuffer(got[i].weights, "<f4")
+        shingles, weights = shingles_of(got[i])
         expected = [(2 - np.log(having[run] + 1) / np.log(len(texts) + 2)) * (1 + np.log(n)) for run, n in own.items()]
         assert got[i].row == i and (np.diff(shingles.astype(np.int64)) > 0).all()
         assert len(weights) == len(shingles) == len(own) and np.allclose(np.sort(weights), np.sort(expected), atol=1e-5)
@@ -271,3 +296,28 @@ def test_stages_on_empty_tables(spark, odd):
         assert stage(spark, docs.limit(0), odd).count() == 0, name
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contamination(docs, items).filter("n_hit > 0 or size(items) > 0").count() == 0
+
+
+def test_repeated_secrets_are_all_found():
+    key = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzzFAKEKEY1"  # made up
+    line = f"AWS_SECRET_ACCESS_KEY={key}\n"
+    for text in (line * 2, line * 30, "x" * 385 + line * 2 + "y" * 385 + line):
+        assert [text[start:end].endswith(key) for start, end, _, _ in find_secrets(text)] == [True] * text.count(key)
+
+
+def test_near_copies_recall_against_all_pairs(spark):
+    rnd, texts = random.Random(8), []
+    for i in range(60):
+        words = prose(5000 + i, 150).split()
+        for _ in range(4):
+            copy = list(words)
+            for at in rnd.sample(range(150), rnd.randint(0, 4)):  # a similarity of about 0.75 to 1
+                copy[at] = "other"
+            texts.append(" ".join(copy))
+    docs = table(spark, texts)
+    rows = near_dedup._shingles(docs.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("row"), "text")).collect()
+    sets = {r.row: shingles_of(r) for r in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and a // 4 == b // 4 and near_dedup.similarity(*sets[a], *sets[b]) >= near_dedup.SIMILARITY]
+    group = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert len(links) > 100 and np.mean([group[a] == group[b] for a, b in links]) >= 0.9
+    assert all(a // 4 == g // 4 for a, g in group.items())

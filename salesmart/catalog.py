@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import shared_dir
-from salesmart.plans import baskets, breakdowns, customers, jobs, measures, models, periods, products, quality, sales, series
+from salesmart.plans import baskets, breakdowns, customers, jobs, lifecycle, measures, models, periods, products, quality, recommend, sales, series
 from salesmart.plans.measures import measures_by as report_grid
 from salesmart.sources.sinks import export_mart, read_export, read_mart, same_location, write_mart
 from salesmart.sources.star import read_star, table_path
@@ -429,6 +429,32 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return jobs.nightly_refresh(spark, base_dir, out_dir or run_dir(spark, "nightly"))
 
 
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.segment_migration(read_star(spark, base_dir).sale_facts)
+
+
+def churn_training_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF, horizon: int = 90) -> DataFrame:
+    """Saves the churn model and the table of scored buyers below ``out_dir`` (a fresh folder by default)."""
+    out_dir = out_dir or run_dir(spark, "churn")
+    scored = lifecycle.churn_model_job(read_star(spark, base_dir).sale_facts, os.path.join(out_dir, "model"), as_of, horizon)
+    write_mart(scored, os.path.join(out_dir, "buyers"))
+    return read_mart(spark, os.path.join(out_dir, "buyers"), scored.schema)
+
+
+def product_recommendations(spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+    """Saves the factor model and the recommendations below ``out_dir`` (a fresh folder by default)."""
+    star, out_dir = read_star(spark, base_dir), out_dir or run_dir(spark, "recommendations")
+    found = recommend.product_recommendations(star.sale_facts, star.products, os.path.join(out_dir, "model"), n)
+    write_mart(found, os.path.join(out_dir, "recommendations"))
+    return read_mart(spark, os.path.join(out_dir, "recommendations"), found.schema)
+
+
+def forecast_model_release(spark: SparkSession, base_dir: str, place: str | None = None, horizon: int = models.HORIZON, folds: int = 4) -> DataFrame:
+    """Saves a new version of the forecast model at ``place``, by default one that all runs of the shared folder add to."""
+    star, place = read_star(spark, base_dir), place or os.path.join(shared_dir(spark), "forecast-releases")
+    return models.forecast_model_release(star.sale_facts, star.holidays, place, horizon, folds)
+
+
 def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
     return products.returns_report(star.sale_facts, star.products)

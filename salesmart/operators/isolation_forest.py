@@ -25,10 +25,11 @@ distributed running count rather than one buffer per group).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -177,45 +178,60 @@ def fit_forest(
     return drawn.groupBy(GROUP, "_block").applyInPandas(_forest_builder(features, seed, max_samples), TREE_SCHEMA)
 
 
+#: Rows of a group that are scored together with one copy of its forest.
+ROWS_PER_CHUNK = 5_000
+
+
+def _mean_paths(x: np.ndarray, forest: pa.StructScalar) -> np.ndarray:
+    """Mean path length of each row of features ``x`` over all trees of ``forest``, every level walked by all rows at once."""
+    trees, total = forest.values, np.zeros(len(x))
+    nodes = {name: trees.field(name) for name in ("feature", "threshold", "left", "right", "leaf_path")}
+    for i in range(len(trees)):
+        feature, threshold, left, right, leaf_path = (column[i].values.to_numpy(zero_copy_only=False) for column in nodes.values())
+        at = np.zeros(len(x), np.int64)
+        while (inner := np.flatnonzero(left[at] >= 0)).size:
+            node = at[inner]
+            at[inner] = np.where(x[inner, feature[node]] < threshold[node], left[node], right[node])
+        total += leaf_path[at]
+    return total / len(trees)
+
+
 def score_forest(
     df: DataFrame,
     trees: DataFrame,
     features: Sequence[str],
     key: Sequence[str],
     groups: Sequence[str] = (),
-    max_tree_rows: int = 5_000,
 ) -> DataFrame:
-    """Adds ``score`` (-2^(-E[h]/c(psi)), lower is stranger) to every row."""
+    """Adds ``score`` (-2^(-E[h]/c(psi)), lower is stranger) to every row.
+
+    A group's trees are one array. Its rows come in chunks, and each chunk
+    meets the array once, so rows are never multiplied by trees. Rows of a
+    group without trees have a null score.
+    """
     gid = F.xxhash64(*[F.col(g) for g in groups]) if groups else F.lit(0).cast("long")
-    ids = list(dict.fromkeys([*groups, *key]))
-    rows = df.withColumn(GROUP, gid).withColumn("_x", F.array(*[F.col(f).cast("double") for f in features]))
-    max_depth = trees.agg(F.max(F.ceil(F.log2(F.greatest(F.col("psi"), F.lit(2)))))).first()[0]
-    steps = int(max_depth or 1)
-    # A tree row holds at most 2 x max_samples - 1 nodes (about 14 kB at 256
-    # samples), so 5,000 trees (50 groups of 100) broadcast as about 70 MB;
-    # larger forests are joined by group instead.
-    walked = rows.select(*ids, GROUP, "_x").join(checked_broadcast(trees, max_tree_rows), GROUP)
-    # The walk is unrolled into one expression per level (at most
-    # ceil(log2(max_samples)) levels), which whole-stage codegen compiles.
-    node = F.lit(0)
-    for level in range(steps):
-        step = F.when(F.get(F.col("left"), node) < 0, node).otherwise(
-            F.when(
-                F.get(F.col("_x"), F.get(F.col("feature"), node)) < F.get(F.col("threshold"), node),
-                F.get(F.col("left"), node),
-            ).otherwise(F.get(F.col("right"), node))
-        )
-        walked = walked.withColumn(f"_n{level}", step)
-        node = F.col(f"_n{level}")
-    leaf = node
-    paths = walked.select(*ids, GROUP, "psi", F.get(F.col("leaf_path"), leaf).alias("_h"))
-    mean_h = paths.groupBy(*ids, GROUP).agg(F.avg("_h").alias("_eh"), F.max("psi").alias("_psi"))
-    c = average_path_length_col(F.col("_psi").cast("double"))
-    scored = mean_h.select(
-        *ids,
-        F.when(c > 0, -F.pow(F.lit(2.0), -F.col("_eh") / c)).otherwise(F.lit(-1.0)).alias("score"),
+    forests = trees.groupBy(GROUP).agg(
+        F.max("psi").alias("_psi"), F.collect_list(F.struct("feature", "threshold", "left", "right", "leaf_path")).alias("_forest")
     )
-    return df.join(scored, ids, "left")
+    rows = df.select(gid.alias(GROUP), F.xxhash64(*[F.col(k) for k in key]).alias("_key"), F.struct(*df.columns).alias("_row"))
+    sizes = rows.groupBy(GROUP).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_CHUNK).alias("_chunks"))
+    chunks = rows.join(checked_broadcast(sizes), GROUP).groupBy(GROUP, F.pmod("_key", "_chunks").alias("_chunk")).agg(F.collect_list("_row").alias("_rows"))
+    inputs = F.transform("_rows", lambda row: F.array(*[F.coalesce(row[f].cast("double"), F.lit(float("nan"))) for f in features]))  # no number is less than another, as null isn't
+    met = chunks.join(forests, GROUP, "left").select("_rows", "_psi", F.flatten(inputs).alias("_x"), "_forest")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                x, forest = batch.column(2)[i].values.to_numpy(zero_copy_only=False).reshape(-1, len(features)), batch.column(3)[i]
+                paths = pa.array([_mean_paths(x, forest) if forest.is_valid else [None] * len(x)], pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), paths], ["_rows", "_psi", "_paths"])
+
+    kinds = dict(met.dtypes)
+    walked = met.mapInArrow(walk, f"_rows {kinds['_rows']}, _psi {kinds['_psi']}, _paths array<double>")
+    walked = walked.select("_psi", F.explode(F.arrays_zip("_rows", "_paths")).alias("_scored"))
+    c = average_path_length_col(F.col("_psi").cast("double"))
+    score = F.when(c > 0, -F.pow(F.lit(2.0), -F.col("_scored._paths") / c)).when(F.col("_psi").isNotNull(), F.lit(-1.0))
+    return walked.select("_scored._rows.*", score.alias("score"))
 
 
 def flag_anomalies(scored: DataFrame, contamination: float = 0.05, groups: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Model-backed analyses: anomaly days, customer clusters and revenue forecasts.
 
 The features are aggregated on the JVM (days, buyers, daily series); the
-models run as Spark jobs (MLlib K-Means, a distributed isolation forest,
+models run as Spark jobs (K-Means, a distributed isolation forest,
 per-series forecast fits) and their saved forms are plain Spark artefacts
 (a Parquet parameter table, a ``PipelineModel``).
 """
@@ -25,6 +25,7 @@ from salesmart.operators.materialize import materialize
 from salesmart.operators.small import checked_broadcast
 from salesmart.plans.customers import DEFAULT_AS_OF, rfm_base, standardization_stats
 from salesmart.plans.series import ANOMALY_INPUTS, daily_anomaly_features, daily_revenue_series
+from salesmart.sources.sinks import export_mart, read_export
 
 CONTAMINATION = 0.05
 N_TREES = 100
@@ -111,8 +112,7 @@ def kmeans_segments(sales: DataFrame, k: int = 5, as_of=DEFAULT_AS_OF, n_starts:
     monetary value. Returns (assignment, saveable model)."""
     scaled, stats, scale = segment_features(sales, as_of)
     scaled = materialize(scaled)
-    _, best = km.fit_best_start(scaled, Z_FEATURES, k, n_starts, seed, max_iter)
-    centres = [list(map(float, c)) for c in best.clusterCenters()]
+    _, centres = km.fit_best_start(scaled, Z_FEATURES, k, n_starts, seed, max_iter)
     final, assigned = km.converged_assignment(scaled, Z_FEATURES, centres, rank_by="monetary")
     model = km.segment_model(scale, Z_FEATURES, final)
     out = assigned.select("customer_id", "recency", "frequency", "monetary", F.col("cluster").cast("int"))
@@ -135,11 +135,11 @@ def kmeans_elbow(sales: DataFrame, ks: Sequence[int] = range(2, 11), as_of=DEFAU
                  seed: int = SEED, max_iter: int = 300) -> DataFrame:
     """Within-cluster sum of squares of the standardised RFM values per k (best start)."""
     scaled, _, _ = segment_features(sales, as_of)
-    vec = km.feature_vectors(scaled, Z_FEATURES)
+    features = km.feature_rows(scaled, Z_FEATURES)
     try:
-        best = km.best_of_starts(vec, list(ks), n_starts, seed, max_iter)
+        best = km.best_of_starts(features, list(ks), n_starts, seed, max_iter)
     finally:
-        vec.unpersist()
+        features.unpersist()
     spark = sales.sparkSession
     rows = [(int(k), float(best[int(k)][0])) for k in ks]
     return spark.createDataFrame(rows, "k int, inertia double")
@@ -208,6 +208,57 @@ def forecast_backtest(sales: DataFrame, holidays: DataFrame, horizon: int = HORI
     )
 
 
+def forecast_modes(series: DataFrame, holidays: DataFrame, horizon: int = HORIZON, folds: int = 4) -> DataFrame:
+    """The error of both seasonality modes on the last ``folds`` horizons, each predicted from the days before it.
+
+    Per mode and fold, the days with lines before the holdout, those in it
+    and the mean absolute percentage error. ``chosen`` marks the mode of the
+    lower mean error. All folds of a mode are fitted by one job.
+    """
+    spark, last = series.sparkSession, series.agg(F.max("ds")).first()[0]
+    columns = "seasonality_mode string, fold int, holdout_end date, train_days bigint, holdout_days bigint, mape double, chosen boolean"
+    if last is None:
+        return spark.createDataFrame([], columns)
+    folded = series.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+    age = F.datediff(F.lit(last), "ds") - (F.col("fold") - 1) * horizon
+    train, held = materialize(folded.where(age >= horizon)), materialize(folded.where(age.between(0, horizon - 1) & (F.col("y") != 0)))
+    ends = spark.createDataFrame([(i, last - dt.timedelta(days=(i - 1) * horizon)) for i in range(1, folds + 1)], "fold int, holdout_end date")
+    days = ends.join(train.groupBy("fold").agg(F.count(F.lit(1)).alias("train_days")), "fold", "left").join(held.groupBy("fold").agg(F.count(F.lit(1)).alias("holdout_days")), "fold", "left")
+    errors = None
+    for mode in ("multiplicative", "additive"):
+        params = materialize(fc.fit(train, ["fold"], fc.ForecastSettings(mode=mode), holiday_table(holidays)))
+        error = F.abs(F.col("y") - F.col("yhat")) / F.abs("y")
+        own = fc.predict_at(params, held, ["fold"], holiday_table(holidays)).groupBy("fold").agg(F.avg(error).alias("mape")).withColumn("seasonality_mode", F.lit(mode))
+        own = days.join(own.drop("seasonality_mode"), "fold", "left").withColumn("seasonality_mode", F.lit(mode))
+        errors = own if errors is None else errors.unionByName(own)
+    errors = materialize(errors)
+    means = {r.seasonality_mode: r.mean for r in errors.groupBy("seasonality_mode").agg(F.avg("mape").alias("mean")).collect()}
+    worse = means["multiplicative"] is not None and means["additive"] is not None and means["additive"] < means["multiplicative"]
+    zero = F.lit(0).cast("bigint")
+    return errors.select(
+        "seasonality_mode", "fold", "holdout_end", F.coalesce("train_days", zero).alias("train_days"), F.coalesce("holdout_days", zero).alias("holdout_days"),
+        "mape", (F.col("seasonality_mode") == ("additive" if worse else "multiplicative")).alias("chosen"),
+    )
+
+
+def forecast_model_release(sales: DataFrame, holidays: DataFrame, place: str, horizon: int = HORIZON, folds: int = 4) -> DataFrame:
+    """Compare both seasonality modes, refit the better one on all days and save it at ``place`` as a new version.
+
+    Earlier versions stay. Raises an error if the saved version predicts otherwise than the fitted one.
+    """
+    series = materialize(daily_revenue_series(sales))
+    compared = materialize(forecast_modes(series, holidays, horizon, folds))
+    chosen = compared.where("chosen").select("seasonality_mode").first()
+    if chosen is None:
+        return compared
+    params = materialize(fc.fit(series, (), fc.ForecastSettings(mode=chosen[0]), holiday_table(holidays)))
+    export_mart(params, place)
+    before, after = (fc.forecast(p, horizon, holidays=holiday_table(holidays)) for p in (params, read_export(sales.sparkSession, place, params.schema)))
+    if not before.exceptAll(after).isEmpty():
+        raise RuntimeError(f"the forecast model saved at {place} predicts otherwise than the fitted one")
+    return compared
+
+
 def save_forecast_model(params: DataFrame, path: str) -> None:
     """Save a fitted forecast (its parameter table) into ``path``, which must not exist yet."""
     params.write.mode("errorifexists").parquet(path)

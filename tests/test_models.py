@@ -93,7 +93,7 @@ def test_kmeans_recovers_planted_groups(spark):
             rows.append((len(rows), g, *[float(v + rng.normal(0, 0.5)) for v in c]))
     df = spark.createDataFrame(rows, "id int, g int, a double, b double, c double")
     _, best = km.fit_best_start(df, ["a", "b", "c"], 5, n_starts=3)
-    final, assigned = km.converged_assignment(df, ["a", "b", "c"], [list(x) for x in best.clusterCenters()])
+    final, assigned = km.converged_assignment(df, ["a", "b", "c"], best)
     pairs = assigned.select("g", "cluster").distinct().collect()
     assert len(pairs) == 5 and len({p.cluster for p in pairs}) == 5
     costs = [km.fit_best_start(df, ["a", "b", "c"], k, n_starts=2)[0] for k in (3, 5, 7)]
@@ -163,15 +163,40 @@ def test_elbow_inertia_is_the_sum_of_squared_distances(spark):
     rng = np.random.default_rng(11)
     pts = np.vstack([rng.normal(c, 0.7, size=(50, 3)) for c in ((-5, 0, 0), (5, 0, 0), (0, 6, 0))])
     df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double, c double")
-    vec = km.feature_vectors(df, ["a", "b", "c"])
-    best = km.best_of_starts(vec, [2, 3, 4], n_starts=3)
-    for k, (cost, model) in best.items():
-        cents = np.array([list(c) for c in model.clusterCenters()])
+    best = km.best_of_starts(km.feature_rows(df, ["a", "b", "c"]), [2, 3, 4], n_starts=3)
+    for k, (cost, centres) in best.items():
+        cents = np.array(centres)
         brute = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
         assert cost == pytest.approx(brute, rel=1e-6)
     assert best[2][0] > best[3][0] > best[4][0]
 
 
+def test_all_fits_share_their_passes(spark, monkeypatch):
+    """As many passes as the longest fit needs, and no worse than a library's own starts."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    rng = np.random.default_rng(12)
+    pts = np.vstack([rng.normal(c, 0.9, size=(80, 2)) for c in ((0, 0), (4, 0), (0, 5), (6, 6))])
+    df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double")
+    passes, one_pass = [], km._pass
+    monkeypatch.setattr(km, "_pass", lambda rows, centres: passes.append(len(centres)) or one_pass(rows, centres))
+    rows = km.feature_rows(df, ["a", "b"])
+    together = km.best_of_starts(rows, [2, 4], n_starts=4)
+    n_together, alone = len(passes), []
+    assert passes[0] == passes[-1] == 8 and passes[:-1] == sorted(passes[:-1], reverse=True)
+    for k in (2, 4):
+        passes.clear()
+        assert km.best_of_starts(rows, [k], n_starts=4)[k][0] == pytest.approx(together[k][0])
+        alone.append(len(passes))
+    assert n_together == max(alone)
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    for k in (2, 4):
+        library = min(KMeans(k=k, seed=i).fit(vectors).summary.trainingCost for i in range(4))
+        assert together[k][0] <= library * 1.001
+    assert km.best_of_starts(rows.limit(0), [3], n_starts=2)[3][0] == 0
+
+
 def test_models_run_on_odd_rows(spark, odd):
     # Nulls in discounts, costs, customers and sellers, repeated rows and keys.
     scores = catalog.anomaly_scores(spark, odd).collect()

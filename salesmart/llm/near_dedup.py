@@ -39,11 +39,11 @@ SIMILARITY = 0.8
 #: Documents of similarity 0.8 meet in one of the buckets with a chance of 0.9992.
 BANDS, ROWS = 10, 3
 #: Shingles and documents that are weighed together, and bytes of text for each range of shingles that is counted at once.
-BLOCK_SHINGLES, BLOCK_DOCS, RANGE_BYTES = 1 << 21, 1 << 16, 8 << 20
+BLOCK_SHINGLES, BLOCK_DOCS, RANGE_BYTES = 1 << 20, 1 << 16, 8 << 20
 #: Least number of these ranges, as a power of two.
 RANGE_BITS = 6
 #: Bits of a shingle that are sent besides its range.
-KEY_BITS = 48
+KEY_BITS = 44
 #: Shingles sampled together.
 CHUNK = 1 << 16
 
@@ -137,10 +137,10 @@ def inverse_frequency(docs: np.ndarray, everything: int) -> np.ndarray:
 def _shingles(docs: DataFrame) -> DataFrame:
     """Columns ``id``, ``row``, ``digest`` (of all words; null without words), ``shingles`` (different 32-bit hashes, sorted) and their ``weights``, both packed.
 
-    The documents of every shingle are counted by its hash, of 54 bits or
+    The documents of every shingle are counted by its hash, of 50 bits or
     more as ranges grow in number with the texts. All documents' shingles of
-    a range come together for that, already counted by block, and their
-    weights go back to the blocks.
+    a range come together for that, already counted by block, and the counts
+    go back to the blocks.
     """
     everything, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     range_bits = max(RANGE_BITS, (size // RANGE_BYTES).bit_length())
@@ -153,24 +153,24 @@ def _shingles(docs: DataFrame) -> DataFrame:
         found = np.bincount(at, np.concatenate(counts), len(every))
         first_bits = np.uint64(rows["range"][0].as_py() << (32 - range_bits))
         names = _packed((first_bits | (np.concatenate(keys) >> np.uint64(KEY_BITS - 32 + range_bits))).astype("<u4"), bounds, True)
-        weights = _packed(inverse_frequency(found, everything)[at], bounds)
-        return pa.table([rows["block"], names, weights, *(rows[c] for c in rest)], ["block", "names", "weights", *rest])
+        frequency = _packed(found.astype("<u4")[at], bounds)
+        return pa.table([rows["block"], names, frequency, *(rows[c] for c in rest)], ["block", "names", "frequency", *rest])
 
     def gather(rows: pa.Table) -> pa.Table:
-        weights, counts, places, repeats = (np.concatenate(_unpacked(rows[c], k)) for c, k in (("weights", "<f4"), ("counts", "<u4"), ("places", "<u2"), ("repeats", "<u4")))
+        frequency, counts, places, repeats = (np.concatenate(_unpacked(rows[c], k)) for c, k in (("frequency", "<u4"), ("counts", "<u4"), ("places", "<u2"), ("repeats", "<u4")))
         names = np.concatenate(_unpacked(rows["names"], "<u4", True))
         ids, own, digests = (pc.list_flatten(rows[c]) for c in ("ids", "rows", "digests"))
         keys = (places.astype(np.uint64) << np.uint64(32)) | np.repeat(names, counts)
         order = np.argsort(keys)
         keys = keys[order]
         keys, first = np.unique(keys, return_index=True)
-        weights = (np.repeat(weights, counts) * (1 + np.log(repeats, dtype=np.float32)))[order][first]
+        weights = (np.repeat(inverse_frequency(frequency, everything), counts) * (1 + np.log(repeats, dtype=np.float32)))[order][first]
         bounds = np.searchsorted(keys, np.arange(len(own) + 1, dtype=np.uint64) << np.uint64(32))
         return pa.table([ids, own, digests, _packed(keys.astype("<u4"), bounds, True), _packed(weights.astype("<f4"), bounds)], ["id", "row", "digest", "shingles", "weights"])
 
     rest = ["counts", "places", "repeats", "ids", "rows", "digests"]
     kinds = dict(split.dtypes)
-    weighed = split.groupBy("range").applyInArrow(weigh, "block long, names binary, weights binary, " + ", ".join(f"{c} {kinds[c]}" for c in rest))
+    weighed = split.groupBy("range").applyInArrow(weigh, "block long, names binary, frequency binary, " + ", ".join(f"{c} {kinds[c]}" for c in rest))
     return weighed.groupBy("block").applyInArrow(gather, f"id {dict(docs.dtypes)['id']}, row long, digest binary, shingles binary, weights binary")
 
 

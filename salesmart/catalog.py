@@ -19,6 +19,7 @@ from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import shared_dir
 from salesmart.plans import baskets, breakdowns, customers, jobs, lifecycle, measures, models, periods, products, quality, recommend, sales, series
 from salesmart.plans.measures import measures_by as report_grid
+from salesmart.plans.report_matrix import report_matrix as matrix
 from salesmart.sources.sinks import export_mart, read_export, read_mart, same_location, write_mart
 from salesmart.sources.star import read_star, table_path
 
@@ -429,6 +430,10 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return jobs.nightly_refresh(spark, base_dir, out_dir or run_dir(spark, "nightly"))
 
 
+def report_matrix(spark: SparkSession, base_dir: str, by=("stores.region", "products.category"), where=None) -> DataFrame:
+    return matrix(read_star(spark, base_dir), by, where)
+
+
 def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.segment_migration(read_star(spark, base_dir).sale_facts)
 

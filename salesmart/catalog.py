@@ -320,21 +320,21 @@ def daily_anomaly_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.daily_anomaly_features(read_star(spark, base_dir).sale_facts)
 
 
-def anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _written(spark, models.anomaly_scores(read_star(spark, base_dir).sale_facts), "anomaly-scores")
+def anomaly_scores(spark: SparkSession, base_dir: str, contamination: float = models.CONTAMINATION) -> DataFrame:
+    return _written(spark, models.anomaly_scores(read_star(spark, base_dir).sale_facts, contamination), "anomaly-scores")
 
 
-def top_anomalies(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
-    return models.top_anomalies(anomaly_scores(spark, base_dir), limit)
+def top_anomalies(spark: SparkSession, base_dir: str, limit: int | None = None, contamination: float = models.CONTAMINATION) -> DataFrame:
+    return models.top_anomalies(anomaly_scores(spark, base_dir, contamination), limit)
 
 
-def anomaly_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
+def anomaly_overlay(spark: SparkSession, base_dir: str, contamination: float = models.CONTAMINATION) -> DataFrame:
     star = read_star(spark, base_dir)
-    return models.anomaly_overlay(star.sale_facts, models.anomaly_scores(star.sale_facts))
+    return models.anomaly_overlay(star.sale_facts, models.anomaly_scores(star.sale_facts, contamination))
 
 
-def store_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.store_anomaly_scores(read_star(spark, base_dir).sale_facts)
+def store_anomaly_scores(spark: SparkSession, base_dir: str, contamination: float = models.CONTAMINATION) -> DataFrame:
+    return models.store_anomaly_scores(read_star(spark, base_dir).sale_facts, contamination)
 
 
 def kmeans_segments(spark: SparkSession, base_dir: str, k: int = 5, n_starts: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:

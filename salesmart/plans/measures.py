@@ -406,7 +406,8 @@ FROM t
 
 def seller_mix(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Per seller, sale month and merged category: stored net revenue, with the
-    seller's whole-month revenue and its share of the home store's month.
+    seller's whole-month revenue and, of what the home store sold that month,
+    the share that the seller sold there.
 
     Lines without a seller or with an unknown seller are left out; unknown
     products and null categories fall under category null. The home store's
@@ -414,7 +415,7 @@ def seller_mix(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> Dat
     """
     y = F.year("sale_date").cast("int").alias("year")
     m = F.month("sale_date").cast("int").alias("month")
-    per_product = sales.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "product_id", y, m).agg(
+    per_product = sales.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "product_id", "store_id", y, m).agg(
         decimal_sum("net_revenue").alias("_net")
     )
     cats = with_merged_category(products.select("product_id", "category"))
@@ -423,13 +424,13 @@ def seller_mix(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> Dat
         per_product.join(homes, "seller_id", "inner")
         .join(cats, "product_id", "left")
         .groupBy("seller_id", "home_store_id", "year", "month", "category")
-        .agg(F.sum("_net").alias("_net"))
+        .agg(F.sum("_net").alias("_net"), F.sum(F.when(F.col("store_id") == F.col("home_store_id"), F.col("_net"))).alias("_home_net"))
     )
-    seller_month = F.sum("_net").over(Window.partitionBy("seller_id", "year", "month"))
+    month = Window.partitionBy("seller_id", "year", "month")
     store_month = sales.groupBy(F.col("store_id").alias("home_store_id"), y, m).agg(
         decimal_sum("net_revenue").alias("_store_net")
     )
-    out = by_cat.withColumn("_seller_net", seller_month).join(store_month, ["home_store_id", "year", "month"], "left")
+    out = by_cat.withColumns({"_seller_net": F.sum("_net").over(month), "_seller_home": F.sum("_home_net").over(month)}).join(store_month, ["home_store_id", "year", "month"], "left")
     return out.select(
         "seller_id",
         "year",
@@ -437,22 +438,23 @@ def seller_mix(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> Dat
         "category",
         F.col("_net").cast("double").alias("net_revenue"),
         F.col("_seller_net").cast("double").alias("seller_month_revenue"),
-        safe_div("_seller_net", "_store_net").alias("share_of_home_store"),
+        safe_div("_seller_home", "_store_net").alias("share_of_home_store"),
     )
 
 
 SELLER_MIX_SQL = """
 WITH l AS (
   SELECT s.seller_id, se.store_id AS home, CAST(year(s.sale_date) AS INTEGER) AS year,
-         CAST(month(s.sale_date) AS INTEGER) AS month, lower(trim(nfc_normalize(p.category))) AS category, s.net_revenue
+         CAST(month(s.sale_date) AS INTEGER) AS month, lower(trim(nfc_normalize(p.category))) AS category, s.net_revenue,
+         CASE WHEN s.store_id = se.store_id THEN s.net_revenue END AS at_home
   FROM sale_facts s JOIN sellers se ON s.seller_id = se.seller_id LEFT JOIN products p ON s.product_id = p.product_id
-), c AS (SELECT seller_id, home, year, month, category, COALESCE(SUM(net_revenue), 0) AS net FROM l GROUP BY 1, 2, 3, 4, 5),
+), c AS (SELECT seller_id, home, year, month, category, COALESCE(SUM(net_revenue), 0) AS net, COALESCE(SUM(at_home), 0) AS at_home FROM l GROUP BY 1, 2, 3, 4, 5),
 st AS (SELECT store_id, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
               COALESCE(SUM(net_revenue), 0) AS net FROM sale_facts GROUP BY 1, 2, 3)
 SELECT c.seller_id, c.year, c.month, c.category, CAST(c.net AS DOUBLE) AS net_revenue,
        CAST(SUM(c.net) OVER (PARTITION BY c.seller_id, c.year, c.month) AS DOUBLE) AS seller_month_revenue,
        CASE WHEN COALESCE(st.net, 0) = 0 THEN 0.0
-            ELSE CAST(SUM(c.net) OVER (PARTITION BY c.seller_id, c.year, c.month) AS DOUBLE) / CAST(st.net AS DOUBLE) END
+            ELSE CAST(SUM(c.at_home) OVER (PARTITION BY c.seller_id, c.year, c.month) AS DOUBLE) / CAST(st.net AS DOUBLE) END
          AS share_of_home_store
 FROM c LEFT JOIN st ON st.store_id = c.home AND st.year = c.year AND st.month = c.month
 """

@@ -116,7 +116,7 @@ def kpis(sales: DataFrame, start=None, end=None) -> DataFrame:
     agg = rows.agg(
         decimal_sum("net_revenue").alias("_net"),
         decimal_sum("gross_profit").alias("_profit"),
-        F.avg("net_revenue").alias("_avg"),
+        F.count("net_revenue").alias("_known"),
         F.count(F.lit(1)).alias("sales_count"),
         F.countDistinct("customer_id").alias("customer_count"),
     )
@@ -126,7 +126,7 @@ def kpis(sales: DataFrame, start=None, end=None) -> DataFrame:
         F.when(F.col("_net") > 0, round2(F.col("_profit") * 100 / F.col("_net")))
         .otherwise(F.lit(0.0))
         .alias("margin_pct"),
-        round2("_avg").alias("avg_ticket"),
+        round2(F.try_divide("_net", "_known")).alias("avg_ticket"),
         F.col("sales_count").cast("bigint").alias("sales_count"),
         F.col("customer_count").cast("bigint").alias("customer_count"),
     )

@@ -14,8 +14,8 @@ Two table shapes are built on this:
   changed, and readers take, per key, the row of the latest committed
   batch (a log-structured merge, aggregated with partial aggregation).
 
-``compact`` folds every committed batch into one snapshot, so the read
-cost stays proportional to the table, not to the number of batches.
+Where one compacted table is wanted, write what a reader returns as an
+ordinary Parquet table.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ from salesmart.operators.small import checked_broadcast
 
 COMMITS = "_commits"
 DATA = "data"
-SNAPSHOTS = "snapshots"
-SNAPSHOT_COMMITS = "_snapshot_commits"
 
 
 def _commit_path(table: str) -> str:
@@ -71,28 +69,9 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
 
-def latest_snapshot(spark: SparkSession, table: str):
-    """(upto batch_id, path) of the newest committed snapshot, or None."""
-    try:
-        rows = spark.read.schema("upto long, attempt string").parquet(os.path.join(table, SNAPSHOT_COMMITS)).collect()
-    except Exception as exc:
-        if _missing(exc):
-            return None
-        raise
-    if not rows:
-        return None
-    best = max(rows, key=lambda r: r["upto"])
-    return best["upto"], os.path.join(table, SNAPSHOTS, f"upto={best['upto']}", f"attempt={best['attempt']}")
-
-
 def read_committed(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """All committed rows of a table, with their batch_id.
-
-    Rows come from the newest snapshot (tagged with the batch it covers up
-    to) plus the committed batches after it.
-    """
+    """All committed rows of a table, with their batch_id."""
     commits = committed(spark, table)
-    snap = latest_snapshot(spark, table)
     path = os.path.join(table, DATA)
     try:
         rows = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
@@ -101,47 +80,7 @@ def read_committed(spark: SparkSession, table: str, schema=None) -> DataFrame:
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
         raise
     # One small row per committed batch; checked, since a long-lived stream has many.
-    rows = rows.join(checked_broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
-    if snap is None:
-        return rows
-    upto, snap_path = snap
-    base = spark.read.parquet(snap_path)
-    return base.unionByName(rows.where(F.col("batch_id") > upto), allowMissingColumns=True)
-
-
-def compact(spark: SparkSession, table: str, latest_only_keys: Sequence[str] | None = None,
-            columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()) -> int | None:
-    """Write the table as of its last committed batch into one snapshot.
-
-    Readers then read the snapshot plus later batches instead of every batch
-    folder. For an upsert table pass its keys and columns (only the latest
-    value per key is kept); for an append table pass neither. Older folders
-    stay in place and are simply no longer read. Returns the batch the
-    snapshot covers, or None for an empty table.
-    """
-    upto = committed(spark, table).agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    snap = latest_snapshot(spark, table)
-    if snap is not None and snap[0] >= upto:
-        return snap[0]
-    if latest_only_keys:
-        rows = read_upsert_table(spark, table, latest_only_keys, columns)
-    else:
-        rows = read_committed(spark, table).drop("batch_id")
-        if columns:
-            rows = rows.select(*columns)
-    attempt = uuid.uuid4().hex
-    out = rows.withColumn("batch_id", F.lit(upto).cast("long"))
-    path = os.path.join(table, SNAPSHOTS, f"upto={upto}", f"attempt={attempt}")
-    writer = out.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark.createDataFrame([(upto, attempt)], "upto long, attempt string").coalesce(1).write.mode("append").parquet(
-        os.path.join(table, SNAPSHOT_COMMITS)
-    )
-    return upto
+    return rows.join(checked_broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def read_append_table(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
@@ -149,7 +88,7 @@ def read_append_table(spark: SparkSession, table: str, columns: Sequence[str]) -
 
 
 def read_upsert_table(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the latest committed batch (or the snapshot)."""
+    """Per key, the values written by the latest committed batch."""
     rows = read_committed(spark, table)
     values = [c for c in columns if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))

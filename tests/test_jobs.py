@@ -104,27 +104,6 @@ def test_streams_survive_restart(spark, odd, scratch_dir):
     assert_same(SJ.read_load_monitor(spark, tables["monitor"][0]), odd, SJ.LOAD_MONITOR_SQL)
 
 
-def test_compacted_tables_read_the_same(spark, odd, scratch_dir):
-    from salesmart.streaming import tables
-
-    sales = read_star(spark, odd).sale_facts
-    landing = os.path.join(scratch_dir, "in")
-    cut = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
-    _deliver(spark, sales, landing, dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc), cut, "a")
-    watched = os.path.join(landing, "*")
-    daily = (os.path.join(scratch_dir, "d", "t"), os.path.join(scratch_dir, "d", "ck"))
-    enriched = (os.path.join(scratch_dir, "e", "t"), os.path.join(scratch_dir, "e", "ck"))
-    SJ.daily_store_revenue(SJ.sale_line_stream(spark, watched, 1), *daily).awaitTermination()
-    SJ.enriched_sales_sink(SJ.sale_line_stream(spark, watched, 1), *enriched).awaitTermination()
-    assert tables.compact(spark, daily[0], SJ.DAILY_KEYS, SJ.DAILY_COLUMNS) is not None
-    assert tables.compact(spark, enriched[0], columns=SJ.ENRICHED_COLUMNS, partition_by=("year", "month")) is not None
-    _deliver(spark, sales, landing, cut, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), "b")
-    SJ.daily_store_revenue(SJ.sale_line_stream(spark, watched, 1), *daily).awaitTermination()
-    SJ.enriched_sales_sink(SJ.sale_line_stream(spark, watched, 1), *enriched).awaitTermination()
-    assert_same(SJ.read_daily_store_revenue(spark, daily[0]), odd, SJ.DAILY_STORE_REVENUE_SQL)
-    assert_same(SJ.read_enriched_sink(spark, enriched[0]), odd, SJ.ENRICHED_SALES_SINK_SQL)
-
-
 def test_clean_sales_job_writes_both_tables(spark, odd, scratch_dir):
     star = read_star(spark, odd)
     clean_path, quarantine_path = J.clean_sales_job(star.sale_facts, star.products, os.path.join(scratch_dir, "c"))

@@ -156,3 +156,23 @@ def test_sales_clean_with_one_line_copied_many_times(spark):
 
 def test_basket_size(spark, odd):
     assert_same(catalog.basket_size(spark, odd), odd, S.BASKET_SIZE_SQL)
+
+
+def test_revenue_summary_of_hand_worked_lines(spark):
+    from decimal import Decimal
+
+    from salesmart.plans.sales import revenue_summary
+
+    rows = [(1, "2024-01-10", "5.00"), (1, "2024-01-10", "7.50"), (2, "2024-01-12", None), (3, "2024-01-09", "10.00"), (4, "2024-01-06", "99.00"), (5, "2024-01-13", "99.00")]
+    sales = spark.createDataFrame([(i, dt.date.fromisoformat(d), None if v is None else Decimal(v)) for i, d, v in rows], "sale_id long, sale_date date, net_revenue decimal(18,2)")
+    assert tuple(revenue_summary(sales, "2024-01-10", "2024-01-12").first()) == (12.5, 2, 6.25, 10.0, 0.25)
+    assert tuple(revenue_summary(sales, "2023-01-01", "2023-01-02").first()) == (0.0, 0, None, 0.0, None)
+
+
+def test_mean_ticket_is_rounded_once(spark):
+    from salesmart.plans.sales import kpis
+
+    lines = spark.range(200_001).selectExpr("id customer_id", "date'2024-01-01' sale_date", "cast(if(id < 100000, 0.01, 0) as decimal(18,2)) net_revenue", "cast(0 as decimal(18,2)) gross_profit")
+    assert kpis(lines).first().avg_ticket == 0.0  # a mean just below half a cent
+    none = lines.limit(1).selectExpr("customer_id", "sale_date", "cast(null as decimal(18,2)) net_revenue", "gross_profit")
+    assert kpis(none).first().avg_ticket is None

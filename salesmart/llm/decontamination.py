@@ -163,6 +163,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     as strings, each once), ``near_items`` (items with proximity matches
     only). Texts without words hit nothing and are never hit; rows of equal
     id are reported apart. Other columns are ignored.
+    An empty table of documents gives an empty result, an empty benchmark no hits.
     """
     index = build_index(docs, id_col, text_col)
     hits = materialize(search_index(index, benchmark))

@@ -313,6 +313,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Groups are what links of ``SIMILARITY`` or more connect. Texts without
     words are groups of their own; shorter texts than a shingle are one
     shingle. Null ids come last, and other columns are ignored.
+    An empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
     shingled = materialize(_shingles(rows))

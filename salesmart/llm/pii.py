@@ -138,7 +138,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A span has ``start`` and ``end`` (in code points, end exclusive),
     ``kind``, ``order`` (the kind's place in ``KINDS``) and ``score``. Spans
     of different kinds may overlap. A null or empty text has none; other
-    columns are ignored.
+    columns are ignored. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = F.array_sort(F.concat(*(_spans(text, i, k) for i, k in enumerate(KINDS))))

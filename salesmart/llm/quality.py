@@ -107,7 +107,7 @@ def fit_quality(docs: DataFrame, good: Column, text_col: str = "text", id_col: s
     """A model of ``good`` (true or false; rows where it is null are left out) from the texts of ``docs``.
 
     The linear fit and its calibration take ``FIT_DOCS + CALIBRATION_DOCS``
-    rows, those whose ids come first in hash order. Where these are all good,
+    rows, the first of a somewhat larger draw by the ids' hashes. Where these are all good,
     all bad or none, every text scores the same: their smoothed share of good ones.
     """
     labelled = docs.select(F.col(text_col).alias("text"), good.cast("boolean").alias("good"), F.col(id_col).alias("id")).filter("good is not null")
@@ -145,7 +145,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     """Per document its id and ``score``, the chance (0 to 1) that it is good.
 
     Null and empty texts are scored alike, as spaces. Other
-    columns are ignored.
+    columns are ignored. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

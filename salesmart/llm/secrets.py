@@ -101,7 +101,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str, float]]:
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its id and ``found``: spans of secrets with ``start``, ``end`` (code points, end exclusive), ``kind`` and ``novelty``.
 
-    A null or empty text has none; other columns are ignored.
+    A null or empty text has none; other columns are ignored. An empty table gives an empty result.
     """
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("novelty", pa.float64())])
 

@@ -73,6 +73,7 @@ def shard_documents(docs: DataFrame, tree: Tree = Tree(), id_col: str = "doc_id"
     Slots count from 0 without gaps in each shard, in random order, so copies
     of a document are spread over it. Input columns of these names give way.
     Rows of equal id share a shard; so do rows without an id.
+    An empty table gives an empty result.
     """
     key = F.col(id_col)
     rows = packed(docs, shard=shard_of(key, tree), grown=shard_of(key, tree.grown()), spread=F.xxhash64(F.monotonically_increasing_id()))

@@ -78,7 +78,7 @@ class PieceCounter:
 def count_tokens(docs: DataFrame, vocabulary: Iterable[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its id, ``n_words`` (separated by white space) and ``n_tokens``.
 
-    Null and empty texts have none; other columns are ignored.
+    Null and empty texts have none; other columns are ignored. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sorted(set(vocabulary)))
 

@@ -60,6 +60,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id
 
     ``tokenizer`` is the JSON text of a byte-level BPE tokenizer. A null text
     counts as empty. Null ids come first; rows of equal id are all kept.
+    Other columns are ignored, and an empty table gives a folder without blocks.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)

@@ -298,6 +298,13 @@ def test_stages_on_empty_tables(spark, odd):
     assert decontamination.contamination(docs, items).filter("n_hit > 0 or size(items) > 0").count() == 0
 
 
+def test_empty_tables_and_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, "token=abcdefgh1"), (1, "token=abcdefgh1"), (None, None)], "doc_id long, text string")  # a made-up token
+    assert sorted(len(r.found) for r in scan_secrets(docs).collect()) == [0, 1, 1]
+    assert sorted(r.n_words for r in count_tokens(docs, ["a"]).collect()) == [0, 1, 1]
+    assert scan_secrets(docs.limit(0)).count() == count_tokens(docs.limit(0), ["a"]).count() == 0
+
+
 def test_repeated_secrets_are_all_found():
     key = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzzFAKEKEY1"  # made up
     line = f"AWS_SECRET_ACCESS_KEY={key}\n"

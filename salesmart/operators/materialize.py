@@ -7,6 +7,10 @@ checkpoint to the shared folder the session names in
 does not trigger a recomputation from the raw fact. On a cluster the
 folder must be configured (only a shared folder survives the loss of an
 executor); a local session without one gets a fresh folder in its warehouse.
+
+Once the result is written nothing reads the shuffles behind it again, so
+their files are freed at once instead of when the driver next collects
+garbage. A long job then holds the shuffles of one step, not of all.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting that frees a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, applying the setting if needed."""
@@ -52,5 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once, written to the shared checkpoint folder and read back."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # select: a query takes the setting when it is made
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)

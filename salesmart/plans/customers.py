@@ -247,21 +247,23 @@ def calendar_months(calendar_days: DataFrame) -> DataFrame:
 
 def retention_monthly(sales: DataFrame, calendar_days: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per calendar month M: |B(M-1)|, |B(M-1) and B(M)|, the literal buyer ratio
-    |B(month before as_of)| / |B(M-1)| and the true retention rate."""
+    |B(month before as_of)| / |B(M-1)| and the true retention rate.
+
+    A buyer's next month tells whether they stayed, so the fact is read once
+    and only the counts per month are kept."""
     day = parse_date(as_of, "as_of", required=True)
     ref_month = F.add_months(F.lit(day.replace(day=1)), -1)
-    pairs = buyer_months(sales)
-    counts = pairs.groupBy("month_start").agg(F.count(F.lit(1)).alias("_buyers"))
-    nxt = pairs.select(F.add_months("month_start", 1).alias("month_start"), "customer_id")
-    retained = nxt.join(pairs, ["month_start", "customer_id"], "inner").groupBy("month_start").agg(
-        F.count(F.lit(1)).alias("_retained")
+    following = F.lead("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    stays = following == F.add_months("month_start", 1)
+    counts = materialize(
+        buyer_months(sales).select("month_start", stays.alias("_stays")).groupBy("month_start").agg(
+            F.count(F.lit(1)).alias("_prev"), F.count_if("_stays").alias("_retained")
+        )
     )
-    ref = counts.where(F.col("month_start") == ref_month).select(F.col("_buyers").alias("_ref"))
-    ref_count = ref.first()
-    ref_value = ref_count["_ref"] if ref_count else 0
+    ref = counts.where(F.col("month_start") == ref_month).first()
+    ref_value = ref["_prev"] if ref else 0
     months = calendar_months(calendar_days)
-    prev = counts.select(F.add_months("month_start", 1).alias("month_start"), F.col("_buyers").alias("_prev"))
-    out = months.join(prev, "month_start", "left").join(retained, "month_start", "left")
+    out = months.join(counts.withColumn("month_start", F.add_months("month_start", 1)), "month_start", "left")
     previous = F.coalesce("_prev", F.lit(0))
     return out.select(
         F.year("month_start").cast("int").alias("year"),
@@ -374,15 +376,24 @@ def clean_status(c: str = "status"):
 
 
 def customer_360(sales: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One profile row per customer, buyers and non-buyers alike."""
-    per_buyer = buyers(sales).groupBy("customer_id").agg(
+    """One profile row per customer, buyers and non-buyers alike.
+
+    The fact is read once, into sums per buyer that also give the scores."""
+    day = parse_date(as_of, "as_of", required=True)
+    per_buyer = materialize(buyers(sales).groupBy("customer_id").agg(
         F.min("sale_date").alias("first_purchase_date"),
         F.max("sale_date").alias("last_purchase_date"),
         F.count(F.lit(1)).alias("_frequency"),
         decimal_sum("net_revenue").alias("_monetary"),
         decimal_sum(line_net_from_parts()).alias("_net_parts"),
+    ))
+    base = per_buyer.select(
+        "customer_id",
+        F.datediff(F.lit(day), "last_purchase_date").cast("int").alias("recency"),
+        F.col("_frequency").alias("frequency"),
+        F.col("_monetary").cast("double").alias("monetary"),
     )
-    segments = rfm_customers(sales, as_of).select("customer_id", "segment")
+    segments = score_rfm(base).select("customer_id", "segment")
     prof = customers.select("customer_id", clean_status().alias("status"), "signup_date")
     out = prof.join(per_buyer, "customer_id", "left").join(segments, "customer_id", "left")
     signed_after = F.when(

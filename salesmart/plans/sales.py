@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.expr import (
@@ -175,9 +175,10 @@ ORDER BY sale_date
 def latest_months(sales: DataFrame, year: int | None = None, limit: int = 12) -> DataFrame:
     """Newest months of the monthly mart, optionally of one year; year 0 or None means all."""
     n = check_limit(limit)
+    if year:  # a range of dates reaches the scan, the year of the mart would not
+        first, next_year = (F.make_date(F.lit(int(year) + i), F.lit(1), F.lit(1)) for i in (0, 1))
+        sales = sales.where((F.col("sale_date") >= first) & (F.col("sale_date") < next_year))
     mart = monthly_sales(sales).drop("quantity")
-    if year:
-        mart = mart.where(F.col("year") == F.lit(int(year)))
     return mart.orderBy(F.desc("year"), F.desc("month")).limit(n)
 
 
@@ -353,6 +354,16 @@ REPEATED_LINES_BROADCAST_ROWS = 2_000_000
 ZERO_QUANTITY = "zero_quantity"
 
 
+def repeated_lines(sales: DataFrame) -> tuple[DataFrame, Column]:
+    """Keys of the sale lines stored more than once, and the condition that joins ``sales`` to them.
+
+    Only the two key columns of all lines are shuffled to find them.
+    """
+    keys = sales.groupBy(F.col("sale_id").alias("_sale"), F.col("line_no").alias("_no")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = checked_broadcast(materialize(keys.where("_n > 1").select("_sale", "_no")), REPEATED_LINES_BROADCAST_ROWS)
+    return repeated, F.col("sale_id").eqNullSafe(F.col("_sale")) & F.col("line_no").eqNullSafe(F.col("_no"))
+
+
 def validated_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sale lines with copies removed and a ``reason`` column: null for a
     passing line, else unknown_product or zero_quantity.
@@ -364,9 +375,7 @@ def validated_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     copied a million times costs one row per partition.
     """
     payload = [c for c in SALE_COLUMNS if c not in ("sale_id", "line_no")]
-    keys = sales.groupBy(F.col("sale_id").alias("_sale"), F.col("line_no").alias("_no")).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = checked_broadcast(materialize(keys.where("_n > 1").select("_sale", "_no")), REPEATED_LINES_BROADCAST_ROWS)
-    same = F.col("sale_id").eqNullSafe(F.col("_sale")) & F.col("line_no").eqNullSafe(F.col("_no"))
+    repeated, same = repeated_lines(sales)
     first = sales.join(repeated, same, "left_semi").groupBy("sale_id", "line_no").agg(
         F.min_by(F.struct(*payload), F.col("recorded_at")).alias("_line")
     )

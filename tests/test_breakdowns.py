@@ -11,6 +11,7 @@ from salesmart import catalog
 from salesmart.plans import breakdowns as B
 from salesmart.plans.baskets import PRODUCT_AFFINITY_SQL, product_affinity
 from salesmart.sources.sinks import current_export
+from salesmart.sources.star import read_star
 from tests.oracle import assert_same
 
 
@@ -34,6 +35,19 @@ def test_bridge_adds_up(spark, odd):
         assert r.gross_revenue - r.discount_loss - r.missing_net + r.difference == pytest.approx(r.net_revenue, abs=1e-6)
 
 
+def test_bridge_counts_every_copy_but_the_first_as_repeated(spark, sf0001):
+    lines = read_star(spark, sf0001).sale_facts.dropDuplicates(["sale_id", "line_no"]).where("net_revenue is not null")
+    once = lines.orderBy("sale_id", "line_no").limit(3)
+    later = once.withColumn("recorded_at", F.expr("recorded_at + interval 1 day"))
+    before = {(r.year, r.month): r.repeated_net for r in B.revenue_bridge(lines).collect()}
+    assert set(before.values()) == {0.0}
+    after = {(r.year, r.month): r.repeated_net for r in B.revenue_bridge(lines.unionAll(later).unionAll(later)).collect()}
+    expected = dict(before)
+    for r in once.collect():
+        expected[r.sale_date.year, r.sale_date.month] += 2 * float(r.net_revenue)
+    assert after == pytest.approx(expected)
+
+
 def test_groups_add_up_to_the_company(spark, odd):
     total = "round(sum(gross_revenue), 2) total"
     groups = catalog.time_measures_by(spark, odd, by=["sellers.seller_id"]).groupBy("year", "month").agg(F.expr(total))

@@ -29,6 +29,26 @@ def test_etl_job_writes_all_marts(spark, sf0001, scratch_dir):
     assert any(p.startswith("year=") for p in parts)
 
 
+def test_nightly_refresh_writes_what_it_reports(spark, sf0001, scratch_dir):
+    report = {(r.job, r.output): r.row_count for r in J.nightly_refresh(spark, sf0001, scratch_dir).collect()}
+    con = duck(sf0001)
+    buyers, days = con.execute("SELECT COUNT(DISTINCT customer_id), COUNT(DISTINCT sale_date) FROM sale_facts").fetchone()
+    assert report["etl_job", "rfm_customers"] == buyers
+    assert report["model_training_job", "customer_clusters"] == buyers
+    assert report["model_training_job", "anomaly_scores"] == days
+
+    def output(name):
+        return spark.read.parquet(os.path.join(scratch_dir, "models", name))
+
+    for (job, name), rows in report.items():
+        if job == "model_training_job" and name != "segment_model":
+            assert output(name).count() == rows
+    clusters = output("customer_clusters")
+    assert clusters.select("customer_id").distinct().count() == buyers
+    flagged = output("anomaly_scores").where("is_anomaly").count()
+    assert 0 < flagged < 0.2 * days
+
+
 def test_etl_refuses_to_overwrite_input(spark, sf0001):
     sales = read_star(spark, sf0001).sale_facts
     with pytest.raises(ValueError):

@@ -26,6 +26,16 @@ def test_date_filter_is_pushed_into_the_scan(spark, sf0001):
     assert "LessThanOrEqual(sale_date,2024-03-31)" in plan
 
 
+def test_a_year_of_months_is_a_range_of_dates_at_the_scan(spark, sf0001):
+    plan = _plan(catalog.latest_months(spark, sf0001, year=2023))
+    assert "GreaterThanOrEqual(sale_date,2023-01-01)" in plan and "LessThan(sale_date,2024-01-01)" in plan
+
+
+@pytest.mark.parametrize("name", ["customer_360", "retention_monthly"])
+def test_later_steps_do_not_read_the_fact_again(spark, sf0001, name):
+    assert "sale_facts.parquet" not in _plan(getattr(catalog, name)(spark, sf0001))
+
+
 def test_monthly_mart_reads_only_its_columns(spark, sf0001):
     plan = _plan(monthly_sales(read_star(spark, sf0001).sale_facts))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]

@@ -5,6 +5,7 @@ Texts and credentials below are made up for these tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from salesmart.llm import decontamination, near_dedup, quality
+from salesmart.llm import decontamination, near_dedup, quality, queries
 from salesmart.llm.components import components
 from salesmart.llm.encoding import Encoder
 from salesmart.llm.secrets import find_secrets, novelty, scan_secrets
@@ -328,3 +329,22 @@ def test_near_copies_recall_against_all_pairs(spark):
     group = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
     assert len(links) > 100 and np.mean([group[a] == group[b] for a, b in links]) >= 0.9
     assert all(a // 4 == g // 4 for a, g in group.items())
+
+
+def test_secrets_report_equals_plain_patterns(spark, scratch_dir):
+    key = "0123456789abcdef" * 2
+    texts = [
+        None, "", "password = short", "token: abcdefgh1 and API-KEY=abcdefgh2 apikey='abcdefgh3'", f"é {key} AKIA{'Z9' * 8} {key}", f"secret={key}",
+        prose(1, 3000) + f" passwd={key}", "AKIAABC",
+    ]
+    table(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    plain = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32),
+    ]
+    for r in queries.secrets(spark, scratch_dir).collect():
+        found = [(m.start(), i, m.end(), kind) for i, (kind, p, group, least) in enumerate(plain) for m in re.finditer(p, texts[r.doc_id] or "") if len(m[group]) >= least]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+        counts = Counter(kind for *_, kind in found)
+        assert (r.n_assign, r.n_access, r.n_hex) == (counts["assign"], counts["access"], counts["hex"])
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()

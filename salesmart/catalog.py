@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.params import parse_date
 from salesmart.operators.materialize import shared_dir
-from salesmart.plans import baskets, breakdowns, customers, jobs, lifecycle, measures, models, periods, products, quality, recommend, sales, series
+from salesmart.plans import baskets, breakdowns, customers, jobs, lifecycle, measures, models, periods, planning, products, purchases, quality, recommend, sales, series
 from salesmart.plans.measures import measures_by as report_grid
 from salesmart.plans.report_matrix import report_matrix as matrix
 from salesmart.sources.sinks import export_mart, read_export, read_mart, same_location, write_mart
-from salesmart.sources.star import read_star, table_path
+from salesmart.sources.schemas import PURCHASE_ORDERS
+from salesmart.sources.star import read_star, read_table, table_path
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -460,6 +461,36 @@ def forecast_model_release(spark: SparkSession, base_dir: str, place: str | None
     return models.forecast_model_release(star.sale_facts, star.holidays, place, horizon, folds)
 
 
+def unexplained_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchases.unexplained_returns(read_star(spark, base_dir).sale_facts)
+
+
+def repurchase_curve(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return purchases.repurchase_curve(read_star(spark, base_dir).sale_facts, as_of)
+
+
+def price_volume_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = read_star(spark, base_dir)
+    return breakdowns.price_volume_mix(star.sale_facts, star.products)
+
+
+def replenishment_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, window: int = 90, cover: int = 30, z: float = 1.65) -> DataFrame:
+    """Writes the order plan to ``out_dir`` (a fresh folder by default)."""
+    star, out_dir = read_star(spark, base_dir), out_dir or run_dir(spark, "orders")
+    orders = read_table(spark, table_path(base_dir, "purchase_orders"), PURCHASE_ORDERS, "purchase_orders")
+    plan = planning.replenishment(star.sale_facts, star.products, star.stock_snapshots, orders, window, cover, z)
+    write_mart(plan, out_dir)
+    return read_mart(spark, out_dir, plan.schema)
+
+
+def store_plan_job(spark: SparkSession, base_dir: str, out_dir: str | None = None, horizon: int = models.HORIZON) -> DataFrame:
+    """Saves the stores' forecast model and the revenue plan below ``out_dir`` (a fresh folder by default)."""
+    star, out_dir = read_star(spark, base_dir), out_dir or run_dir(spark, "store-plan")
+    plan = planning.store_plan(star.sale_facts, star.stores, star.holidays, os.path.join(out_dir, "model"), horizon)
+    write_mart(plan, os.path.join(out_dir, "plan"))
+    return read_mart(spark, os.path.join(out_dir, "plan"), plan.schema)
+
+
 def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     star = read_star(spark, base_dir)
     return products.returns_report(star.sale_facts, star.products)

@@ -364,23 +364,30 @@ def repeated_lines(sales: DataFrame) -> tuple[DataFrame, Column]:
     return repeated, F.col("sale_id").eqNullSafe(F.col("_sale")) & F.col("line_no").eqNullSafe(F.col("_no"))
 
 
-def validated_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sale lines with copies removed and a ``reason`` column: null for a
-    passing line, else unknown_product or zero_quantity.
+def once_loaded(sales: DataFrame, columns: list[str]) -> DataFrame:
+    """The line's key and ``columns`` of one row per (sale_id, line_no), that with the earliest recorded_at.
 
-    Copies of a (sale_id, line_no) collapse to the earliest recorded_at.
-    Copies agree in every other column. Repeated keys are found by a count of
-    the two key columns, and only their lines are grouped with all columns;
-    ``min_by`` combines on each partition before the shuffle, so even a line
-    copied a million times costs one row per partition.
+    Repeated keys are found by a count of the two key columns, and only their
+    lines are grouped with all columns; ``min_by`` combines on each partition
+    before the shuffle, so even a line copied a million times costs one row
+    per partition.
     """
-    payload = [c for c in SALE_COLUMNS if c not in ("sale_id", "line_no")]
+    payload = [c for c in columns if c not in ("sale_id", "line_no")]
     repeated, same = repeated_lines(sales)
     first = sales.join(repeated, same, "left_semi").groupBy("sale_id", "line_no").agg(
         F.min_by(F.struct(*payload), F.col("recorded_at")).alias("_line")
     )
     collapsed = first.select("sale_id", "line_no", *[F.col(f"_line.{c}").alias(c) for c in payload])
-    lines = sales.join(repeated, same, "left_anti").select(*SALE_COLUMNS).unionByName(collapsed)
+    return sales.join(repeated, same, "left_anti").select("sale_id", "line_no", *payload).unionByName(collapsed)
+
+
+def validated_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sale lines with copies removed and a ``reason`` column: null for a
+    passing line, else unknown_product or zero_quantity.
+
+    Copies of a (sale_id, line_no) collapse to the earliest recorded_at.
+    """
+    lines = once_loaded(sales, SALE_COLUMNS)
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     tagged = lines.join(checked_broadcast(known, KNOWN_PRODUCTS_BROADCAST_ROWS), "product_id", "left")
     reason = (

@@ -101,6 +101,17 @@ STOCK_SNAPSHOTS = _schema(
     ("stock_value", DecimalType(18, 2)),
 )
 
+#: Orders to suppliers, which stand beside the star.
+PURCHASE_ORDERS = _schema(
+    ("order_id", LongType()),
+    ("ordered_on", DateType()),
+    ("supplier_id", LongType()),
+    ("store_id", LongType()),
+    ("product_id", LongType()),
+    ("ordered_qty", IntegerType()),
+    ("received_on", DateType()),
+)
+
 # Table name -> declared schema, in the order the star is described.
 STAR_SCHEMAS: dict[str, StructType] = {
     "sale_facts": SALE_FACTS,

@@ -19,6 +19,7 @@ STAR_TABLES = [
     "calendar_days",
     "holidays",
     "stock_snapshots",
+    "purchase_orders",
 ]
 
 

@@ -30,11 +30,13 @@ def unexplained_returns(sales: DataFrame) -> DataFrame:
     of_return = (F.when(returned, F.col(c)).alias(c) for c in ("sale_id", "line_no", "store_id", "seller_id", "unit_price", "discount"))
     moves = lines.groupBy("customer_id", "product_id", "sale_date", *of_return).agg(F.sum(F.col("quantity").cast("long")).alias("units"))
     # Untraced returns have no history, so each receipt may go its own way.
-    history = Window.partitionBy("customer_id", "product_id", F.when(~traced, F.col("sale_id"))).orderBy("sale_date", F.isnotnull("sale_id"), "sale_id", "line_no")
+    # Columns rather than expressions let the windows below share one shuffle and sort.
+    moves = moves.withColumn("alone", F.when(~traced, F.col("sale_id"))).withColumn("is_return", F.isnotnull("sale_id"))
+    history = Window.partitionBy("customer_id", "product_id", "alone").orderBy("sale_date", "is_return", "sale_id", "line_no")
     balanced = moves.withColumn("balance", F.sum("units").over(history))
     lowest = balanced.withColumn("lowest", F.least(F.lit(0), F.min("balance").over(history)))
     found = lowest.withColumn("missing", F.coalesce(F.lag("lowest").over(history), F.lit(0)) - F.col("lowest"))
-    return found.where(F.isnotnull("sale_id")).select(
+    return found.where("is_return").select(
         "sale_id", "line_no", "sale_date", "store_id", "seller_id", "customer_id", "product_id",
         (-F.col("units")).alias("returned_units"),
         F.when(traced, F.col("missing")).alias("unexplained_units"),

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from salesmart import catalog
+from salesmart.operators import small
 from salesmart.plans.sales import monthly_sales
 from salesmart.sources.star import read_star
 
@@ -51,6 +53,17 @@ def test_products_are_aggregated_before_the_catalog_join(spark, sf0001):
     assert "HashAggregate" in plan[join_at:]
 
 
+@pytest.mark.parametrize(
+    "name, dealt_by",
+    [("store_business_grid", "customer_id")],
+)
+def test_tasks_get_a_bounded_number_of_rows(spark, sf0001, monkeypatch, name, dealt_by):
+    monkeypatch.setattr(small, "ROWS_PER_TASK", 100)
+    plan = _plan(getattr(catalog, name)(spark, sf0001))
+    counts = [int(n) for n in re.findall(rf"hashpartitioning\({dealt_by}#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert counts and min(counts) > read_star(spark, sf0001).sale_facts.count() // 100
+
+
 @pytest.mark.parametrize(
     "name",
     ["monthly_sales", "kpis", "rfm_segment_counts", "abc_class_counts", "revenue_by_category", "active_customers",

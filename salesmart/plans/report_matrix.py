@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expr import decimal_sum, line_gross, month_start, safe_div, with_merged_category
 from salesmart.operators.materialize import materialize
-from salesmart.operators.small import checked_broadcast
+from salesmart.operators.small import checked_broadcast, parts_for
 from salesmart.plans.breakdowns import ATTRIBUTE_KEYS
 from salesmart.plans.customers import ACTIVE_STATUS
 from salesmart.plans.periods import month_spine
@@ -43,16 +43,19 @@ class _Grid:
         return wanted
 
     def keys(self, fact: str) -> list[str]:
-        """The columns that tie the fact's rows to the tables of its attributes."""
-        return [ATTRIBUTE_KEYS[table] for table in self._named(fact)]
+        """What to sum the fact by once its products are named: the other tables' keys and the products' attributes."""
+        named = self._named(fact)
+        return [*(ATTRIBUTE_KEYS[table] for table in named if table != "products"), *(f"`{n}`" for n in self.by if n in named.get("products", ()))]
 
     def attributes(self, fact: str) -> list[str]:
         named = self._named(fact)
         return [n for n in self.by if n in named.get(n.partition(".")[0], ())]
 
-    def cells(self, fact: str, rows: DataFrame) -> DataFrame:
-        """``rows``, which have the fact's keys, with their attributes at every ``level`` of subtotal. Unknown stores are left out."""
+    def named(self, fact: str, rows: DataFrame, *tables: str) -> DataFrame:
+        """``rows`` that meet the filters on ``tables``, with the chosen attributes of these. Unknown stores are left out."""
         for table, names in self._named(fact).items():
+            if table not in tables:
+                continue
             key, named = ATTRIBUTE_KEYS[table], self.star.table(table)
             if "products.category" in names:
                 named = with_merged_category(named)
@@ -61,9 +64,12 @@ class _Grid:
             for name in names:
                 if name in self.where:
                     rows = rows.where(F.col(f"`{name}`").isin(self.where[name]))
-        attributes = self.attributes(fact)
+        return rows
+
+    def cells(self, fact: str, rows: DataFrame) -> DataFrame:
+        """``rows``, which have the fact's attributes, at every ``level`` of subtotal."""
         others = [c for c in rows.columns if c not in self.by and c not in self.where]  # keys and what was summed
-        kept = [F.when(F.col("level") > self.by.index(n), F.col(f"`{n}`")).alias(n) for n in attributes]
+        kept = [F.when(F.col("level") > self.by.index(n), F.col(f"`{n}`")).alias(n) for n in self.attributes(fact)]
         return rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(self.by))))).select("level", *kept, *others)
 
 
@@ -82,16 +88,23 @@ def report_matrix(star, by: Sequence[str] = ("stores.region", "products.category
     once in their subtotal.
     """
     grid, month = _Grid(star, by, where or {}), month_start("sale_date").alias("month_start")
-    lines, cell = star.sale_facts, ["level", *by]
+    # Lines hardly shrink when summed by product, so products are named first.
+    count, cell, lines = parts_for(star.sale_facts), ["level", *by], star.sale_facts
+    if any(n.startswith("products.") for n in [*by, *(where or {})]):
+        lines = grid.named("lines", lines.repartition(count, "product_id"), "products")
     cost = F.col("quantity") * F.coalesce("unit_cost", F.lit(0).cast("decimal(14,4)"))
     summed = lines.groupBy(*grid.keys("lines"), month).agg(decimal_sum(line_gross()).alias("gross"), decimal_sum(cost).alias("cost"))
+    summed = grid.named("lines", summed, "stores", "sellers", "customers")
     sold = grid.cells("lines", summed).groupBy(*_quoted(cell), "month_start").agg(F.sum("gross").alias("gross"), F.sum("cost").alias("cost"))
     sold = materialize(sold)
 
+    # Dealt by buyer and month first, as one buyer may have a large part of all lines.
     active = star.customers.where(F.lower("status") == ACTIVE_STATUS).select("customer_id").distinct()
-    keys = dict.fromkeys([*grid.keys("lines"), "customer_id"])
-    buyers = grid.cells("lines", lines.select(*keys, month).distinct().join(active, "customer_id", "left_semi"))
-    buyers = buyers.select(*_quoted(cell), "month_start", "customer_id").distinct().groupBy(*_quoted(cell), "month_start").agg(F.count(F.lit(1)).alias("buyers"))
+    bought = grid.named("lines", lines.where("customer_id is not null"), "stores", "sellers")
+    bought = bought.select(*_quoted([n for n in grid.attributes("lines") if not n.startswith("customers.")]), month, "customer_id")
+    bought = bought.repartition(count, "customer_id", "month_start").distinct().repartition(count, "customer_id").join(active, "customer_id", "left_semi")
+    buyers = grid.cells("lines", grid.named("lines", bought, "customers")).select(*_quoted(cell), "month_start", "customer_id").distinct()
+    buyers = buyers.groupBy(*_quoted(cell), "month_start").agg(F.count(F.lit(1)).alias("buyers"))
 
     # The calendar is a fixed number of months.
     calendar = [row.month_start for row in month_spine(star.calendar_days).collect()]
@@ -103,11 +116,11 @@ def report_matrix(star, by: Sequence[str] = ("stores.region", "products.category
     months = months.withColumns(earlier)
 
     # Stock and targets hold for all months of a cell.
-    stock = star.stock_snapshots.groupBy(*grid.keys("stock")).agg(decimal_sum("stock_value").alias("value"), F.count("stock_value").alias("values"))
+    stock = grid.named("stock", star.stock_snapshots, "products").groupBy(*grid.keys("stock")).agg(decimal_sum("stock_value").alias("value"), F.count("stock_value").alias("values"))
     target = star.sellers.groupBy(*grid.keys("targets")).agg(decimal_sum("monthly_target").alias("target"))
     for fact, rows, sums in (("stock", stock, ("value", "values")), ("targets", target, ("target",))):
         own = ["level", *grid.attributes(fact)]
-        standing = grid.cells(fact, rows).groupBy(*_quoted(own)).agg(*(F.sum(s).alias(s) for s in sums))
+        standing = grid.cells(fact, grid.named(fact, rows, "stores", "sellers")).groupBy(*_quoted(own)).agg(*(F.sum(s).alias(s) for s in sums))
         standing = standing.select(*(F.col(f"`{n}`").alias(f"_{i}") for i, n in enumerate(own)), *sums)
         same = F.lit(True)
         for i, name in enumerate(own):

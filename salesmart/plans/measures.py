@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.expr import decimal_sum, line_gross, safe_div, with_merged_category
 from salesmart.functions.labels import target_status
-from salesmart.operators.small import checked_broadcast
+from salesmart.operators.small import checked_broadcast, parts_for
 
 
 def _zero_if_null(c: str, dtype: str):
@@ -415,16 +415,19 @@ def seller_mix(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> Dat
     """
     y = F.year("sale_date").cast("int").alias("year")
     m = F.month("sale_date").cast("int").alias("month")
-    per_product = sales.where(F.col("seller_id").isNotNull()).groupBy("seller_id", "product_id", "store_id", y, m).agg(
-        decimal_sum("net_revenue").alias("_net")
-    )
     cats = with_merged_category(products.select("product_id", "category"))
     homes = sellers.select("seller_id", F.col("store_id").alias("home_store_id"))
+    # Lines hardly shrink when summed by seller and product, so they are dealt by product and summed by category.
+    sold = sales.where(F.col("seller_id").isNotNull()).select("seller_id", "product_id", "store_id", y, m, "net_revenue")
     by_cat = (
-        per_product.join(homes, "seller_id", "inner")
+        sold.repartition(parts_for(sales), "product_id")
         .join(cats, "product_id", "left")
+        .join(homes, "seller_id", "inner")
         .groupBy("seller_id", "home_store_id", "year", "month", "category")
-        .agg(F.sum("_net").alias("_net"), F.sum(F.when(F.col("store_id") == F.col("home_store_id"), F.col("_net"))).alias("_home_net"))
+        .agg(
+            decimal_sum("net_revenue").alias("_net"),
+            F.sum(F.when(F.col("store_id") == F.col("home_store_id"), F.coalesce("net_revenue", F.lit(0)))).alias("_home_net"),
+        )
     )
     month = Window.partitionBy("seller_id", "year", "month")
     store_month = sales.groupBy(F.col("store_id").alias("home_store_id"), y, m).agg(

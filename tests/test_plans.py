@@ -55,7 +55,7 @@ def test_products_are_aggregated_before_the_catalog_join(spark, sf0001):
 
 @pytest.mark.parametrize(
     "name, dealt_by",
-    [("store_business_grid", "customer_id"), ("report_matrix", "customer_id")],
+    [("store_business_grid", "customer_id"), ("report_matrix", "customer_id"), ("seller_mix", "product_id")],
 )
 def test_tasks_get_a_bounded_number_of_rows(spark, sf0001, monkeypatch, name, dealt_by):
     monkeypatch.setattr(small, "ROWS_PER_TASK", 100)

@@ -13,6 +13,7 @@ from salesmart.plans import customers as C
 from salesmart.plans import jobs as J
 from salesmart.plans import products as P
 from salesmart.plans import sales as S
+from salesmart.sources.sinks import write_mart
 from salesmart.sources.star import read_star
 from salesmart.streaming import jobs as SJ
 from tests.oracle import assert_same, duck
@@ -161,3 +162,10 @@ def test_incremental_run_reads_only_new_loads_and_touched_months(spark, sf0001,
     jobs.monthly_sales_incremental(spark, read_star(spark, sf0001).sale_facts, scratch_dir + "/state", cutoffs)
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "LessThanOrEqual(recorded_at,2024-06-03" in plans[-1] and "GreaterThanOrEqual(sale_date," in plans[-1]
+
+
+def test_scattered_rows_of_a_partition_are_written_together(spark, scratch_dir):
+    path = f"{scratch_dir}/mart"
+    write_mart(spark.range(8000).selectExpr("id", "id % 2 AS month").repartition(8), path, partition_by=("month",))
+    written = spark.read.parquet(path)
+    assert written.count() == 8000 and len(written.inputFiles()) == 2

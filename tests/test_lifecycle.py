@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from salesmart import catalog
+from salesmart.operators import small
 from salesmart.plans import lifecycle, models, recommend
 from salesmart.sources.sinks import read_export
+from salesmart.sources.star import read_star
 from tests.oracle import assert_same
 
 SALES = "customer_id long, sale_date date, quantity int, product_id long, net_revenue decimal(18,2)"
@@ -115,3 +118,11 @@ def test_additive_series_choose_the_additive_mode(spark):
     found = models.forecast_modes(series, holidays).where("chosen").select("seasonality_mode").distinct().collect()
     assert [r[0] for r in found] == ["additive"]
     assert models.forecast_modes(series.limit(0), holidays).count() == 0
+
+
+def test_offers_meet_in_tasks_of_bounded_size(spark, sf0001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(small, "ROWS_PER_TASK", 500)
+    star = read_star(spark, sf0001)
+    plan = recommend.product_recommendations(star.sale_facts, star.products, f"{scratch_dir}/model")._jdf.queryExecution().toString()
+    counts = [int(n) for n in re.findall(r"hashpartitioning\(user#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert counts and min(counts) > spark.sparkContext.defaultParallelism

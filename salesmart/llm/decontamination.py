@@ -24,8 +24,8 @@ from salesmart.llm.columns import text_bytes
 from salesmart.llm.words import words_of
 from salesmart.operators.materialize import materialize, shared_dir
 
-#: Words after which a segment ends.
-SEGMENT_WORDS = 1_000_000
+#: Words after which a segment ends. A segment is one row, which writers, readers and Python workers hold several times.
+SEGMENT_WORDS = 250_000
 #: Words of a benchmark phrase.
 WINDOW = 10
 #: Words that may be added or missing between a phrase's words in a proximity match.

@@ -13,8 +13,8 @@ counts a batch.
   are upserted.
 * ``enriched_sales_sink``: the enriched fact, appended once per line and
   partitioned by year and month. Within a micro-batch, copies collapse to
-  the earliest arrival with ``min_by`` (combined on each partition before
-  the shuffle); across batches, a copy is dropped when its line is already
+  the earliest arrival with ``min_by``, in tasks of a counted number of
+  lines; across batches, a copy is dropped when its line is already
   in the table. Copies arrive at most ``copy_window`` apart, so only
   committed rows of the batch's months recorded since then are probed.
 * ``load_monitor``: per UTC hour of arrival, lines, late lines and revenue,
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.expr import decimal_sum, utc_date
+from salesmart.operators.small import parts_for
 from salesmart.plans.sales import SALE_COLUMNS, enriched_sales
 from salesmart.sources.schemas import SALE_FACTS
 from salesmart.streaming import tables
@@ -95,25 +96,28 @@ def enriched_sales_sink(
         spark = batch.sparkSession
         if tables.is_committed(spark, table, batch_id):
             return
-        first = batch.groupBy("sale_id", "line_no").agg(
+        held = batch.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+            F.count(F.lit(1)).alias("lines"), F.min(F.unix_micros("recorded_at")).alias("lo")
+        ).collect()
+        # Dealt by line before copies collapse: a task sorts its lines once and writes few files.
+        dealt = batch.repartition(parts_for(batch, sum(r.lines for r in held)), "sale_id", "line_no")
+        first = dealt.groupBy("sale_id", "line_no").agg(
             F.min_by(F.struct(*payload), F.col("recorded_at")).alias("_line")
         )
         fresh = first.select("sale_id", "line_no", *[F.col(f"_line.{c}").alias(c) for c in payload])
-        fresh = enriched_sales(fresh.select(*SALE_COLUMNS)).persist()
-        bounds = fresh.agg(F.min(F.unix_micros("recorded_at")).alias("lo")).first()
-        if bounds["lo"] is None:
+        fresh = enriched_sales(fresh.select(*SALE_COLUMNS))
+        lo = min((r.lo for r in held if r.lo is not None), default=None)
+        if lo is None:
             tables.write_batch(fresh, table, batch_id, partition_by=("year", "month"))
-            fresh.unpersist()
             return
-        months = [(r.year, r.month) for r in fresh.select("year", "month").distinct().collect()]
         try:
             existing = tables.read_committed(spark, table)
             month_filter = None
-            for y, m in months:
-                c = (F.col("year") == y) & (F.col("month") == m)
+            for r in held:
+                c = (F.col("year") == r.year) & (F.col("month") == r.month)
                 month_filter = c if month_filter is None else month_filter | c
             seen = existing.where(month_filter).where(
-                F.unix_micros("recorded_at") >= F.lit(bounds["lo"] - window_us)
+                F.unix_micros("recorded_at") >= F.lit(lo - window_us)
             ).select("sale_id", "line_no")
             new_rows = fresh.join(seen, ["sale_id", "line_no"], "left_anti")
         except Exception as exc:
@@ -121,7 +125,6 @@ def enriched_sales_sink(
                 raise
             new_rows = fresh
         tables.write_batch(new_rows.select(*ENRICHED_COLUMNS), table, batch_id, partition_by=("year", "month"))
-        fresh.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return _run(writer, available_now)

@@ -169,3 +169,25 @@ def test_scattered_rows_of_a_partition_are_written_together(spark, scratch_dir):
     write_mart(spark.range(8000).selectExpr("id", "id % 2 AS month").repartition(8), path, partition_by=("month",))
     written = spark.read.parquet(path)
     assert written.count() == 8000 and len(written.inputFiles()) == 2
+
+
+def test_lines_of_a_batch_are_dealt_by_their_number(spark, scratch_dir):
+    """A task's share follows the lines that arrived, not the session's number of shuffle partitions."""
+    from salesmart.sources.schemas import SALE_FACTS
+
+    values = {"sale_id": "id % 2000", "line_no": "1", "sale_date": "'2024-05-02'",
+              "recorded_at": "timestamp_seconds(1714680000 + id)"}
+    lines = spark.range(2400).select(
+        *[F.expr(values.get(f.name, "0")).cast(f.dataType).alias(f.name) for f in SALE_FACTS.fields])
+    lines.coalesce(1).write.parquet(f"{scratch_dir}/in/a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        stream = SJ.sale_line_stream(spark, f"{scratch_dir}/in/*")
+        SJ.enriched_sales_sink(stream, f"{scratch_dir}/t", f"{scratch_dir}/ck").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    written = SJ.read_enriched_sink(spark, f"{scratch_dir}/t")
+    assert written.count() == 2000
+    assert written.where(F.col("recorded_at") >= F.timestamp_seconds(F.lit(1714682000))).count() == 0
+    assert len(written.inputFiles()) >= spark.sparkContext.defaultParallelism > 1

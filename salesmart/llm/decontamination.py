@@ -20,11 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.arrays import packed_arrays, unpacked_arrays
 from salesmart.llm.columns import text_bytes
 from salesmart.llm.words import words_of
 from salesmart.operators.materialize import materialize, shared_dir
 
-#: Words after which a segment ends. A segment is one row, which writers, readers and Python workers hold several times.
+#: Words after which a segment ends. A segment is one row, which writers, readers and Python workers hold several times,
+#: so its arrays stay compressed until it is searched.
 SEGMENT_WORDS = 250_000
 #: Words of a benchmark phrase.
 WINDOW = 10
@@ -51,7 +53,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             bounds = np.append(0, np.cumsum(counts))
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([seq], pa.int32()), pa.array([ids], pa.list_(pa.int64())), pa.array([bounds], pa.list_(pa.int32()))]
-                + [pa.array([a.tobytes()], pa.binary()) for a in (ordered[starts], np.append(starts, len(words)).astype(np.uint32), order)],
+                + [packed_arrays(a, np.array([0, len(a)]), True) for a in (ordered[starts], np.append(starts, len(words)).astype(np.uint32), order)],
                 ["part", "seq", "ids", "bounds", "terms", "starts", "positions"],
             )
 
@@ -126,7 +128,7 @@ def search_index(index: DataFrame, benchmark: DataFrame, item_col: str = "item_i
             for batch in batches:
                 for row in range(len(batch)):
                     part, seq, bounds = (batch.column(i)[row].as_py() for i in range(3))
-                    terms, starts, positions = (np.frombuffer(batch.column(i)[row].as_buffer(), t) for i, t in ((3, "<u8"), (4, "<u4"), (5, "<u4")))
+                    terms, starts, positions = (unpacked_arrays(batch.column(i).slice(row, 1), t, True)[0] for i, t in ((3, "<u8"), (4, "<u4"), (5, "<u4")))
                     bounds = np.array(bounds)
                     if not len(terms):
                         continue

@@ -25,10 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.arrays import packed_arrays as _packed
+from salesmart.llm.arrays import unpacked_arrays as _unpacked
 from salesmart.llm.components import components
 from salesmart.llm.words import mix, runs_of, words_of
 from salesmart.operators.materialize import materialize
@@ -44,30 +45,8 @@ BLOCK_SHINGLES, BLOCK_DOCS, RANGE_BYTES = 1 << 20, 1 << 16, 8 << 20
 RANGE_BITS = 6
 #: Bits of a shingle that are sent besides its range.
 KEY_BITS = 44
-#: Shingles sampled together.
-CHUNK = 1 << 16
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray, rising: bool = False) -> pa.Array:
-    """The slices of ``values`` between ``bounds`` as a compressed binary column.
-
-    Bytes of equal place come together, and of ``rising`` values only the
-    steps are kept, so that the higher bytes take hardly any room.
-    """
-    codec, out = zstandard.ZstdCompressor(level=1), []
-    for a, b in zip(bounds, bounds[1:]):
-        own = np.diff(values[a:b], prepend=np.zeros(1, values.dtype)) if rising else values[a:b]
-        out.append(codec.compress(own.view(np.uint8).reshape(len(own), values.itemsize).T.tobytes()))
-    return pa.array(out, pa.binary())
-
-
-def _unpacked(column: pa.Array | pa.ChunkedArray, kind: str, rising: bool = False) -> list[np.ndarray]:
-    """The slices again, as numbers of the same ``kind``."""
-    codec, out = zstandard.ZstdDecompressor(), []
-    for x in column:
-        own = np.frombuffer(codec.decompress(x.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
-        out.append(np.cumsum(own, dtype=kind) if rising else own)
-    return out
+#: Shingles sampled together, and documents whose shingles are unpacked at once for that.
+CHUNK, SAMPLED_DOCS = 1 << 16, 1000
 
 
 def _bounds(sizes: list[int] | np.ndarray) -> np.ndarray:
@@ -87,6 +66,7 @@ def _split(docs: DataFrame, range_bits: int) -> DataFrame:
 
     def block(own: list[pa.RecordBatch], digests: list[bytes | None], runs: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
         every = np.concatenate(runs)
+        runs.clear()  # so that no shingle is held twice
         order = np.argsort(every, kind="stable")  # documents stay in order within a shingle
         every, places = every[order], np.repeat(np.arange(len(digests), dtype="<u2"), np.concatenate(sizes))[order]
         new = np.append(True, every[1:] != every[:-1])[: len(every)]
@@ -163,8 +143,9 @@ def _shingles(docs: DataFrame) -> DataFrame:
         keys = (places.astype(np.uint64) << np.uint64(32)) | np.repeat(names, counts)
         order = np.argsort(keys)
         keys = keys[order]
-        keys, first = np.unique(keys, return_index=True)
-        weights = (np.repeat(inverse_frequency(frequency, everything), counts) * (1 + np.log(repeats, dtype=np.float32)))[order][first]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        keys, order = keys[first], order[first]
+        weights = (np.repeat(inverse_frequency(frequency, everything), counts) * (1 + np.log(repeats, dtype=np.float32)))[order]
         bounds = np.searchsorted(keys, np.arange(len(own) + 1, dtype=np.uint64) << np.uint64(32))
         return pa.table([ids, own, digests, _packed(keys.astype("<u4"), bounds, True), _packed(weights.astype("<f4"), bounds)], ["id", "row", "digest", "shingles", "weights"])
 
@@ -229,17 +210,16 @@ def _buckets(shingled: DataFrame) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler()
-        for batch in batches:
-            if not len(batch):
-                continue
-            sets = _unpacked(batch.column(1), "<u4", True)
-            shingles, weight, bounds = np.concatenate(sets), np.concatenate(_unpacked(batch.column(2), "<f4")), _bounds([len(x) for x in sets])
+        for start, batch in ((i, b) for b in batches for i in range(0, len(b), SAMPLED_DOCS)):
+            part = batch.slice(start, SAMPLED_DOCS)
+            sets = _unpacked(part.column(1), "<u4", True)
+            shingles, weight, bounds = np.concatenate(sets), np.concatenate(_unpacked(part.column(2), "<f4")), _bounds([len(x) for x in sets])
             lo = 0
-            while lo < len(batch):
+            while lo < len(part):
                 hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + CHUNK, "right")) - 1)
                 found, weights = sampler.bands(shingles[bounds[lo] : bounds[hi]], weight[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo])
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(found.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists, pa.array(weights)], ["digest", "buckets", "weight"])
+                yield pa.RecordBatch.from_arrays([part.column(0).slice(lo, hi - lo), lists, pa.array(weights)], ["digest", "buckets", "weight"])
                 lo = hi
 
     sampled = shingled.filter("digest is not null").select("digest", "shingles", "weights").mapInArrow(sample, "digest binary, buckets array<long>, weight double")

@@ -52,19 +52,20 @@ def fit_linear(rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, se
     """Weights and bias with the least hinge loss over ``rows`` of cells, whose indicators are scaled by ``ratios``.
 
     Dual coordinate descent: each step sets one document's multiplier to its
-    best value between 0 and ``COST``. Rows are scaled to length 1.
+    best value between 0 and ``COST``. Rows are scaled to length 1, one at a
+    time, so that only their cells are held.
     """
-    values = [ratios[r] for r in rows]
-    values = [v / max(1e-9, float(np.sqrt(v @ v))) for v in values]
+    lengths = [max(1e-9, float(np.sqrt(v @ v))) for v in (ratios[r] for r in rows)]
     weights, bias, alpha = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
     order = np.random.default_rng(seed)
     for _ in range(PASSES):
         for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            values = ratios[rows[i]] / lengths[i]
+            slope = signs[i] * (weights[rows[i]] @ values + bias) - 1
             new = min(max(alpha[i] - slope / 2, 0.0), COST)  # 2: squared length with the bias term
             if new != alpha[i]:
                 step = (new - alpha[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 bias += step
                 alpha[i] = new
     return weights, bias

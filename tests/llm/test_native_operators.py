@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from salesmart.llm import sharding
+from salesmart.llm import components, sharding
 from salesmart.llm.exact_dedup import exact_duplicates
 from salesmart.llm.mixing import mix_sources, source_rates
 from salesmart.llm.pii import personal_data
@@ -44,6 +44,31 @@ def test_exact_duplicates(spark):
     assert all(r.doc_id == r.keep_id for r in got if r.kept)
 
 
+@pytest.mark.parametrize("at_once", [components.EDGES_AT_ONCE, 0])
+@pytest.mark.parametrize("kind", ["long", "binary"])
+def test_components(spark, monkeypatch, kind, at_once):
+    """A long chain in mixed order, a star around its largest node, a ring, and edges that say nothing new."""
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", at_once)
+    chain = [(i * 37 % 101 + 100, (i + 1) * 37 % 101 + 100) for i in range(100)]
+    edges = chain + [(999, i) for i in range(300, 340)] + [(500, 502), (502, 501), (501, 500), (500, 502), (700, 700)]
+    least = dict.fromkeys(range(100, 201), 100) | dict.fromkeys([*range(300, 340), 999], 300) | dict.fromkeys(range(500, 503), 500)
+    name = (lambda n: n) if kind == "long" else (lambda n: bytearray([n // 256 + 127, n % 256]))
+    got = components.components(spark.createDataFrame([(name(a), name(b)) for a, b in edges], f"a {kind}, b {kind}").repartition(3)).collect()
+    assert sorted((r.node, r.root) for r in got) == sorted((name(n), name(r)) for n, r in least.items())
+
+
+def test_components_of_few_edges_take_few_queries(spark):
+    """The driver keeps every query's plan, so a long chain must not take a round of them for each doubling."""
+    edges = spark.range(3000).selectExpr("id as a", "id + 1 as b")
+    tracker, group = spark.sparkContext.statusTracker(), "components-of-few-edges"
+    spark.sparkContext.setJobGroup(group, "few edges")
+    try:
+        assert components.components(edges).filter("root = 0").count() == 3001
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(tracker.getJobIdsForGroup(group)) <= 12
+
+
 def luhn(digits):
     total = 0
     for i, c in enumerate(reversed(digits)):
